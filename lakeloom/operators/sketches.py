@@ -1,0 +1,73 @@
+"""Bounded-memory summaries: frequent items.
+
+Distinct counts use Spark's built-in HyperLogLog aggregates directly; this
+module holds the heavy-hitter summary Spark does not ship.
+"""
+
+from __future__ import annotations
+
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakeloom.session import shared_dir
+
+
+def _misra_gries(col: str, capacity: int):
+    """Per-partition frequent-items summary over Arrow batches.
+
+    Keeps at most ``capacity`` counters. Each batch is counted exactly and
+    merged in; when more than ``capacity`` counters exist, the
+    ``capacity + 1``-th largest value is subtracted from all and counters
+    that reach zero are dropped (mergeable Misra-Gries). Every estimate falls
+    short of the true count by at most ``rows / (capacity + 1)``. The last
+    output row carries the partition's row count under a null item.
+    """
+    def summarize(batches):
+        counts = pd.Series(dtype="int64")
+        total = 0
+        for pdf in batches:
+            values = pdf[col]
+            total += int(values.notna().sum())
+            counts = counts.add(values.value_counts(), fill_value=0)
+            if len(counts) > capacity:
+                cut = counts.nlargest(capacity + 1).iloc[-1]
+                counts = counts[counts > cut] - cut
+        yield pd.DataFrame({col: pd.Series(counts.index, dtype=object),
+                            "n": counts.to_numpy(dtype="int64"),
+                            "total": 0})
+        yield pd.DataFrame({col: pd.Series([None], dtype=object),
+                            "n": [0], "total": [total]})
+    return summarize
+
+
+def frequent_items(df: DataFrame, col: str, threshold: float, error: float,
+                   count: str = "approx_count") -> DataFrame:
+    """Items holding at least ``threshold`` of all non-null values.
+
+    Estimated counts are never above the truth and at most ``error * N``
+    below it (N = number of values). An item is reported when its estimate
+    reaches ``(threshold - error) * N``: all items at the threshold appear,
+    and none below ``threshold - error``. Memory per task is bounded by
+    ``1 / error`` counters; the shuffle carries at most that many rows per
+    input partition.
+    """
+    if not 0 < error < threshold:
+        raise ValueError("need 0 < error < threshold")
+    capacity = math.ceil(1 / error)
+    value_type = df.schema[col].dataType.simpleString()
+    schema = f"`{col}` {value_type}, n bigint, total bigint"
+    summaries = df.select(col).mapInPandas(_misra_gries(col, capacity), schema)
+    merged = summaries.groupBy(col).agg(F.sum("n").alias("n"),
+                                        F.sum("total").alias("total"))
+    # The merged summary is small (bounded by partitions x capacity); it is
+    # checkpointed to the shared folder so the token pass runs once, and the
+    # grand total is read from it as one number.
+    shared_dir(df.sparkSession)
+    merged = merged.checkpoint(eager=True)
+    n_total = merged.where(F.col(col).isNull()).agg(F.sum("total")).first()[0] or 0
+    floor = (threshold - error) * n_total
+    return (merged.where(F.col(col).isNotNull() & (F.col("n") >= F.lit(floor)))
+            .select(col, F.col("n").alias(count)))
