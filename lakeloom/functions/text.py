@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Timestamp text written by the windowed streaming sink, always in UTC with
@@ -37,11 +37,23 @@ def format_count(key: Column | str, count: Column | str) -> Column:
 
 
 def format_utc(ts: Column | str) -> Column:
-    """Render a timestamp as UTC text with microseconds.
+    """Render a timestamp as UTC text with microseconds, whatever the
+    session time zone: the instant is first moved to UTC wall-clock time."""
+    return F.date_format(utc_wall_clock(ts), UTC_TEXT_PATTERN)
 
-    The session time zone must be UTC (``session.DEFAULT_CONF`` sets it).
-    """
-    return F.date_format(_col(ts), UTC_TEXT_PATTERN)
+
+def utc_wall_clock(ts: Column | str) -> Column:
+    """A timestamp as a zone-less timestamp holding its UTC wall-clock time."""
+    spark = SparkSession.getActiveSession()
+    zone = spark.conf.get("spark.sql.session.timeZone") if spark else "UTC"
+    local = _col(ts).cast("timestamp_ntz")
+    return F.convert_timezone(F.lit(zone), F.lit("UTC"), local)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / micros_per_day).cast("int"))
 
 
 def is_blank(c: Column | str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.decoding import decode_utf8, is_valid_utf8
+from lakeloom.functions.text import utc_date
 from lakeloom.functions.tokenizers import tokenize_ascii
 from lakeloom.operators.relational import top_one_per_group
 from lakeloom.session import fresh_dir
@@ -52,7 +53,7 @@ def write_window_counts(counts: DataFrame, path: str) -> None:
     The table is partitioned by the UTC day of the window; dynamic partition
     overwrite replaces exactly the days recomputed and leaves other days.
     """
-    (counts.withColumn("window_day", F.to_date("window_start"))
+    (counts.withColumn("window_day", utc_date("window_start"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("window_day").parquet(path))
 
@@ -112,7 +113,7 @@ def top_word_per_window(messages: DataFrame, size: str = WINDOW) -> DataFrame:
 
 def day_word_counts(messages: DataFrame, days: Sequence[str] | None = None) -> DataFrame:
     """Word occurrences per UTC day ``(day, word, count)``, for chosen days."""
-    words = message_words(messages).withColumn("day", F.to_date(TS))
+    words = message_words(messages).withColumn("day", utc_date(TS))
     if days is not None:
         words = words.where(F.col("day").isin([F.lit(d).cast("date") for d in days]))
     return words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("count"))
@@ -175,7 +176,7 @@ def run_message_word_totals_merge(spark: SparkSession, data_dir: str) -> DataFra
     """Run every day present in the topic once, as the daily schedule would."""
     messages = _messages(spark, data_dir)
     days = [r[0].isoformat() for r in
-            messages.select(F.to_date(TS)).distinct().orderBy(1).collect()]
+            messages.select(utc_date(TS)).distinct().orderBy(1).collect()]
     base = fresh_dir(spark, "message_word_totals")
     return merge_day_counts(spark, messages, days, f"{base}/contributions", f"{base}/totals")
 

@@ -525,3 +525,17 @@ FROM users u JOIN cities c ON u.id = c.id GROUP BY 1, 2
 USERS_CSV_ROUND_TRIP_DUCKDB = r"""
 SELECT id, firstname, lastname, email, email2, profession FROM users
 """
+
+INCREMENTAL_USER_LOAD_DUCKDB = "WITH distinct_lines AS (SELECT DISTINCT ON (file_path, \"offset\") * FROM user_csv_lines), " + \
+    _PARSED_LINES_DUCKDB.format(source="distinct_lines") + r""",
+kept AS (
+  SELECT * FROM parsed
+  WHERE body <> 'id,firstname,lastname,email,email2,profession'
+    AND NOT regexp_full_match(body, '[\pZ\x{09}-\x{0D}\x{85}]*')
+    AND nf = 6 AND regexp_full_match(v[1], '[+-]?[0-9]+')
+    AND TRY_CAST(v[1] AS INTEGER) IS NOT NULL)
+SELECT file_path, "offset", CAST(v[1] AS INTEGER) AS id, nullif(v[2], '') AS firstname,
+       nullif(v[3], '') AS lastname, nullif(v[4], '') AS email,
+       nullif(v[5], '') AS email2, nullif(v[6], '') AS profession
+FROM kept
+"""
