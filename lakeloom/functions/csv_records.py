@@ -13,7 +13,7 @@ the whole parse runs in generated JVM code.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One field after its separating comma: a quoted field (doubled quotes
@@ -46,11 +46,18 @@ def field(fields: Column, position: int) -> Column:
     return decode_field(F.try_element_at(fields, F.lit(position)))
 
 
-def parse_record(line: Column | str, names: list[str]) -> list[Column]:
-    """Decoded fields named by position, plus the field count as ``_fields``."""
-    fields = raw_fields(line)
-    return [field(fields, i + 1).alias(n) for i, n in enumerate(names)] + [
-        F.size(fields).alias("_fields")]
+def with_record_fields(df: DataFrame, line: str, names: list[str],
+                       prefix: str = "") -> DataFrame:
+    """Add the decoded fields of ``line`` by position, and ``_fields``.
+
+    The raw field array is computed once in its own projection and the
+    fields are read from it, so the cutting expression runs once per row.
+    Missing fields are null. Column names are ``prefix + name``.
+    """
+    cut = df.withColumn("_raw_fields", raw_fields(line))
+    decoded = [field(F.col("_raw_fields"), i + 1).alias(prefix + n) for i, n in enumerate(names)]
+    return cut.select(*df.columns, *decoded,
+                      F.size("_raw_fields").alias("_fields"))
 
 
 def null_if_empty(c: Column | str) -> Column:

@@ -54,7 +54,7 @@ def write_window_counts(counts: DataFrame, path: str) -> None:
     overwrite replaces exactly the days recomputed and leaves other days.
     """
     (counts.withColumn("window_day", utc_date("window_start"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .hint("rebalance", "window_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("window_day").parquet(path))
 
 
@@ -130,7 +130,8 @@ def merge_day_counts(spark: SparkSession, messages: DataFrame, days: Sequence[st
     updated.
     """
     day_counts = day_word_counts(messages, days)
-    (day_counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (day_counts.hint("rebalance", "day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(contributions))
     merged = spark.read.parquet(contributions).groupBy("word").agg(
         F.sum("count").cast("bigint").alias("count"), F.max("day").alias("last_day"))

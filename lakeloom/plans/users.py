@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeloom.functions.csv_records import null_if_empty, parse_record
+from lakeloom.functions.csv_records import null_if_empty, with_record_fields
 from lakeloom.functions.text import is_blank
 from lakeloom.operators.records import apply_error_policy
 from lakeloom.operators.relational import (count_by, count_by_keys,
@@ -71,9 +71,7 @@ def classify_user_lines(lines: DataFrame, body: str = "body") -> DataFrame:
     (``id`` as int, the others strings with '' as null). Everything is a
     row expression: no shuffle.
     """
-    parsed = lines.select("*", *[c.alias(f"_{n}") if n != "_fields" else c
-                                 for c, n in zip(parse_record(body, USER_FIELDS),
-                                                 USER_FIELDS + ["_fields"])])
+    parsed = with_record_fields(lines, body, USER_FIELDS, prefix="_")
     raw_id = F.col("_id")
     id_ok = raw_id.rlike(ID_PATTERN) & raw_id.try_cast("int").isNotNull()
     kind = (F.when(F.col(body) == USER_HEADER, "header")
@@ -122,8 +120,7 @@ def user_csv_file_summary(lines: DataFrame) -> DataFrame:
     partition before its shuffle, and the per-file counts aggregate
     partially, so one huge file never gathers into a single task.
     """
-    distinct = lines.select("file_path", "version", "data_time", "offset", "body") \
-        .dropDuplicates(["file_path", "offset", "body"])
+    distinct = lines.select("file_path", "version", "data_time", "offset", "body").distinct()
     classified = classify_user_lines(distinct)
 
     def n(kind: str) -> Column:
@@ -176,7 +173,7 @@ def positional_records(lines: DataFrame) -> DataFrame:
     first = lines.groupBy("file_path").agg(F.min("offset").alias("_first"))
     body = lines.join(first, "file_path").where(F.col("offset") != F.col("_first"))
     body = body.where(~is_blank("body"))
-    return body.select(*parse_record("body", USER_FIELDS))
+    return with_record_fields(body.select("body"), "body", USER_FIELDS).drop("body")
 
 
 def profession_city_counts(lines: DataFrame, cities: DataFrame, version: int = 1,
@@ -216,7 +213,7 @@ def rejected_positional_records(lines: DataFrame, day_a: str = "20260302",
     first = days.groupBy("file_path").agg(F.min("offset").alias("_first"))
     body = days.join(first, "file_path").where(
         (F.col("offset") != F.col("_first")) & ~is_blank("body"))
-    parsed = body.select("file_path", "offset", "body", *parse_record("body", USER_FIELDS))
+    parsed = with_record_fields(body.select("file_path", "offset", "body"), "body", USER_FIELDS)
     return parsed.where(F.col("_fields") != 6).select("file_path", "offset", "body", "_fields")
 
 

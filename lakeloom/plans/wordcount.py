@@ -122,17 +122,21 @@ def word_length_histogram(lines: DataFrame, col: str = "value") -> DataFrame:
 def tokenizer_comparison(lines: DataFrame, col: str = "value") -> DataFrame:
     """Distinct words and token totals under each tokenization rule.
 
-    One scan feeds all six rules: each line becomes tagged tokens of every
-    rule, counted per (rule, token) with partial aggregation, then summed
-    per rule.
+    One scan feeds all six rules: every line becomes six ``(rule, tokens)``
+    rows and then one row per token, counted per (rule, token) with partial
+    aggregation and summed per rule. The cleansing rule's lower-casing and
+    keep-test are applied as row expressions after the explode.
     """
-    tagged = []
-    for rule in tok.TOKENIZERS:
-        one = explode_tokens(lines, col, rule, "token")
-        tagged.append(one.select(F.lit(rule).alias("tokenizer"), "token"))
-    tokens = tagged[0]
-    for other in tagged[1:]:
-        tokens = tokens.unionByName(other)
+    arrays = []
+    for rule, tokenize in tok.TOKENIZERS.items():
+        tokens = (F.regexp_extract_all(F.col(col), F.lit(tok.NON_WHITESPACE_RUN), 0)
+                  if rule == "cleansed" else tokenize(col))
+        arrays.append(F.struct(F.lit(rule).alias("tokenizer"), tokens.alias("tokens")))
+    per_rule = lines.select(F.explode(F.array(*arrays)).alias("r"))
+    tokens = per_rule.select("r.tokenizer", F.explode("r.tokens").alias("token"))
+    cleansed = F.col("tokenizer") == "cleansed"
+    tokens = tokens.withColumn("token", F.when(cleansed, F.lower("token")).otherwise(F.col("token")))
+    tokens = tokens.where(~cleansed | F.col("token").rlike(tok.ASCII_WORD_CHAR))
     per_token = tokens.groupBy("tokenizer", "token").agg(F.count(F.lit(1)).alias("n"))
     return per_token.groupBy("tokenizer").agg(
         F.count(F.lit(1)).alias("distinct_words"),

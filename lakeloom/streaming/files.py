@@ -37,9 +37,15 @@ def read_new_text_files(spark: SparkSession, folder: str,
 
 
 def overwrite_partitions(path: str, by: str) -> Callable[[DataFrame], None]:
-    """Write a batch replacing only the ``by`` partitions present in it."""
+    """Write a batch replacing only the ``by`` partitions present in it.
+
+    Rows are rebalanced on the partition column first, so each output
+    partition is written by one task (few files, one rename each) while
+    adaptive execution still splits a partition that is too large.
+    """
     def write(df: DataFrame) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (df.hint("rebalance", by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy(by).parquet(path))
     return write
 
@@ -66,7 +72,7 @@ def incremental_user_load_batch(table: str, quarantine: str) -> Callable[[DataFr
     folder of its batch id, so a replayed batch overwrites itself.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.dropDuplicates(["file_path", "offset"])
+        lines = batch.distinct()
         classified = classify_user_lines(lines.select("file_path", "offset", "body"))
         classified.persist()
         try:
@@ -93,7 +99,7 @@ def event_triggered_counts_batch(files: DataFrame, output: str, rejected: str
     write = overwrite_partitions(output, "uri")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_file_events(batch.dropDuplicates(["event_id"]))
+        decoded = decode_file_events(batch.distinct())
         (decoded.where(~F.col("ok")).select("event_id", "publish_ts", "data")
          .write.mode("overwrite").parquet(f"{rejected}/batch_id={batch_id}"))
         named = decoded.where("ok").select(F.col("uri").alias("file_path")).distinct()
