@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeloom.functions import tokenizers as tok
+from lakeloom.functions.csv_records import null_if_empty, with_record_fields
 
 
 def project(df: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
@@ -122,3 +123,34 @@ def split_outputs(df: DataFrame,
     than one should persist the parent first (see ``sinks.write_fanout``).
     """
     return {tag: fn(df) for tag, fn in outputs.items()}
+
+
+def parse_csv_records(df: DataFrame, col: str, names: list[str],
+                      policy: str = "skip", empty_as_null: bool = False,
+                      keep: Iterable[str] = ()) -> DataFrame:
+    """Parse each line of ``col`` as one CSV record with ``len(names)`` fields.
+
+    Fields are taken by position and stay strings; a record with another
+    number of fields is skipped (``policy='skip'``) or fails the job
+    (``policy='fail'``). An empty field is '' unless ``empty_as_null``.
+    """
+    keep = list(keep)
+    parsed = with_record_fields(df.select(*keep, col), col, names)
+    parsed = apply_error_policy(parsed, F.col("_fields") != len(names), policy,
+                                f"CSV record without {len(names)} fields")
+    values = [null_if_empty(n).alias(n) if empty_as_null else F.col(n) for n in names]
+    return parsed.select(*keep, *values)
+
+
+def parse_csv_with_header(df: DataFrame, col: str, header: str,
+                          keep: Iterable[str] = ()) -> DataFrame:
+    """Parse a column of CSV lines whose header names the fields.
+
+    Every line equal to ``header`` is dropped (a header repeated inside the
+    data, or one per file), the rest are parsed by position into the
+    header's column names, all strings, with ``_fields`` holding the field
+    count for an error policy to act on.
+    """
+    names = header.split(",")
+    body = df.select(*keep, col).where(F.col(col) != header)
+    return with_record_fields(body, col, names).drop(col)
