@@ -266,7 +266,14 @@ def load_users_with_city(lines: DataFrame, cities: DataFrame, table: str | None
 
 def write_profession_counts(lines: DataFrame, mapping: DataFrame, output: str,
                             policy: str = "skip") -> None:
-    """Write translated counts under ``mapped/`` and originals under ``original/``."""
+    """Write translated counts under ``mapped/`` and originals under ``original/``.
+
+    Rejected records (not six fields) are reported under ``rejected/``; with
+    ``policy='fail'`` any of them fails the job instead.
+    """
+    if policy == "skip":
+        (rejected_positional_records(lines).write.mode("overwrite")
+         .parquet(f"{output}/rejected"))
     original = profession_counts_original(lines, policy=policy)
     write_fanout(original, [
         lambda d: write_count_lines(d, f"{output}/original", "profession"),
@@ -317,7 +324,10 @@ def run_users_with_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_user_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_csv_rejects(_lines(spark, data_dir))
+    """Write the rejected lines to a quarantine folder and read it back."""
+    out = fresh_dir(spark, "user_csv_rejects")
+    user_csv_rejects(_lines(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def run_user_csv_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,6 +168,14 @@ def wordcount_letters_files(spark: SparkSession, input_path: str,
     return read_csv(spark, output_path, LETTERS_SCHEMA)
 
 
+def wordcount_raw_files(spark: SparkSession, input_path: str,
+                        output_path: str) -> DataFrame:
+    """Single-space piece count: text files in, header CSV parts out."""
+    counts = wordcount_raw(scan_text(spark, input_path))
+    write_csv(counts, output_path)
+    return read_csv(spark, output_path, WORD_COUNT_SCHEMA)
+
+
 def wordcount_unicode_files(spark: SparkSession, input_path: str,
                             output_path: str) -> DataFrame:
     """Unicode word count: text files in, sharded 'word: count' lines out."""

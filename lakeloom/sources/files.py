@@ -45,26 +45,36 @@ def scan_text_offsets(spark: SparkSession, path: str,
                       recursive: bool = True) -> DataFrame:
     """Lines with the byte position of their first byte in their file.
 
-    Returns ``(file_path, offset, body)``. A file is read as one binary value
-    (at most 2 GB), split at ``\\n``; a ``\\r`` before it is a terminator,
-    not part of the body. Offsets are running sums of line byte lengths
-    within the file, so only one file's lines are ordered together.
+    Returns ``(file_path, offset, body)``. Each file is read as one binary
+    value (at most 2 GB) and cut into lines by ``lines_with_offsets``.
     """
     files = (spark.read.format("binaryFile")
              .option("recursiveFileLookup", str(recursive).lower())
-             .load(path).select("path", "content"))
-    text = F.decode(F.col("content"), "UTF-8")
-    lines = files.select("path", F.posexplode(F.split(text, "\n", -1)).alias("pos", "raw"))
-    # A trailing '\n' ends the last line rather than starting an empty one.
-    last = F.max("pos").over(Window.partitionBy("path"))
+             .load(path))
+    return lines_with_offsets(files)
+
+
+def lines_with_offsets(files: DataFrame, path: str = "path",
+                       content: str = "content") -> DataFrame:
+    """Cut whole files ``(path, content)`` into ``(file_path, offset, body)``.
+
+    A file is split at ``\\n``; a ``\\r`` before it is part of the line end,
+    not of the body, and a final ``\\n`` ends the last line rather than
+    starting an empty one. Offsets are running sums of line byte lengths
+    within the file, so only one file's lines are ordered together.
+    """
+    text = F.decode(F.col(content), "UTF-8")
+    lines = files.select(F.col(path).alias("_path"),
+                         F.posexplode(F.split(text, "\n", -1)).alias("pos", "raw"))
+    last = F.max("pos").over(Window.partitionBy("_path"))
     lines = lines.withColumn("_last", last).where(
         ~((F.col("pos") == F.col("_last")) & (F.col("raw") == "") & (F.col("pos") > 0)))
     width = F.octet_length("raw") + 1
-    before = Window.partitionBy("path").orderBy("pos").rowsBetween(
+    before = Window.partitionBy("_path").orderBy("pos").rowsBetween(
         Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum(width).over(before), F.lit(0)).cast("bigint")
     body = F.regexp_replace("raw", "\r$", "")
-    return lines.select(F.col("path").alias("file_path"), offset.alias("offset"),
+    return lines.select(F.col("_path").alias("file_path"), offset.alias("offset"),
                         body.alias("body"))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from lakeloom.plans.files import (decode_file_events, file_word_counts)
 from lakeloom.plans.users import USER_FIELDS, classify_user_lines
 from lakeloom.session import fresh_dir
+from lakeloom.sources.files import lines_with_offsets
 from lakeloom.sources.tables import read_table
 from lakeloom.streaming.messages import run_to_completion, start_sink, table_stream
 
@@ -36,6 +37,38 @@ def read_new_text_files(spark: SparkSession, folder: str,
                         F.col("value").alias("body"))
 
 
+# Columns of Spark's whole-file source.
+BINARY_FILE_SCHEMA = T.StructType([T.StructField("path", T.StringType()),
+                                   T.StructField("modificationTime", T.TimestampType()),
+                                   T.StructField("length", T.LongType()),
+                                   T.StructField("content", T.BinaryType())])
+
+
+def read_new_files_with_offsets(spark: SparkSession, folder: str,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Whole files as they land under ``folder``: ``(path, content)``.
+
+    Each micro-batch is cut into ``(file_path, offset, body)`` lines with
+    ``sources.files.lines_with_offsets`` inside ``foreachBatch``.
+    """
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+              .option("recursiveFileLookup", "true"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder).select("path", "content")
+
+
+def user_lines_from_files(files: DataFrame) -> DataFrame:
+    """User export lines with ``version`` and ``data_time`` taken from the path
+    (``.../version=V/data_time=YYYYMMDD/...``)."""
+    lines = lines_with_offsets(files)
+    return lines.select(
+        "file_path",
+        F.regexp_extract("file_path", r"/version=([0-9]+)/", 1).try_cast("int").alias("version"),
+        F.regexp_extract("file_path", r"/data_time=([0-9]{8})/", 1).alias("data_time"),
+        "offset", "body")
+
+
 def overwrite_partitions(path: str, by: str) -> Callable[[DataFrame], None]:
     """Write a batch replacing only the ``by`` partitions present in it.
 
@@ -72,6 +105,8 @@ def incremental_user_load_batch(table: str, quarantine: str) -> Callable[[DataFr
     folder of its batch id, so a replayed batch overwrites itself.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
+        if "content" in batch.columns:
+            batch = user_lines_from_files(batch)
         lines = batch.distinct()
         classified = classify_user_lines(lines.select("file_path", "offset", "body"))
         classified.persist()

@@ -39,3 +39,52 @@ def test_window_distinct_estimates_within_error(spark, data_root, level):
         errors.append(abs(approx - distinct) / distinct)
     assert max(errors) <= 0.20
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_new_text_files_are_counted_once_and_replaced(spark, tmp_path):
+    from lakeloom.streaming.files import per_file_word_counts_batch, read_new_text_files
+    from lakeloom.streaming.messages import run_to_completion, start_sink
+
+    inbox, out, ckpt = tmp_path / "inbox", str(tmp_path / "out"), str(tmp_path / "ck")
+    inbox.mkdir()
+    (inbox / "a.txt").write_text("to be or not\nto be\n")
+
+    def run():
+        q = start_sink(read_new_text_files(spark, str(inbox)), ckpt, available_now=True,
+                       foreach_batch=per_file_word_counts_batch(out))
+        run_to_completion(q)
+        rows = spark.read.parquet(out).collect()
+        return sorted((r.file_path.rsplit("/", 1)[1], r.word, r["count"]) for r in rows)
+
+    first = run()
+    assert ("a.txt", "to", 2) in first and ("a.txt", "be", 2) in first
+    (inbox / "b.txt").write_text("be quick\n")
+    second = run()
+    assert [r for r in second if r[0] == "a.txt"] == [r for r in first if r[0] == "a.txt"]
+    assert ("b.txt", "be", 1) in second and ("b.txt", "quick", 1) in second
+
+
+def test_user_csv_files_load_once_with_offsets(spark, tmp_path):
+    from lakeloom.streaming.files import (incremental_user_load_batch,
+                                          read_new_files_with_offsets)
+    from lakeloom.streaming.messages import run_to_completion, start_sink
+
+    # Made-up user exports, one with CRLF endings and a bad row.
+    root = tmp_path / "users"
+    day1 = root / "version=1" / "data_time=20260302"
+    day1.mkdir(parents=True)
+    header = "id,firstname,lastname,email,email2,profession"
+    (day1 / "u1.csv").write_bytes(f"{header}\r\n1,Ann,Lee,a@x,,nurse\r\nx2,B,C,d,,e\r\n".encode())
+    table, quarantine, ckpt = str(tmp_path / "t"), str(tmp_path / "q"), str(tmp_path / "ck")
+
+    def run():
+        q = start_sink(read_new_files_with_offsets(spark, str(root)), ckpt, available_now=True,
+                       foreach_batch=incremental_user_load_batch(table, quarantine))
+        run_to_completion(q)
+
+    run()
+    run()
+    kept = spark.read.parquet(table).collect()
+    assert [(r.offset, r.id, r.email2, r.profession) for r in kept] == [(47, 1, None, "nurse")]
+    rejected = spark.read.parquet(quarantine).collect()
+    assert [(r.offset, r.reason) for r in rejected] == [(69, "bad_id")]
