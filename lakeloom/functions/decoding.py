@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -53,3 +53,16 @@ def string_member(doc: Column | str, name: str) -> Column:
 def object_uri(bucket: Column | str, name: Column | str, scheme: str = "gs") -> Column:
     """``scheme://bucket/name`` without any escaping."""
     return F.concat(F.lit(f"{scheme}://"), _col(bucket), F.lit("/"), _col(name))
+
+
+def decode_payloads(df: DataFrame, col: str = "data", out: str = "text",
+                    policy: str = "skip") -> DataFrame:
+    """Add the UTF-8 text of a binary column.
+
+    With ``skip`` an invalid payload decodes to null (its row stays, and the
+    null drops out of any later tokenizing); with ``fail`` it fails the job.
+    """
+    if policy not in ("skip", "fail"):
+        raise ValueError(f"unknown error policy {policy!r}")
+    decode = decode_utf8 if policy == "skip" else decode_utf8_strict
+    return df.withColumn(out, decode(col))

@@ -88,3 +88,19 @@ def test_user_csv_files_load_once_with_offsets(spark, tmp_path):
     assert [(r.offset, r.id, r.email2, r.profession) for r in kept] == [(47, 1, None, "nurse")]
     rejected = spark.read.parquet(quarantine).collect()
     assert [(r.offset, r.reason) for r in rejected] == [(69, "bad_id")]
+
+
+def test_pre_dedupe_keeps_one_row_per_id(spark):
+    import datetime as dt
+
+    from lakeloom.streaming.messages import MESSAGE_SCHEMA, _first_row_per_key
+
+    ts = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # Made-up messages: one id redelivered many times across partitions.
+    rows = [("hot", ts, b"x")] * 50 + [(str(i), ts, b"y") for i in range(20)] + [("1", ts, b"y")]
+    df = spark.createDataFrame(rows, MESSAGE_SCHEMA).repartition(3)
+    pre = df.mapInArrow(_first_row_per_key("message_id"), df.schema)
+    per_partition = pre.groupBy("message_id").count().collect()
+    assert {r.message_id for r in per_partition} == {"hot"} | {str(i) for i in range(20)}
+    assert max(r["count"] for r in per_partition) <= 3
+    assert pre.dropDuplicates(["message_id"]).count() == 21
