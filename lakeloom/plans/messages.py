@@ -182,7 +182,7 @@ def run_message_word_totals_merge(spark: SparkSession, data_dir: str) -> DataFra
     return merge_day_counts(spark, messages, days, f"{base}/contributions", f"{base}/totals")
 
 
-# --- reference SQL (DuckDB) over the ``messages`` table -----------------------------
+# --- expected results as DuckDB SQL over the ``messages`` table -----------------------------
 # Windows are computed as epoch seconds rounded down to a multiple of 30. A
 # payload is decodable when DuckDB can decode it as UTF-8.
 

@@ -406,7 +406,7 @@ def run_users_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, out, USERS_SCHEMA)
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------
+# --- expected results as DuckDB SQL ----------------------------------------------------------
 # Each statement states independently what one job returns over the tables
 # ``user_csv_lines``, ``users``, ``cities`` and ``profession_map``. A CSV line
 # is cut into raw fields by one regular expression and each field decoded.

@@ -284,7 +284,7 @@ def write_lines_round_trip(lines: DataFrame, path: str, col: str = "value") -> N
     write_text(lines, path, col)
 
 
-# --- reference SQL (DuckDB) over the ``text_lines`` table ----------------------
+# --- expected results as DuckDB SQL over the ``text_lines`` table ----------------------
 # Each statement states independently what one job returns; the tests run it
 # in DuckDB and compare the rows.
 

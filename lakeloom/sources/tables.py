@@ -42,8 +42,8 @@ def scan_external_table(spark: SparkSession, fmt: str,
     """Load a table through a connector: ``format`` plus its options.
 
     A warehouse connector is addressed exactly like a file format, e.g.
-    ``scan_external_table(spark, "bigquery", {"table": "ds.users"})``; in tests
-    the format is ``parquet`` and ``path`` names the files.
+    ``scan_external_table(spark, "jdbc", {"url": ..., "dbtable": "users"})``;
+    in tests the format is ``parquet`` and ``path`` names the files.
     """
     reader = spark.read.format(fmt).options(**dict(options or {}))
     return reader.load(path) if path else reader.load()

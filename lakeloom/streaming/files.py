@@ -199,7 +199,7 @@ def run_event_triggered_wordcount(spark: SparkSession, data_dir: str) -> DataFra
     return counts.select("uri", "word", "count")
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------------------
+# --- expected results as DuckDB SQL -----------------------------------------------------------------
 
 PER_FILE_WORD_COUNTS_DUCKDB = r"""
 WITH lines AS (SELECT DISTINCT ON (file_path, "offset") file_path, body FROM text_lines)
