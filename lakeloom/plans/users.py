@@ -247,6 +247,22 @@ def cities_conflicts(cities: DataFrame) -> DataFrame:
     return per_id.where(F.col("cities") >= 2)
 
 
+def users_without_city(users: DataFrame, cities: DataFrame) -> DataFrame:
+    """Users with no row in the cities table (an anti join on id)."""
+    return users.select("id", "firstname", "lastname", "profession").join(
+        cities.select("id"), "id", "left_anti")
+
+
+def cities_without_user(cities: DataFrame, users: DataFrame) -> DataFrame:
+    """Cities rows naming an id that is not in the users table, per id.
+
+    Returns ``(id, city, rows)``: each distinct (id, city) with its number
+    of rows, repeated rows included.
+    """
+    orphans = cities.join(users.select("id"), "id", "left_anti")
+    return orphans.groupBy("id", "city").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def profession_city_counts_warehouse(users: DataFrame, cities: DataFrame) -> DataFrame:
     """Users joined to cities on id, counted per profession and city."""
     joined = users.select("id", "profession").join(cities.select("id", "city"), "id")
@@ -400,6 +416,16 @@ def run_profession_city_counts_warehouse(spark: SparkSession, data_dir: str) ->
                                             read_table(spark, data_dir, "cities"))
 
 
+def run_users_without_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return users_without_city(read_table(spark, data_dir, "users"),
+                              read_table(spark, data_dir, "cities"))
+
+
+def run_cities_without_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cities_without_user(read_table(spark, data_dir, "cities"),
+                               read_table(spark, data_dir, "users"))
+
+
 def run_users_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_dir(spark, "users_csv_round_trip")
     write_csv_single(read_table(spark, data_dir, "users", spread=False), out)
@@ -546,3 +572,14 @@ SELECT file_path, "offset", CAST(v[1] AS INTEGER) AS id, nullif(v[2], '') AS fir
        nullif(v[5], '') AS email2, nullif(v[6], '') AS profession
 FROM kept
 """
+
+USERS_WITHOUT_CITY_DUCKDB = r"""
+SELECT id, firstname, lastname, profession FROM users
+WHERE id NOT IN (SELECT id FROM cities)
+"""
+
+CITIES_WITHOUT_USER_DUCKDB = r"""
+SELECT id, city, count(*) AS "rows" FROM cities
+WHERE id NOT IN (SELECT id FROM users)
+GROUP BY id, city
+"""

@@ -19,6 +19,8 @@ CASES = [
     (us.run_cities_conflicts, us.CITIES_CONFLICTS_DUCKDB),
     (us.run_profession_city_counts_warehouse, us.PROFESSION_CITY_COUNTS_WAREHOUSE_DUCKDB),
     (us.run_users_csv_round_trip, us.USERS_CSV_ROUND_TRIP_DUCKDB),
+    (us.run_users_without_city, us.USERS_WITHOUT_CITY_DUCKDB),
+    (us.run_cities_without_user, us.CITIES_WITHOUT_USER_DUCKDB),
 ]
 
 
