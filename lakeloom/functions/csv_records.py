@@ -50,11 +50,13 @@ def with_record_fields(df: DataFrame, line: str, names: list[str],
                        prefix: str = "") -> DataFrame:
     """Add the decoded fields of ``line`` by position, and ``_fields``.
 
-    The raw field array is computed once in its own projection and the
-    fields are read from it, so the cutting expression runs once per row.
+    The raw field array is computed once per row and the fields are read
+    from it, so the cutting expression never runs twice.
     Missing fields are null. Column names are ``prefix + name``.
     """
-    cut = df.withColumn("_raw_fields", raw_fields(line))
+    # The cut array is produced by a one-element generator: a later filter on
+    # any decoded field then cannot be pushed below it and re-inline the cut.
+    cut = df.select("*", F.explode(F.array(raw_fields(line))).alias("_raw_fields"))
     decoded = [field(F.col("_raw_fields"), i + 1).alias(prefix + n) for i, n in enumerate(names)]
     return cut.select(*df.columns, *decoded,
                       F.size("_raw_fields").alias("_fields"))
