@@ -1,11 +1,11 @@
 """Command line for ``spark-submit``: file-to-file word counts.
 
-    spark-submit -m lakeloom letters  INPUT_GLOB OUTPUT_DIR
+    python -m lakeloom letters INPUT_GLOB OUTPUT_DIR
     python -m lakeloom unicode INPUT_GLOB OUTPUT_DIR
-    python -m lakeloom raw     INPUT_GLOB OUTPUT_DIR
+    python -m lakeloom raw INPUT_GLOB OUTPUT_DIR
 
-The output folder is replaced. The session takes its master and settings
-from ``spark-submit`` (or runs locally when started with ``python -m``).
+The output folder is replaced. Under ``spark-submit`` the session takes its
+master and settings from the submission.
 """
 
 from __future__ import annotations
@@ -29,10 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="folder to replace with the counts")
     args = parser.parse_args(argv)
     spark = build_session(f"wordcount-{args.job}")
-    try:
-        JOBS[args.job](spark, args.input, args.output)
-    finally:
-        spark.stop()
+    JOBS[args.job](spark, args.input, args.output)
 
 
 if __name__ == "__main__":

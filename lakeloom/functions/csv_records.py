@@ -47,16 +47,21 @@ def field(fields: Column, position: int) -> Column:
 
 
 def with_record_fields(df: DataFrame, line: str, names: list[str],
-                       prefix: str = "") -> DataFrame:
+                       prefix: str = "", barrier: bool = False) -> DataFrame:
     """Add the decoded fields of ``line`` by position, and ``_fields``.
 
-    The raw field array is computed once per row and the fields are read
-    from it, so the cutting expression never runs twice.
-    Missing fields are null. Column names are ``prefix + name``.
+    Missing fields are null. Column names are ``prefix + name``. The cut
+    array is computed in its own projection and the fields are read from it.
+    Catalyst pushes a later filter below that projection and inlines what it
+    refers to; when the filter tests decoded fields (not only the count),
+    pass ``barrier`` to produce the array by a one-element generator, which
+    filters cannot pass, so the cut still runs once per row.
     """
-    # The cut array is produced by a one-element generator: a later filter on
-    # any decoded field then cannot be pushed below it and re-inline the cut.
-    cut = df.select("*", F.explode(F.array(raw_fields(line))).alias("_raw_fields"))
+    raw = raw_fields(line)
+    if barrier:
+        cut = df.select("*", F.explode(F.array(raw)).alias("_raw_fields"))
+    else:
+        cut = df.withColumn("_raw_fields", raw)
     decoded = [field(F.col("_raw_fields"), i + 1).alias(prefix + n) for i, n in enumerate(names)]
     return cut.select(*df.columns, *decoded,
                       F.size("_raw_fields").alias("_fields"))

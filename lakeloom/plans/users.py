@@ -71,7 +71,7 @@ def classify_user_lines(lines: DataFrame, body: str = "body") -> DataFrame:
     (``id`` as int, the others strings with '' as null). Everything is a
     row expression: no shuffle.
     """
-    parsed = with_record_fields(lines, body, USER_FIELDS, prefix="_")
+    parsed = with_record_fields(lines, body, USER_FIELDS, prefix="_", barrier=True)
     raw_id = F.col("_id")
     id_ok = raw_id.rlike(ID_PATTERN) & raw_id.try_cast("int").isNotNull()
     kind = (F.when(F.col(body) == USER_HEADER, "header")

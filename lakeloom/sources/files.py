@@ -60,15 +60,18 @@ def lines_with_offsets(files: DataFrame, path: str = "path",
 
     A file is split at ``\\n``; a ``\\r`` before it is part of the line end,
     not of the body, and a final ``\\n`` ends the last line rather than
-    starting an empty one. Offsets are running sums of line byte lengths
-    within the file, so only one file's lines are ordered together.
+    starting an empty one; an empty file has no lines. Offsets are running
+    sums of line byte lengths within the file, so only one file's lines are
+    ordered together.
     """
     text = F.decode(F.col(content), "UTF-8")
     lines = files.select(F.col(path).alias("_path"),
                          F.posexplode(F.split(text, "\n", -1)).alias("pos", "raw"))
     last = F.max("pos").over(Window.partitionBy("_path"))
+    # The piece after a final line end (or the whole of an empty file) is
+    # not a line.
     lines = lines.withColumn("_last", last).where(
-        ~((F.col("pos") == F.col("_last")) & (F.col("raw") == "") & (F.col("pos") > 0)))
+        ~((F.col("pos") == F.col("_last")) & (F.col("raw") == "")))
     width = F.octet_length("raw") + 1
     before = Window.partitionBy("_path").orderBy("pos").rowsBetween(
         Window.unboundedPreceding, -1)

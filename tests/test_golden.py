@@ -185,3 +185,22 @@ def test_offsets_of_mixed_line_ends(spark, tmp_path):
     got = sorted((r.file_path.rsplit("/", 1)[1], r.offset, r.body) for r in rows)
     assert got == [("f.txt", 0, "żó"), ("f.txt", 6, "ab"), ("f.txt", 9, ""),
                    ("f.txt", 10, "c"), ("g.txt", 0, "x"), ("g.txt", 2, "y")]
+
+
+def test_offsets_of_edge_files(spark, tmp_path):
+    (tmp_path / "empty.txt").write_bytes(b"")
+    (tmp_path / "nl.txt").write_bytes(b"\n")
+    (tmp_path / "noend.txt").write_bytes(b"ab\ncd")
+    rows = scan_text_offsets(spark, str(tmp_path)).collect()
+    got = sorted((r.file_path.rsplit("/", 1)[1], r.offset, r.body) for r in rows)
+    assert got == [("nl.txt", 0, ""), ("noend.txt", 0, "ab"), ("noend.txt", 3, "cd")]
+
+
+def test_lines_per_file_in_folder(spark, tmp_path):
+    from lakeloom.plans.files import lines_per_file_in_folder
+
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "sub" / "a.txt").write_bytes("żó\r\n \n\nabc\n".encode())
+    rows = lines_per_file_in_folder(spark, str(tmp_path)).collect()
+    assert [(r.lines, r.blank_lines, r.body_bytes, r.max_line_chars) for r in rows] == \
+        [(4, 2, 8, 3)]

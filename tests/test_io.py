@@ -166,3 +166,15 @@ def test_run_stamped_job_uses_given_stamp(spark, sf0001):
     assert normalized(df.select("real_words", "count").collect()) == \
         normalized(duck_rows(wc.LETTER_WORD_COUNTS_DUCKDB, sf0001))
     assert wc.default_run_stamp(dt.datetime(2026, 3, 9, 1, 2, 3)) == "20260309-010203"
+
+
+def test_command_line_word_count(spark, tmp_path):
+    from lakeloom.__main__ import main
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_text("Ala ma kota\nkota ma Ala 2x\n")
+    out = str(tmp_path / "out")
+    main(["letters", str(tmp_path / "in" / "*.txt"), out])
+    back = read_csv(spark, out, wc.LETTERS_SCHEMA)
+    assert sorted((r.real_words, r["count"]) for r in back.collect()) == \
+        [("Ala", 2), ("kota", 2), ("ma", 2), ("x", 1)]
