@@ -161,19 +161,19 @@ def merge_latest(existing: DataFrame, incoming: DataFrame) -> DataFrame:
 
 # --- positional reading ---------------------------------------------------------
 
-def positional_records(lines: DataFrame) -> DataFrame:
+def positional_records(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Records of the positional reading, with ``_fields`` the field count.
 
     The first line of each file (its smallest offset) and blank lines are
-    skipped; fields stay strings, missing ones are null. The smallest offset
-    per file is a small per-file aggregate joined back on the file path;
-    adaptive execution broadcasts it when small and splits a hot file
-    otherwise.
+    skipped; fields stay strings, missing ones are null; ``keep`` names
+    line columns carried along. The smallest offset per file is a small
+    per-file aggregate joined back on the file path; adaptive execution
+    broadcasts it when small and splits a hot file otherwise.
     """
     first = lines.groupBy("file_path").agg(F.min("offset").alias("_first"))
     body = lines.join(first, "file_path").where(F.col("offset") != F.col("_first"))
-    body = body.where(~is_blank("body"))
-    return with_record_fields(body.select("body"), "body", USER_FIELDS).drop("body")
+    body = body.where(~is_blank("body")).select(*keep, F.col("body").alias("_line"))
+    return with_record_fields(body, "_line", USER_FIELDS).drop("_line")
 
 
 def profession_city_counts(lines: DataFrame, cities: DataFrame, version: int = 1,
@@ -210,10 +210,7 @@ def rejected_positional_records(lines: DataFrame, day_a: str = "20260302",
                                 day_b: str = "20260303") -> DataFrame:
     """Report of records the positional reading rejects (not six fields)."""
     days = lines.where(F.col("data_time").isin(day_a, day_b))
-    first = days.groupBy("file_path").agg(F.min("offset").alias("_first"))
-    body = days.join(first, "file_path").where(
-        (F.col("offset") != F.col("_first")) & ~is_blank("body"))
-    parsed = with_record_fields(body.select("file_path", "offset", "body"), "body", USER_FIELDS)
+    parsed = positional_records(days, keep=("file_path", "offset", "body"))
     return parsed.where(F.col("_fields") != 6).select("file_path", "offset", "body", "_fields")
 
 

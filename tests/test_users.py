@@ -29,3 +29,16 @@ CASES = [
 def test_matches_duckdb_sql(spark, data_root, run, sql, level):
     data_dir = f"{data_root}/{level}"
     assert_same_rows(run(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize("level", ["sf0.01", "odd"])
+def test_positional_rejects_and_counts_cover_every_record(spark, data_root, level):
+    from lakeloom.sources.tables import read_table
+
+    lines = read_table(spark, f"{data_root}/{level}", "user_csv_lines")
+    rejected = us.rejected_positional_records(lines).count()
+    counted = us.profession_counts_original(lines).agg({"count": "sum"}).first()[0] or 0
+    days = lines.where(lines.data_time.isin("20260302", "20260303"))
+    records = us.positional_records(days).count()
+    assert rejected + counted == records
+    assert us.rejected_positional_records(lines).where("_fields = 6").count() == 0
