@@ -7,9 +7,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup table may have to be broadcast; larger
-# tables are joined with a shuffle instead.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest number of rows a lookup table may have to be broadcast (a few MB
+# of short strings); larger tables are joined with a shuffle instead.
+BROADCAST_MAX_ROWS = 100_000
 
 
 def join_inner(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
