@@ -21,3 +21,20 @@ CASES = [
 def test_matches_duckdb_sql(spark, data_root, run, sql, level):
     data_dir = f"{data_root}/{level}"
     assert_same_rows(run(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize("rule, build", [
+    ("letters", wc.wordcount_letters), ("space", wc.wordcount_raw),
+    ("unicode", wc.wordcount_unicode), ("nonword", wc.wordcount_nonword_sql),
+    ("cleansed", wc.wordcount_cleansed)])
+def test_counts_sum_to_tokens_and_ignore_partitioning(spark, sf0001, rule, build):
+    from pyspark.sql import functions as F
+
+    from lakeloom.operators.records import explode_tokens
+
+    lines = spark.read.parquet(f"{sf0001}/text_lines.parquet").select("body")
+    tokens = explode_tokens(lines, "body", rule, "t").count()
+    one = build(lines, "body")
+    other = build(lines.repartition(7).sortWithinPartitions(F.rand(3)), "body")
+    assert one.agg(F.sum("count")).first()[0] == tokens
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, other.collect()))
