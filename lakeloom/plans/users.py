@@ -199,8 +199,12 @@ def profession_counts_original(lines: DataFrame, day_a: str = "20260302",
     Records without exactly six fields are rejected: skipped with policy
     ``skip``, failing the job with ``fail``. An empty profession is ''.
     """
-    inputs = [positional_records(scan_partition(lines, data_time=d)) for d in (day_a, day_b)]
-    records = union_all(*inputs)
+    if day_a == day_b:
+        day = positional_records(scan_partition(lines, data_time=day_a))
+        records = union_all(day, day)
+    else:
+        # Each file belongs to one day, so both inputs are read in one pass.
+        records = positional_records(lines.where(F.col("data_time").isin(day_a, day_b)))
     records = apply_error_policy(records, F.col("_fields") != 6, policy,
                                  "user record without six fields")
     return count_by(records, "profession")

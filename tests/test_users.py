@@ -42,3 +42,14 @@ def test_positional_rejects_and_counts_cover_every_record(spark, data_root, leve
     records = us.positional_records(days).count()
     assert rejected + counted == records
     assert us.rejected_positional_records(lines).where("_fields = 6").count() == 0
+
+
+def test_same_day_twice_counts_twice(spark, sf001):
+    from lakeloom.sources.tables import read_table
+
+    lines = read_table(spark, sf001, "user_csv_lines")
+    twice = {r.profession: r["count"] for r in
+             us.profession_counts_original(lines, "20260302", "20260302").collect()}
+    once = {r.profession: r["count"] for r in
+            us.profession_counts_original(lines, "20260302", "20991231").collect()}
+    assert twice == {k: 2 * v for k, v in once.items()}
