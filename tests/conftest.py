@@ -32,9 +32,10 @@ def odd(data_root) -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
+    # The checkpoint folder comes from the environment's Spark settings; when
+    # none is configured, lakeloom.session.shared_dir makes a temporary one.
     session = build_session("lakeloom-tests", master="local[4]", conf={
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
     })
