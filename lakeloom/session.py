@@ -14,8 +14,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job here relies on: UTC timestamps, adaptive execution with
-# skew-join splitting, and no web UI.
+# Settings the jobs are written for: UTC timestamps, adaptive execution with
+# skew-join splitting, no web UI, and streaming state kept in RocksDB (off
+# the JVM heap, with changelog checkpoints) since the de-duplication state
+# grows with every message id ever seen.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -23,6 +25,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
