@@ -54,7 +54,8 @@ def write_window_counts(counts: DataFrame, path: str) -> None:
     overwrite replaces exactly the days recomputed and leaves other days.
     """
     (counts.withColumn("window_day", utc_date("window_start"))
-     .hint("rebalance", "window_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .hint("rebalance", "window_day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy("window_day").parquet(path))
 
 
@@ -139,23 +140,26 @@ def merge_day_counts(spark: SparkSession, messages: DataFrame, days: Sequence[st
     return spark.read.parquet(totals)
 
 
-# --- deployable runs over a folder of tables ------------------------------------
+# --- deployable runs over a folder of tables ------------------------------------------
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "messages")
 
 
 def run_window_counts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windowed word counts over the whole topic history, written by day."""
     out = fresh_dir(spark, "window_counts_backfill")
     write_window_counts(windowed_word_counts(_messages(spark, data_dir)), out)
     return spark.read.parquet(out).select("word", "count", "window_start", "window_end")
 
 
 def run_messages_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic per 30-second window of the topic."""
     return messages_per_window(_messages(spark, data_dir))
 
 
 def run_late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per window that arrived after the zero-delay watermark passed it."""
     scan = spark.read.parquet(table_path(data_dir, "messages"))
     with_pos = scan.select(TS, F.col("_metadata.file_path").alias("file_path"),
                            F.col("_metadata.row_index").alias("row_index"))
@@ -163,6 +167,7 @@ def run_late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_undecodable_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages with invalid UTF-8, written to a quarantine table and read back."""
     out = fresh_dir(spark, "undecodable_payloads")
     undecodable_messages(_messages(spark, data_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select("message_id", TS,
@@ -170,6 +175,7 @@ def run_undecodable_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_top_word_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent word of every 30-second window."""
     return top_word_per_window(_messages(spark, data_dir))
 
 
@@ -182,7 +188,7 @@ def run_message_word_totals_merge(spark: SparkSession, data_dir: str) -> DataFra
     return merge_day_counts(spark, messages, days, f"{base}/contributions", f"{base}/totals")
 
 
-# --- expected results as DuckDB SQL over the ``messages`` table -----------------------------
+# --- expected results as DuckDB SQL over the ``messages`` table -----------------------
 # Windows are computed as epoch seconds rounded down to a multiple of 30. A
 # payload is decodable when DuckDB can decode it as UTF-8.
 

@@ -61,7 +61,7 @@ GROUP BY firstname
 """
 
 
-# --- typed load ---------------------------------------------------------------
+# --- typed load -----------------------------------------------------------------------
 
 def classify_user_lines(lines: DataFrame, body: str = "body") -> DataFrame:
     """Tag every line as header, blank, kept or rejected, and type it.
@@ -159,7 +159,7 @@ def merge_latest(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return kept_old.unionByName(incoming.select(*existing.columns))
 
 
-# --- positional reading ---------------------------------------------------------
+# --- positional reading ---------------------------------------------------------------
 
 def positional_records(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Records of the positional reading, with ``_fields`` the field count.
@@ -223,7 +223,7 @@ def profession_counts_translated(counts: DataFrame, mapping: DataFrame) -> DataF
     return lookup_replace(counts, "profession", mapping).select("profession", "count")
 
 
-# --- warehouse users table ------------------------------------------------------
+# --- warehouse users table ------------------------------------------------------------
 
 def name_counts(spark: SparkSession, users: DataFrame) -> DataFrame:
     """Non-null first names counted per first name through SQL."""
@@ -270,7 +270,7 @@ def profession_city_counts_warehouse(users: DataFrame, cities: DataFrame) -> Dat
     return count_by_keys(joined, "profession", "city")
 
 
-# --- jobs -------------------------------------------------------------------------
+# --- jobs -----------------------------------------------------------------------------
 
 def load_users_with_city(lines: DataFrame, cities: DataFrame, table: str | None = None,
                          path: str | None = None, rejects_path: str | None = None) -> None:
@@ -327,13 +327,15 @@ def upsert_users(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# --- deployable runs over a folder of tables -----------------------------------------
+# --- deployable runs over a folder of tables ------------------------------------------
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_csv_lines")
 
 
 def run_users_with_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed load of all user exports left-joined to cities and truncate-loaded
+    into a table; rejected lines are reported."""
     base = fresh_dir(spark, "users_with_city")
     load_users_with_city(_lines(spark, data_dir), read_table(spark, data_dir, "cities"),
                          path=f"{base}/table", rejects_path=f"{base}/rejects")
@@ -348,19 +350,23 @@ def run_user_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_user_csv_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-file validation summary of the user exports."""
     return user_csv_file_summary(_lines(spark, data_dir))
 
 
 def run_profession_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept user records per export day and profession."""
     return profession_counts_by_day(_lines(spark, data_dir))
 
 
 def run_users_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each id's latest record into a fresh users table and read it back."""
     path = f"{fresh_dir(spark, 'users_upsert_latest')}/table"
     return upsert_users(spark, _lines(spark, data_dir), path)
 
 
 def run_profession_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One day's export joined to cities, counted, written as one header CSV file."""
     out = fresh_dir(spark, "profession_city_counts")
     lines = spark.read.parquet(table_path(data_dir, "user_csv_lines"))
     counts = profession_city_counts(lines, read_table(spark, data_dir, "cities"))
@@ -369,6 +375,7 @@ def run_profession_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_profession_counts_original(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profession counts over two export days, written under original/."""
     out = fresh_dir(spark, "profession_counts")
     write_profession_counts(_lines(spark, data_dir),
                             read_table(spark, data_dir, "profession_map"), out)
@@ -376,6 +383,7 @@ def run_profession_counts_original(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def run_profession_counts_translated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Translated profession counts over two export days, written under mapped/."""
     out = fresh_dir(spark, "profession_counts")
     write_profession_counts(_lines(spark, data_dir),
                             read_table(spark, data_dir, "profession_map"), out)
@@ -383,6 +391,7 @@ def run_profession_counts_translated(spark: SparkSession, data_dir: str) -> Data
 
 
 def run_name_counts_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-name counts from the users table read through a connector, into a result table."""
     out = fresh_dir(spark, "name_counts_warehouse")
     users = scan_external_table(spark, "parquet", path=table_path(data_dir, "users"))
     name_counts_to_table(spark, users, path=out)
@@ -400,40 +409,47 @@ def run_name_counts_catalog(spark: SparkSession, data_dir: str,
 
 
 def run_users_profession_translated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user with the profession label translated."""
     return users_profession_translated(read_table(spark, data_dir, "users"),
                                        read_table(spark, data_dir, "profession_map"))
 
 
 def run_users_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per city value."""
     return users_per_city(read_table(spark, data_dir, "cities"))
 
 
 def run_cities_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User ids assigned to more than one city."""
     return cities_conflicts(read_table(spark, data_dir, "cities"))
 
 
 def run_profession_city_counts_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per profession and city from the users table joined to cities."""
     return profession_city_counts_warehouse(read_table(spark, data_dir, "users"),
                                             read_table(spark, data_dir, "cities"))
 
 
 def run_users_without_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with no cities row."""
     return users_without_city(read_table(spark, data_dir, "users"),
                               read_table(spark, data_dir, "cities"))
 
 
 def run_cities_without_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities rows naming unknown user ids."""
     return cities_without_user(read_table(spark, data_dir, "cities"),
                                read_table(spark, data_dir, "users"))
 
 
 def run_users_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users table written as one header CSV file and read back."""
     out = fresh_dir(spark, "users_csv_round_trip")
     write_csv_single(read_table(spark, data_dir, "users", spread=False), out)
     return read_csv(spark, out, USERS_SCHEMA)
 
 
-# --- expected results as DuckDB SQL ----------------------------------------------------------
+# --- expected results as DuckDB SQL ---------------------------------------------------
 # Each statement states independently what one job returns over the tables
 # ``user_csv_lines``, ``users``, ``cities`` and ``profession_map``. A CSV line
 # is cut into raw fields by one regular expression and each field decoded.
@@ -487,7 +503,9 @@ SELECT id, firstname, lastname, email, email2, profession FROM (
   FROM kept) WHERE rn = 1
 """
 
-USER_CSV_FILE_SUMMARY_DUCKDB = "WITH distinct_lines AS (SELECT DISTINCT ON (file_path, \"offset\", body) * FROM user_csv_lines), " + \
+USER_CSV_FILE_SUMMARY_DUCKDB = (
+    "WITH distinct_lines AS (SELECT DISTINCT ON (file_path, \"offset\", body) * "
+    "FROM user_csv_lines), ") + \
     _PARSED_LINES_DUCKDB.format(source="distinct_lines") + r""",
 classified AS (
   SELECT *,
@@ -560,7 +578,9 @@ USERS_CSV_ROUND_TRIP_DUCKDB = r"""
 SELECT id, firstname, lastname, email, email2, profession FROM users
 """
 
-INCREMENTAL_USER_LOAD_DUCKDB = "WITH distinct_lines AS (SELECT DISTINCT ON (file_path, \"offset\") * FROM user_csv_lines), " + \
+INCREMENTAL_USER_LOAD_DUCKDB = (
+    "WITH distinct_lines AS (SELECT DISTINCT ON (file_path, \"offset\") * "
+    "FROM user_csv_lines), ") + \
     _PARSED_LINES_DUCKDB.format(source="distinct_lines") + r""",
 kept AS (
   SELECT * FROM parsed

@@ -59,7 +59,7 @@ def _count(lines: DataFrame, col: str, rule: str, out: str) -> DataFrame:
     return count_by(explode_tokens(lines, col, rule, out), out)
 
 
-# --- transforms --------------------------------------------------------------
+# --- transforms -----------------------------------------------------------------------
 
 def wordcount_letters(lines: DataFrame, col: str = "value") -> DataFrame:
     """First letter run of every space-separated piece, counted exactly."""
@@ -135,7 +135,8 @@ def tokenizer_comparison(lines: DataFrame, col: str = "value") -> DataFrame:
     per_rule = lines.select(F.explode(F.array(*arrays)).alias("r"))
     tokens = per_rule.select("r.tokenizer", F.explode("r.tokens").alias("token"))
     cleansed = F.col("tokenizer") == "cleansed"
-    tokens = tokens.withColumn("token", F.when(cleansed, F.lower("token")).otherwise(F.col("token")))
+    lowered = F.when(cleansed, F.lower("token")).otherwise(F.col("token"))
+    tokens = tokens.withColumn("token", lowered)
     tokens = tokens.where(~cleansed | F.col("token").rlike(tok.ASCII_WORD_CHAR))
     per_token = tokens.groupBy("tokenizer", "token").agg(F.count(F.lit(1)).alias("n"))
     return per_token.groupBy("tokenizer").agg(
@@ -158,7 +159,7 @@ def approx_top_words(lines: DataFrame, col: str = "value",
     return frequent_items(tokens, "word", threshold, error, count="approx_count")
 
 
-# --- jobs --------------------------------------------------------------------
+# --- jobs -----------------------------------------------------------------------------
 
 def wordcount_letters_files(spark: SparkSession, input_path: str,
                             output_path: str) -> DataFrame:
@@ -201,7 +202,7 @@ def default_run_stamp(now: dt.datetime | None = None) -> str:
     return now.strftime("%Y%m%d-%H%M%S")
 
 
-# --- deployable runs over a folder of tables ---------------------------------
+# --- deployable runs over a folder of tables ------------------------------------------
 
 def run_wordcount_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Letter word count of all lines, written as header CSV and read back."""
@@ -284,7 +285,7 @@ def write_lines_round_trip(lines: DataFrame, path: str, col: str = "value") -> N
     write_text(lines, path, col)
 
 
-# --- expected results as DuckDB SQL over the ``text_lines`` table ----------------------
+# --- expected results as DuckDB SQL over the ``text_lines`` table ---------------------
 # Each statement states independently what one job returns; the tests run it
 # in DuckDB and compare the rows.
 

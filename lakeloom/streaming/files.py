@@ -144,7 +144,7 @@ def event_triggered_counts_batch(files: DataFrame, output: str, rejected: str
     return step
 
 
-# --- deployable runs over a folder of tables ---------------------------------------------
+# --- deployable runs over a folder of tables ------------------------------------------
 # The tables are replayed as streams: each Parquet file of a table is one
 # arrival, processed once, and the queries stop when the input is drained.
 
@@ -168,6 +168,7 @@ PER_URI_COUNTS_SCHEMA = T.StructType([T.StructField("word", T.StringType()),
 
 
 def run_wordcount_per_new_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the lines table as arriving files; per-file word counts."""
     base = fresh_dir(spark, "wordcount_per_new_file")
     source = table_stream(spark, data_dir, "text_lines", LINES_SCHEMA)
     q = start_sink(source, f"{base}/checkpoint", available_now=True,
@@ -178,6 +179,7 @@ def run_wordcount_per_new_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_user_csv_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the user export lines as arriving files; typed streaming load."""
     base = fresh_dir(spark, "user_csv_incremental_load")
     source = table_stream(spark, data_dir, "user_csv_lines", USER_LINES_SCHEMA)
     q = start_sink(source, f"{base}/checkpoint", available_now=True,
@@ -199,7 +201,7 @@ def run_event_triggered_wordcount(spark: SparkSession, data_dir: str) -> DataFra
     return counts.select("uri", "word", "count")
 
 
-# --- expected results as DuckDB SQL -----------------------------------------------------------------
+# --- expected results as DuckDB SQL ---------------------------------------------------
 
 PER_FILE_WORD_COUNTS_DUCKDB = r"""
 WITH lines AS (SELECT DISTINCT ON (file_path, "offset") file_path, body FROM text_lines)
