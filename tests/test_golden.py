@@ -204,3 +204,19 @@ def test_lines_per_file_in_folder(spark, tmp_path):
     rows = lines_per_file_in_folder(spark, str(tmp_path)).collect()
     assert [(r.lines, r.blank_lines, r.body_bytes, r.max_line_chars) for r in rows] == \
         [(4, 2, 8, 3)]
+
+
+# Made-up CSV fragments: separators, quotes, spaces and letters in any order.
+CSV_ALPHABET = list('ab,," "  ') + ['""', '",', ',"']
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(CSV_ALPHABET), min_size=1, max_size=12).map("".join),
+                min_size=1, max_size=50))
+def test_csv_cutting_agrees_with_python_csv(spark, lines):
+    lines = [x for x in lines if "\r" not in x and "\n" not in x]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    got = df.select("i", F.transform(raw_fields("line"), decode_field).alias("f")) \
+        .orderBy("i").collect()
+    for row, line in zip(got, lines):
+        assert list(row.f) == next(csv.reader([line])), line
