@@ -3,6 +3,7 @@
     python -m lakeloom letters INPUT_GLOB OUTPUT_DIR
     python -m lakeloom unicode INPUT_GLOB OUTPUT_DIR
     python -m lakeloom raw INPUT_GLOB OUTPUT_DIR
+    python -m lakeloom nonword INPUT_GLOB OUTPUT_DIR
 
 The output folder is replaced. Under ``spark-submit`` the session takes its
 master and settings from the submission.
@@ -19,6 +20,7 @@ JOBS = {
     "letters": wordcount.wordcount_letters_files,
     "unicode": wordcount.wordcount_unicode_files,
     "raw": wordcount.wordcount_raw_files,
+    "nonword": wordcount.wordcount_nonword_sql_files,
 }
 
 

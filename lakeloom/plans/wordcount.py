@@ -185,6 +185,32 @@ def wordcount_unicode_files(spark: SparkSession, input_path: str,
     return read_count_lines(spark, output_path, "word")
 
 
+def wordcount_nonword_sql_files(spark: SparkSession, input_path: str,
+                                output_path: str) -> DataFrame:
+    """SQL word count over non-word pieces: text files in, 'key: count' lines out."""
+    counts = wordcount_nonword_sql(scan_text(spark, input_path))
+    write_count_lines(counts, output_path, "key")
+    return read_count_lines(spark, output_path, "key")
+
+
+def wordcount_upper_repeated_files(spark: SparkSession, input_path: str, text_path: str,
+                                   table: str | None = None,
+                                   table_path: str | None = None) -> DataFrame:
+    """Upper-cased repeated words of text files, to text lines and a table."""
+    counts = wordcount_upper_repeated(scan_text(spark, input_path))
+    write_upper_repeated(counts, text_path, table=table, table_path=table_path)
+    return read_count_lines(spark, text_path, "word")
+
+
+def wordcount_cleansed_files(spark: SparkSession, input_path: str,
+                             table: str | None = None,
+                             table_path: str | None = None) -> DataFrame:
+    """Cleansed word count of text files appended to a table (32-bit counts)."""
+    counts = wordcount_cleansed(scan_text(spark, input_path))
+    write_table_append(counts, name=table, path=table_path, schema=CLEANSED_SINK_SCHEMA)
+    return counts
+
+
 def write_upper_repeated(counts: DataFrame, text_path: str,
                          table: str | None = None,
                          table_path: str | None = None) -> None:

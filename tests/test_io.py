@@ -178,3 +178,23 @@ def test_command_line_word_count(spark, tmp_path):
     back = read_csv(spark, out, wc.LETTERS_SCHEMA)
     assert sorted((r.real_words, r["count"]) for r in back.collect()) == \
         [("Ala", 2), ("kota", 2), ("ma", 2), ("x", 1)]
+
+
+def test_file_to_file_word_counts(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    # Made-up text with mixed case, punctuation and a repeated word.
+    (tmp_path / "in" / "a.txt").write_text("Ala ma kota, ALA!\n--\n")
+    src = str(tmp_path / "in")
+    nonword = wc.wordcount_nonword_sql_files(spark, src, str(tmp_path / "nw"))
+    assert sorted((r.key, r["count"]) for r in nonword.collect()) == \
+        [("", 3), ("ALA", 1), ("Ala", 1), ("kota", 1), ("ma", 1)]
+    upper = wc.wordcount_upper_repeated_files(spark, src, str(tmp_path / "up"),
+                                              table_path=str(tmp_path / "up_table"))
+    assert [(r.word, r["count"]) for r in upper.collect()] == [("ALA", 2)]
+    assert spark.read.parquet(str(tmp_path / "up_table")).count() == 1
+    wc.wordcount_cleansed_files(spark, src, table_path=str(tmp_path / "cl"))
+    wc.wordcount_cleansed_files(spark, src, table_path=str(tmp_path / "cl"))
+    cleansed = spark.read.parquet(str(tmp_path / "cl"))
+    assert cleansed.schema["count"].dataType == T.IntegerType()
+    assert sorted((r.body, r["count"]) for r in cleansed.collect()) == \
+        sorted([("ala", 1), ("ma", 1), ("kota,", 1), ("ala!", 1)] * 2)
