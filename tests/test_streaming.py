@@ -104,3 +104,26 @@ def test_pre_dedupe_keeps_one_row_per_id(spark):
     assert {r.message_id for r in per_partition} == {"hot"} | {str(i) for i in range(20)}
     assert max(r["count"] for r in per_partition) <= 3
     assert pre.dropDuplicates(["message_id"]).count() == 21
+
+
+def test_message_stream_maps_source_columns(spark, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import types as T
+
+    from lakeloom.streaming.messages import read_message_stream, run_to_completion, start_sink
+
+    source = tmp_path / "topic"
+    ts = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # Made-up topic rows in a connector-like layout.
+    schema = T.StructType([T.StructField("key", T.StringType()),
+                           T.StructField("timestamp", T.TimestampType()),
+                           T.StructField("value", T.BinaryType())])
+    spark.createDataFrame([("1", ts, b"hello")], schema).write.parquet(str(source))
+    stream = read_message_stream(spark, "parquet", path=str(source), schema=schema,
+                                 columns={"message_id": "key", "publish_ts": "timestamp",
+                                          "data": "value"})
+    out = str(tmp_path / "out")
+    run_to_completion(start_sink(stream, str(tmp_path / "ck"), path=out, available_now=True))
+    rows = spark.read.parquet(out).collect()
+    assert [(r.message_id, bytes(r.data)) for r in rows] == [("1", b"hello")]
