@@ -198,3 +198,13 @@ def test_file_to_file_word_counts(spark, tmp_path):
     assert cleansed.schema["count"].dataType == T.IntegerType()
     assert sorted((r.body, r["count"]) for r in cleansed.collect()) == \
         sorted([("ala", 1), ("ma", 1), ("kota,", 1), ("ala!", 1)] * 2)
+
+
+def test_text_round_trip_keeps_every_character(spark, tmp_path):
+    from lakeloom.plans.files import lines_round_trip
+
+    # Made-up lines with spaces, tabs, an inner carriage return and empties.
+    bodies = ["", " lead", "trail\t", "in\rside", "żółć 😀", "", "a  b"]
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    back = lines_round_trip(spark, df, str(tmp_path / "text"))
+    assert sorted(r.value for r in back.collect()) == sorted(bodies)
