@@ -208,3 +208,16 @@ def test_text_round_trip_keeps_every_character(spark, tmp_path):
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     back = lines_round_trip(spark, df, str(tmp_path / "text"))
     assert sorted(r.value for r in back.collect()) == sorted(bodies)
+
+
+def test_truncate_catalog_table_keeps_its_schema(spark):
+    spark.sql("DROP TABLE IF EXISTS users_city_loaded")
+    schema = us.USERS_WITH_CITY_SCHEMA
+    first = spark.createDataFrame([(1, "A", "B", "e", None, "p", None)], schema)
+    write_table_truncate(first, name="users_city_loaded", schema=schema)
+    again = spark.createDataFrame([(2, "C", "D", "f", "g", "q", "X")], schema)
+    write_table_truncate(again, name="users_city_loaded")
+    write_table_truncate(again, name="users_city_loaded")
+    table = spark.table("users_city_loaded")
+    assert table.schema["id"].dataType == T.IntegerType()
+    assert [tuple(r) for r in table.collect()] == [(2, "C", "D", "f", "g", "q", "X")]
