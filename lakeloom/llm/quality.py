@@ -2,9 +2,10 @@
 
 Two histograms describe a document: its characters by class, and its words by
 the common words of the listed languages. The reference of a language is the
-sum over all its documents. A document is kept while both Jensen-Shannon
-distances to the reference stay under their limits; short texts say too
-little about their distribution and pass on the simple rules alone.
+sum over the half of its documents that lies nearest to the sum of them all, so
+junk hardly shapes it. A document is kept while both Jensen-Shannon distances
+to the reference stay under their limits; short texts say too little about
+their distribution and pass on the simple rules alone.
 """
 
 from __future__ import annotations
@@ -56,6 +57,13 @@ def _repeated_words(n_words: Column) -> Column:
     return F.when(n_words < 2, 0).otherwise(covered["n"])
 
 
+def _with_rest(name: str, size: int) -> Column:
+    """A histogram whose last cell, the total, becomes what the others leave."""
+    listed = F.slice(name, 1, size)
+    rest = F.get(name, F.lit(size)) - F.aggregate(listed, F.lit(0.0), lambda a, x: a + x)
+    return F.concat(listed, F.array(rest))
+
+
 def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             lang_col: str = "lang") -> DataFrame:
     """One row per row of ``docs`` with its rule counts and both histograms."""
@@ -83,17 +91,14 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         chars=F.array(*classes, length.cast("double")),
         terms=F.array(*listed, n_words.cast("double")),
         n_repeat_words=_repeated_words(n_words).cast("long"))
-    rest = lambda name, n: F.concat(  # noqa
-        F.slice(name, 1, n), F.array(F.get(name, F.lit(n)) - F.aggregate(
-            F.slice(name, 1, n), F.lit(0.0), lambda a, x: a + x)))
     return rows.select(
         "doc_id", "lang", n_words.cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.get("chars", F.lit(4)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
-        rest("chars", len(CHARACTER_CLASSES)).alias("chars"),
-        rest("terms", len(COMMON_WORDS)).alias("terms"))
+        _with_rest("chars", len(CHARACTER_CLASSES)).alias("chars"),
+        _with_rest("terms", len(COMMON_WORDS)).alias("terms"))
 
 
 def _references(measured: DataFrame) -> DataFrame:
@@ -101,14 +106,31 @@ def _references(measured: DataFrame) -> DataFrame:
     def total(name: str, size: int) -> Column:
         return F.array(*(F.sum(F.get(name, F.lit(i))) for i in range(size))).alias(f"all_{name}")
 
-    return measured.groupBy("lang").agg(total("chars", len(CHARACTER_CLASSES) + 1),
-                                        total("terms", len(COMMON_WORDS) + 1))
+    return measured.groupBy(F.col("lang").alias("ref_lang")).agg(
+        total("chars", len(CHARACTER_CLASSES) + 1), total("terms", len(COMMON_WORDS) + 1))
+
+
+def _with_distances(measured: DataFrame, references: DataFrame) -> DataFrame:
+    # One row per language: Spark broadcasts it when its measured size allows.
+    joined = measured.join(references, F.col("lang").eqNullSafe(F.col("ref_lang")), "left")
+    return joined.select(
+        *measured.columns, jensen_shannon(F.col("chars"), F.col("all_chars")).alias("char_distance"),
+        jensen_shannon(F.col("terms"), F.col("all_terms")).alias("term_distance"))
+
+
+def _central_references(measured: DataFrame) -> DataFrame:
+    """References from the half of each language nearest to its overall sum."""
+    placed = _with_distances(measured, _references(measured))
+    middle = placed.groupBy(F.col("lang").alias("middle_lang")).agg(
+        F.percentile_approx("char_distance", 0.5).alias("middle"))
+    near = placed.join(middle, F.col("lang").eqNullSafe(F.col("middle_lang")))
+    return _references(near.where(F.col("char_distance") <= F.col("middle")))
 
 
 def jensen_shannon(left: Column, right: Column) -> Column:
     """Distance of two histograms of equal length: 0 for equal shapes, 1 for disjoint ones.
 
-    It is null when either histogram is empty.
+    An empty histogram says nothing: its distance to any other is 0.
     """
     def share(counts: Column) -> Column:
         total = F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
@@ -122,7 +144,7 @@ def jensen_shannon(left: Column, right: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, x: a + x)))
 
 
-def judge_quality(docs: DataFrame, max_char_distance: float = 0.2, max_term_distance: float = 0.5,
+def judge_quality(docs: DataFrame, max_char_distance: float = 0.18, max_term_distance: float = 0.3,
                   min_words: int = 50, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang") -> DataFrame:
     """Counts, distances and verdict of every row of ``docs``.
@@ -133,18 +155,15 @@ def judge_quality(docs: DataFrame, max_char_distance: float = 0.2, max_term_dist
     text has no words and fails. Repeated rows each get the same verdict.
     """
     measured = saved(measure(docs, id_col, text_col, lang_col))
-    # One row per language: Spark broadcasts it when its measured size allows.
-    ref = _references(measured).withColumnRenamed("lang", "ref_lang")
-    joined = measured.join(ref, F.col("lang").eqNullSafe(F.col("ref_lang")), "left")
-    judged = joined.select(
+    distances = _with_distances(measured, _central_references(measured))
+    judged = distances.select(
         F.col("doc_id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines",
         "n_repeat_words",
         ((F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
         .alias("base_failed"),
-        jensen_shannon(F.col("chars"), F.col("all_chars")).alias("char_distance"),
-        jensen_shannon(F.col("terms"), F.col("all_terms")).alias("term_distance"))
-    close = ((F.coalesce("char_distance", F.lit(0.0)) <= max_char_distance)
-             & (F.coalesce("term_distance", F.lit(0.0)) <= max_term_distance))
+        "char_distance", "term_distance")
+    close = ((F.col("char_distance") <= max_char_distance)
+             & (F.col("term_distance") <= max_term_distance))
     kept = ~F.col("base_failed") & ((F.col("n_words") < min_words) | close)
     names = judged.columns
     return judged.withColumn("kept", kept).select(*names[:7], "kept", *names[7:])
