@@ -1,0 +1,34 @@
+"""Connected components of a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakeloom.llm.tables import saved
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for the nodes of ``links(a, b)``; the smallest node names it.
+
+    Every round a node takes the smallest label among its neighbours, then
+    the label of that label, so the rounds grow with the logarithm of the
+    longest chain. Grouped minima combine before they shuffle, so a node with
+    very many links stays cheap.
+    """
+    both = saved(links.select("a", "b").union(links.select("b", "a")).distinct())
+    labels = saved(both.groupBy("a").agg(F.min("b").alias("least")).select(
+        F.col("a").alias("node"), F.least("a", "least").alias("component")))
+    while True:
+        near = (both.join(labels, both.b == labels.node)
+                .groupBy("a").agg(F.min("component").alias("least")))
+        hop = labels.select(F.col("node").alias("via"), F.col("component").alias("beyond"))
+        stepped = (labels.join(near, labels.node == near.a)
+                   .select("node", F.col("component").alias("was"),
+                           F.least("component", "least").alias("label"))
+                   .join(hop, F.col("label") == F.col("via"))
+                   .select("node", "was", F.least("label", "beyond").alias("component")))
+        stepped = saved(stepped)
+        labels = stepped.select("node", "component")
+        if stepped.where("was != component").isEmpty():
+            return labels

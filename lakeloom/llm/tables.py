@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeloom.session import shared_dir
 
@@ -24,3 +25,11 @@ def saved(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def sized(df: DataFrame, most_rows: int = 5_000_000) -> DataFrame:
+    """``df`` of few plain columns, marked for broadcast while it has few enough rows.
+
+    Beyond the bound the join that uses it shuffles both sides instead.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
