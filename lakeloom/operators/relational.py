@@ -7,10 +7,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup table may have to be broadcast (a few MB
-# of short strings); larger tables are joined with a shuffle instead.
-BROADCAST_MAX_ROWS = 100_000
-
 
 def join_inner(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Inner equi-join: unmatched and null keys vanish, repeated keys multiply.
@@ -31,32 +27,20 @@ def join_required(left: DataFrame, right: DataFrame, on: str | Sequence[str],
                           for a, c in select.items()])
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The row count is checked with one small job; beyond the bound the table
-    is left to an ordinary shuffle join.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def lookup_replace(df: DataFrame, col: str, mapping: DataFrame,
                    key: str = "key", value: str = "value",
-                   out: str | None = None,
-                   max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                   out: str | None = None) -> DataFrame:
     """Replace values of ``col`` found among the mapping's keys.
 
     Values without a key, and nulls, stay as they are. The result goes to
     ``out`` (default: ``col`` itself). Keys are made unique first so a
-    repeated key can never multiply rows. The mapping is broadcast after a
-    size check.
+    repeated key can never multiply rows. Spark broadcasts the mapping while
+    its size in bytes allows.
     """
     out = out or col
     lookup = (mapping.where(F.col(key).isNotNull())
               .groupBy(F.col(key).alias("_lookup_key"))
               .agg(F.min(value).alias("_lookup_value")))
-    lookup = small_side(lookup, max_broadcast_rows)
     joined = df.join(lookup, F.col(col) == F.col("_lookup_key"), "left")
     result = F.coalesce(F.col("_lookup_value"), F.col(col))
     return joined.withColumn(out, result).drop("_lookup_key", "_lookup_value")

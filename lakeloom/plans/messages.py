@@ -9,6 +9,8 @@ letters and apostrophe, case-sensitive.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,8 @@ from lakeloom.functions.decoding import decode_utf8, is_valid_utf8
 from lakeloom.functions.text import utc_date
 from lakeloom.functions.tokenizers import tokenize_ascii
 from lakeloom.operators.relational import top_one_per_group
-from lakeloom.session import fresh_dir
+from lakeloom.session import fresh_dir, shared_dir
+from lakeloom.sinks.tables import existing_schema
 from lakeloom.sources.tables import read_table, table_path
 
 WINDOW = "30 seconds"
@@ -50,11 +53,20 @@ def windowed_word_counts(messages: DataFrame, size: str = WINDOW) -> DataFrame:
 def write_window_counts(counts: DataFrame, path: str) -> None:
     """Overwrite the windows of ``counts`` in the result table at ``path``.
 
-    The table is partitioned by the UTC day of the window; dynamic partition
-    overwrite replaces exactly the days recomputed and leaves other days.
+    The table is partitioned by the UTC day of the window. Windows of the same
+    days that ``counts`` does not hold are carried over, then dynamic partition
+    overwrite replaces those days and leaves all others.
     """
-    (counts.withColumn("window_day", utc_date("window_start"))
-     .hint("rebalance", "window_day").write.mode("overwrite")
+    spark = counts.sparkSession
+    counts = counts.withColumn("window_day", utc_date("window_start"))
+    if existing_schema(spark, path=path) is not None:
+        days = counts.select("window_day").distinct()
+        stored = spark.read.parquet(path).join(days, "window_day", "left_semi")
+        others = stored.join(counts.select("window_start").distinct(), "window_start", "left_anti")
+        shared_dir(spark)
+        # Saved first: the days it is read from are about to be replaced.
+        counts = counts.unionByName(others.select(counts.columns).checkpoint())
+    (counts.hint("rebalance", "window_day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("window_day").parquet(path))
 
@@ -114,9 +126,13 @@ def top_word_per_window(messages: DataFrame, size: str = WINDOW) -> DataFrame:
 
 def day_word_counts(messages: DataFrame, days: Sequence[str] | None = None) -> DataFrame:
     """Word occurrences per UTC day ``(day, word, count)``, for chosen days."""
-    words = message_words(messages).withColumn("day", utc_date(TS))
     if days is not None:
-        words = words.where(F.col("day").isin([F.lit(d).cast("date") for d in days]))
+        # Ranges of the stored column, so the scan can skip other days.
+        messages = messages.where(reduce(or_, (
+            (F.col(TS) >= F.to_timestamp(F.lit(str(day))))
+            & (F.col(TS) < F.to_timestamp(F.lit(str(day))) + F.expr("INTERVAL 1 DAY"))
+            for day in days), F.lit(False)))
+    words = message_words(messages).withColumn("day", utc_date(TS))
     return words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -15,6 +15,8 @@ exist:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,7 +39,7 @@ USER_FIELDS = ["id", "firstname", "lastname", "email", "email2", "profession"]
 # The header line of every user export.
 USER_HEADER = "id,firstname,lastname,email,email2,profession"
 # An id is an optional sign followed by ASCII digits, nothing else.
-ID_PATTERN = r"^[+-]?[0-9]+$"
+ID_PATTERN = r"\A[+-]?[0-9]+\z"
 
 USERS_SCHEMA = T.StructType(
     [T.StructField("id", T.LongType(), False)]
@@ -120,8 +122,9 @@ def user_csv_file_summary(lines: DataFrame) -> DataFrame:
     partition before its shuffle, and the per-file counts aggregate
     partially, so one huge file never gathers into a single task.
     """
-    distinct = lines.select("file_path", "version", "data_time", "offset", "body").distinct()
-    classified = classify_user_lines(distinct)
+    # Classified first, so the distinct step shuffles no line text.
+    classified = classify_user_lines(lines).select(
+        "file_path", "version", "data_time", "offset", "kind").distinct()
 
     def n(kind: str) -> Column:
         return F.count(F.when(F.col("kind") == kind, 1)).alias(
@@ -139,24 +142,30 @@ def profession_counts_by_day(lines: DataFrame) -> DataFrame:
     return count_by_keys(kept, "data_time", "profession", name="records")
 
 
+# Where a record came from; the greatest of these is the latest.
+RECORD_ORDER = ["data_time", "version", "file_path", "offset"]
+
+
 def users_upsert_latest(lines: DataFrame) -> DataFrame:
-    """Each id's latest kept record.
+    """Each id's latest kept record, with the columns that make it the latest.
 
     Latest means greatest ``(data_time, version, file_path, offset)``. The
     choice is a ``max_by`` aggregate, which combines partially, so an id
     with very many records is still reduced on every partition first.
     """
-    kept = kept_users(lines, extra=["data_time", "version", "file_path", "offset"])
-    order = F.struct("data_time", "version", "file_path", "offset")
-    record = F.struct(*USER_FIELDS[1:])
-    latest = kept.groupBy("id").agg(F.max_by(record, order).alias("_r"))
-    return latest.select("id", *[F.col(f"_r.{n}").alias(n) for n in USER_FIELDS[1:]])
+    return _latest_per_id(kept_users(lines, extra=RECORD_ORDER))
+
+
+def _latest_per_id(records: DataFrame) -> DataFrame:
+    rest = [*USER_FIELDS[1:], *RECORD_ORDER]
+    latest = records.groupBy("id").agg(
+        F.max_by(F.struct(*rest), F.struct(*RECORD_ORDER)).alias("_r"))
+    return latest.select("id", *[F.col(f"_r.{n}").alias(n) for n in rest])
 
 
 def merge_latest(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert by id: incoming records replace existing ones, new ids are added."""
-    kept_old = existing.join(incoming.select("id"), "id", "left_anti")
-    return kept_old.unionByName(incoming.select(*existing.columns))
+    """Upsert by id: the later record of each id stays, whichever side holds it."""
+    return _latest_per_id(existing.unionByName(incoming))
 
 
 # --- positional reading ---------------------------------------------------------------
@@ -312,8 +321,8 @@ def name_counts_to_table(spark: SparkSession, users: DataFrame, table: str | Non
 def upsert_users(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     """Merge each id's latest record into the users table at ``path``.
 
-    Matching ids are updated, new ids inserted; rerunning with the same
-    lines changes nothing. The merged result is checkpointed to the shared
+    Later records update matching ids, new ids are inserted; running the same
+    lines or older ones again changes nothing. The merged result is checkpointed to the shared
     folder before it replaces the table it was read from.
     """
     incoming = users_upsert_latest(lines)
@@ -362,7 +371,7 @@ def run_profession_counts_by_day(spark: SparkSession, data_dir: str) -> DataFram
 def run_users_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each id's latest record into a fresh users table and read it back."""
     path = f"{fresh_dir(spark, 'users_upsert_latest')}/table"
-    return upsert_users(spark, _lines(spark, data_dir), path)
+    return upsert_users(spark, _lines(spark, data_dir), path).select(*USER_FIELDS)
 
 
 def run_profession_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,12 +408,22 @@ def run_name_counts_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_name_counts_catalog(spark: SparkSession, data_dir: str,
-                            table: str = "users") -> DataFrame:
-    """Register the folder's users table under ``table`` in the session
-    catalog, then run the count against the name."""
+                            table: str | None = None) -> DataFrame:
+    """First-name counts of a users table resolved by name in the catalog.
+
+    Without a name, the folder's users table is put into the catalog under a
+    name of its own for the length of the run, so no other table is hidden.
+    """
     out = fresh_dir(spark, "name_counts_catalog")
-    spark.read.parquet(table_path(data_dir, "users")).createOrReplaceTempView(table)
-    name_counts_to_table(spark, scan_catalog_table(spark, table), path=out)
+    if table:
+        name_counts_to_table(spark, scan_catalog_table(spark, table), path=out)
+        return spark.read.parquet(out)
+    own = f"users_{uuid.uuid4().hex}"
+    spark.catalog.createTable(own, path=table_path(data_dir, "users"), source="parquet")
+    try:
+        name_counts_to_table(spark, scan_catalog_table(spark, own), path=out)
+    finally:
+        spark.sql(f"DROP TABLE {own}")  # an external table: its files stay
     return spark.read.parquet(out)
 
 
@@ -445,7 +464,7 @@ def run_cities_without_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_users_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users table written as one header CSV file and read back."""
     out = fresh_dir(spark, "users_csv_round_trip")
-    write_csv_single(read_table(spark, data_dir, "users", spread=False), out)
+    write_csv_single(read_table(spark, data_dir, "users"), out)
     return read_csv(spark, out, USERS_SCHEMA)
 
 

@@ -23,7 +23,6 @@ from lakeloom.operators.records import (conform_schema, explode_tokens,
                                         filter_min_count)
 from lakeloom.operators.relational import (count_by, length_histogram,
                                            sql_over, top_k)
-from lakeloom.operators.sketches import frequent_items
 from lakeloom.session import fresh_dir
 from lakeloom.sinks.files import (read_count_lines, read_csv, read_run_stamped,
                                   write_count_lines, write_csv,
@@ -50,6 +49,9 @@ RUN_STAMPED_SCHEMA = T.StructType([T.StructField("real_words", T.StringType()),
 # one row per piece in column ``key``.
 NONWORD_COUNT_SQL = "SELECT key, COUNT(*) AS `count` FROM {pieces} GROUP BY key"
 
+# Words that the frequent-items sketch tracks at most.
+SKETCH_ITEMS = 65_536
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LINES_TABLE).select(LINE_COL)
@@ -145,18 +147,20 @@ def tokenizer_comparison(lines: DataFrame, col: str = "value") -> DataFrame:
 
 
 def approx_top_words(lines: DataFrame, col: str = "value",
-                     threshold: float = 0.001,
-                     error: float = 0.0001) -> DataFrame:
+                     threshold: float = 0.001) -> DataFrame:
     """Words with at least ``threshold`` of all tokens, with estimated counts.
 
-    Each partition keeps a bounded frequent-items summary; the summaries are
-    merged by word. Estimates fall short of true counts by at most
-    ``error * N``; a word is reported when its estimate reaches
-    ``(threshold - error) * N``, so every word at the threshold appears and
-    none below ``threshold / 2`` does (for ``error < threshold / 2``).
+    Spark's frequent-items sketch keeps at most ``SKETCH_ITEMS`` words per
+    partition and merges them. Its estimates are off by at most about
+    ``3.5 / SKETCH_ITEMS`` of all tokens, far below the threshold. At most
+    ``1 / threshold`` words can reach the threshold, and twice as many are asked for.
     """
     tokens = explode_tokens(lines, col, "unicode", "word")
-    return frequent_items(tokens, "word", threshold, error, count="approx_count")
+    asked = min(SKETCH_ITEMS, round(2 / threshold))
+    top = tokens.agg(F.expr(f"approx_top_k(word, {asked}, {SKETCH_ITEMS})").alias("top"),
+                     F.count(F.lit(1)).alias("n"))
+    return (top.select("n", F.inline("top")).where(F.col("count") >= threshold * F.col("n"))
+            .select(F.col("item").alias("word"), F.col("count").alias("approx_count")))
 
 
 # --- jobs -----------------------------------------------------------------------------

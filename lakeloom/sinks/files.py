@@ -50,7 +50,7 @@ def write_count_lines(df: DataFrame, path: str, key: str, count: str = "count",
 def read_count_lines(spark: SparkSession, path: str, key: str = "key",
                      count: str = "count") -> DataFrame:
     """Read 'key: count' text lines back into (key string, count bigint)."""
-    lines = spark.read.text(path)
+    lines = spark.read.text(path, lineSep="\n")
     k, c = parse_count_line("value")
     return lines.select(k.alias(key), c.alias(count))
 

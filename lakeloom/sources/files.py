@@ -83,7 +83,7 @@ def lines_with_offsets(files: DataFrame, path: str = "path",
 
 def scan_csv_header(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """CSV with column names from the header; every column is a string."""
-    return spark.read.options(header="true", inferSchema="false").csv(path)
+    return spark.read.options(header="true", inferSchema="false", quote='"', escape='"').csv(path)
 
 
 def scan_csv_typed(spark: SparkSession, path: str | list[str],

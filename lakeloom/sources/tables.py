@@ -14,26 +14,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str,
-               spread: bool = True) -> DataFrame:
-    """Read table ``name`` from a folder of Parquet tables.
-
-    A table written as one large row group scans as a single task, which
-    would serialise every per-row step after it. With ``spread`` such a scan
-    is redistributed round-robin over the session's default parallelism;
-    scans that already have enough splits (any real lake table) are left
-    alone, so this never adds a shuffle at scale.
-    """
-    df = spark.read.parquet(table_path(data_dir, name))
-    return spread_scan(df) if spread else df
-
-
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer splits than the cluster has cores."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` from a folder of Parquet tables."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def scan_external_table(spark: SparkSession, fmt: str,

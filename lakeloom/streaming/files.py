@@ -19,6 +19,7 @@ from lakeloom.plans.files import (decode_file_events, file_word_counts)
 from lakeloom.plans.users import USER_FIELDS, classify_user_lines
 from lakeloom.session import fresh_dir
 from lakeloom.sources.files import lines_with_offsets
+from lakeloom.sinks.tables import existing_schema
 from lakeloom.sources.tables import read_table
 from lakeloom.streaming.messages import run_to_completion, start_sink, table_stream
 
@@ -69,46 +70,60 @@ def user_lines_from_files(files: DataFrame) -> DataFrame:
         "offset", "body")
 
 
-def overwrite_partitions(path: str, by: str) -> Callable[[DataFrame], None]:
-    """Write a batch replacing only the ``by`` partitions present in it.
+def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What other micro-batches left at ``path``, or None before the first of them."""
+    if existing_schema(spark, path=path) is None:
+        return None
+    return spark.read.parquet(path).where(F.col("batch_id") != batch_id)
 
-    Rows are rebalanced on the partition column first, so each output
-    partition is written by one task (few files, one rename each) while
-    adaptive execution still splits a partition that is too large.
-    """
-    def write(df: DataFrame) -> None:
-        (df.hint("rebalance", by).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(by).parquet(path))
-    return write
+
+def _new_lines(lines: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Lines whose ``(file_path, offset)`` no other micro-batch has at ``path``."""
+    earlier = _earlier(lines.sparkSession, path, batch_id)
+    if earlier is None:
+        return lines
+    return lines.join(earlier.select("file_path", "offset"), ["file_path", "offset"], "left_anti")
 
 
 def per_file_word_counts_batch(output: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` step: word counts of the files in a micro-batch.
+    """``foreachBatch`` step: word counts of the lines in a micro-batch, per file.
 
-    A file's partition of the output is replaced when the file arrives
-    again, so counts are never doubled. Lines without an offset (plain text
-    files) are kept as they are; with an offset, repeated lines collapse.
+    Each batch writes the folder of its id, so a replayed batch overwrites
+    itself and a file that arrives in parts has counts in several;
+    ``read_file_counts`` adds them up. Lines with an offset are remembered
+    beside the output and count once, in whatever batches they arrive. Plain
+    text files have none and are counted as they are.
     """
-    write = overwrite_partitions(output, "file_path")
-
     def step(batch: DataFrame, batch_id: int) -> None:
-        write(file_word_counts(batch, dedupe="offset" in batch.columns))
+        if "offset" in batch.columns:
+            batch = _new_lines(batch, f"{output}_lines", batch_id)
+            (batch.select("file_path", "offset").distinct()
+             .write.mode("overwrite").parquet(f"{output}_lines/batch_id={batch_id}"))
+        counts = file_word_counts(batch, dedupe="offset" in batch.columns)
+        counts.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
     return step
 
 
+def read_file_counts(spark: SparkSession, output: str) -> DataFrame:
+    """``(file_path, word, count)`` over all micro-batches."""
+    return spark.read.parquet(output).groupBy("file_path", "word").agg(F.sum("count").alias("count"))
+
+
 def incremental_user_load_batch(table: str, quarantine: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` step: typed load of the user lines in a micro-batch.
 
-    Repeated lines (same file and offset) load once. Kept records are
-    appended to ``table`` and rejected lines to ``quarantine``, each in the
-    folder of its batch id, so a replayed batch overwrites itself.
+    A line (file and offset) loads once, even when a later batch delivers it
+    again. Kept records are appended to ``table`` and rejected lines to
+    ``quarantine``, each in the folder of its batch id, so a replayed batch
+    overwrites itself.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
         if "content" in batch.columns:
             batch = user_lines_from_files(batch)
-        lines = batch.distinct()
-        classified = classify_user_lines(lines.select("file_path", "offset", "body"))
+        lines = batch.select("file_path", "offset", "body").distinct()
+        for loaded in (table, quarantine):
+            lines = _new_lines(lines, loaded, batch_id)
+        classified = classify_user_lines(lines)
         classified.persist()
         try:
             (classified.where(F.col("kind") == "kept")
@@ -122,28 +137,33 @@ def incremental_user_load_batch(table: str, quarantine: str) -> Callable[[DataFr
     return step
 
 
-def event_triggered_counts_batch(files: DataFrame, output: str, rejected: str
+def event_triggered_counts_batch(read_lines: Callable[[], DataFrame], output: str, rejected: str
                                  ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` step: count the words of every file a batch names.
 
-    ``files`` holds the stored lines ``(file_path, offset, body)``. Events
-    that do not decode are written to ``rejected``. Named files are
-    semi-joined to the lines and counted; each file's output partition is
-    replaced, so a file named again is counted once.
+    ``read_lines`` gives the stored lines ``(file_path, offset, body)``; every
+    batch calls it anew, so files stored since the start are found. Events
+    that do not decode are written to ``rejected``. A file named again is
+    counted again, and ``read_named_counts`` takes its last count.
     """
-    write = overwrite_partitions(output, "uri")
-
     def step(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_file_events(batch.distinct())
         (decoded.where(~F.col("ok")).select("event_id", "publish_ts", "data")
          .write.mode("overwrite").parquet(f"{rejected}/batch_id={batch_id}"))
         named = decoded.where("ok").select(F.col("uri").alias("file_path")).distinct()
-        chosen = files.join(named, "file_path", "left_semi")
+        chosen = read_lines().join(named, "file_path", "left_semi")
         counts = file_word_counts(chosen).withColumnRenamed("file_path", "uri")
-        write(counts)
+        counts.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
     return step
 
 
+def read_named_counts(spark: SparkSession, output: str) -> DataFrame:
+    """``(uri, word, count)`` of every named file, from the last batch that counted it."""
+    counts = spark.read.parquet(output)
+    last = counts.groupBy("uri").agg(F.max("batch_id").alias("batch_id"))
+    return counts.join(last, ["uri", "batch_id"]).select("uri", "word", "count")
+
+
 # --- deployable runs over a folder of tables ------------------------------------------
 # The tables are replayed as streams: each Parquet file of a table is one
 # arrival, processed once, and the queries stop when the input is drained.
@@ -159,12 +179,6 @@ USER_LINES_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()),
 EVENTS_SCHEMA = T.StructType([T.StructField("event_id", T.StringType()),
                               T.StructField("publish_ts", T.TimestampType()),
                               T.StructField("data", T.StringType())])
-PER_FILE_COUNTS_SCHEMA = T.StructType([T.StructField("word", T.StringType()),
-                                       T.StructField("count", T.LongType()),
-                                       T.StructField("file_path", T.StringType())])
-PER_URI_COUNTS_SCHEMA = T.StructType([T.StructField("word", T.StringType()),
-                                      T.StructField("count", T.LongType()),
-                                      T.StructField("uri", T.StringType())])
 
 
 def run_wordcount_per_new_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,8 +188,7 @@ def run_wordcount_per_new_file(spark: SparkSession, data_dir: str) -> DataFrame:
     q = start_sink(source, f"{base}/checkpoint", available_now=True,
                    foreach_batch=per_file_word_counts_batch(f"{base}/counts"))
     run_to_completion(q)
-    counts = spark.read.schema(PER_FILE_COUNTS_SCHEMA).parquet(f"{base}/counts")
-    return counts.select("file_path", "word", "count")
+    return read_file_counts(spark, f"{base}/counts")
 
 
 def run_user_csv_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,13 +205,12 @@ def run_user_csv_incremental_load(spark: SparkSession, data_dir: str) -> DataFra
 def run_event_triggered_wordcount(spark: SparkSession, data_dir: str) -> DataFrame:
     base = fresh_dir(spark, "event_triggered_wordcount")
     events = table_stream(spark, data_dir, "file_events", EVENTS_SCHEMA)
-    files = read_table(spark, data_dir, "text_lines")
     q = start_sink(events, f"{base}/checkpoint", available_now=True,
-                   foreach_batch=event_triggered_counts_batch(files, f"{base}/counts",
-                                                              f"{base}/rejected"))
+                   foreach_batch=event_triggered_counts_batch(
+                       lambda: read_table(spark, data_dir, "text_lines"),
+                       f"{base}/counts", f"{base}/rejected"))
     run_to_completion(q)
-    counts = spark.read.schema(PER_URI_COUNTS_SCHEMA).parquet(f"{base}/counts")
-    return counts.select("uri", "word", "count")
+    return read_named_counts(spark, f"{base}/counts")
 
 
 # --- expected results as DuckDB SQL ---------------------------------------------------
