@@ -94,6 +94,8 @@ def _common_tokens(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def _prefix(tokens: np.ndarray, common: np.ndarray, counts: np.ndarray, turn: int) -> np.ndarray:
     """The first tokens of a set under order ``turn``: rare ones by hash, then common ones."""
+    if not len(tokens):
+        return tokens
     keys = _mixed(tokens ^ np.uint64(turn)) if turn else tokens
     rank = np.zeros(len(tokens), np.int64)
     if len(common):
@@ -103,21 +105,20 @@ def _prefix(tokens: np.ndarray, common: np.ndarray, counts: np.ndarray, turn: in
 
 
 def _prefixes(docs: DataFrame, common: Broadcast) -> DataFrame:
-    """``(doc_id, node, n, first, second)``: set identity, size and prefix under each order."""
+    """``(doc_id, node, n, first)``: set identity, size and prefix under the first order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, counts = common.value
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
                 sets = [shingles(text.as_py()) for text in batch.column(1)]
-                columns = [batch.column(0), _nodes(sets), pa.array(map(len, sets), pa.int64())]
-                for turn in (0, 1):
-                    parts = [_prefix(s, tokens, counts, turn) if len(s) else s for s in sets]
-                    columns.append(_lists(parts))
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "node", "n", "first", "second"])
+                first = [_prefix(s, tokens, counts, 0) for s in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), _nodes(sets), pa.array(map(len, sets), pa.int64()), _lists(first)],
+                    names=["doc_id", "node", "n", "first"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {id_type}, node long, n long, first array<long>, second array<long>")
+    return docs.mapInArrow(run, f"doc_id {id_type}, node long, n long, first array<long>")
 
 
 def _nodes(sets: list[np.ndarray]) -> pa.Array:
@@ -130,14 +131,18 @@ def _lists(parts: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.uint64), *parts]).view(np.int64))
 
 
-def _sets(docs: DataFrame) -> DataFrame:
+def _sets(docs: DataFrame, common: Broadcast) -> DataFrame:
+    """``(node, tokens, second)``: whole sets, and their prefixes under the second order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, counts = common.value
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 sets = [shingles(text.as_py()) for text in whole.slice(start, 1000).column(0)]
-                yield pa.RecordBatch.from_arrays([_nodes(sets), _lists(sets)], names=["node", "tokens"])
+                second = [_prefix(s, tokens, counts, 1) for s in sets]
+                yield pa.RecordBatch.from_arrays([_nodes(sets), _lists(sets), _lists(second)],
+                                                 names=["node", "tokens", "second"])
 
-    return docs.select("text").mapInArrow(run, "node long, tokens array<long>")
+    return docs.select("text").mapInArrow(run, "node long, tokens array<long>, second array<long>")
 
 
 def _shared_rows(rows: DataFrame, order: str) -> DataFrame:
@@ -178,54 +183,48 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     common = docs.sparkSession.sparkContext.broadcast(_common_tokens(docs))
     rows = saved(_prefixes(docs, common))
 
-    first = _shared_rows(rows, "first")
-    # Nodes that meet another one under the first order are looked up under the second.
-    met = saved(first.select("node").distinct())
-    second = _shared_rows(rows.join(sized(met), "node", "left_semi"), "second")
-    met = saved(second.select("node").distinct())
+    first = saved(_shared_rows(rows, "first"))
     size = rows.where("n > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first(F.size("first")).alias("prefix"))
     shared = first.groupBy("node").agg(F.count("*").alias("shared"))
     # Tokens of the prefix that no other node has can be in no intersection.
-    size = saved(size.join(sized(met), "node", "left_semi").join(shared, "node").select(
+    size = size.join(shared, "node").select(
         "node", "doc_id", "n", (F.col("n") - F.col("prefix") + F.col("shared")).alias("open"))
-        .where(100 * F.col("open") >= PERCENT * F.col("n")))
-    groups = saved(first.join(size.drop("doc_id"), "node"))
-
-    centers = groups.groupBy("token").agg(F.min(F.struct(-F.col("open") / F.col("n"), "node", "n", "open")).alias("c"))
-    spokes = groups.join(centers, "token").select(
-        "token", "node", "n", "open", F.col("c.node").alias("center"), F.col("c.n").alias("center_n"),
-        F.least("open", "c.open").alias("most"))
-    possible = _bound(F.col("n"), F.col("center_n"), F.least("most", "n", "center_n"))
-    pairs = saved(spokes.where(possible & (F.col("node") != F.col("center")))
-                  .select(F.col("center").alias("a"), F.col("node").alias("b")).distinct())
-    return _classes(docs, rows, size, spokes, pairs).withColumnRenamed("doc_id", id_col)
-
-
-def _classes(docs: DataFrame, rows: DataFrame, size: DataFrame, spokes: DataFrame,
-             pairs: DataFrame) -> DataFrame:
-    wanted = saved(size.select("doc_id").distinct())
-    sets = saved(_sets(docs.join(sized(wanted), "doc_id", "left_semi")).dropDuplicates(["node"]))
+    groups = saved(first.join(size, "node"))
+    # Of two nodes that link, one at least could share this much with an equal.
+    able = _bound(F.col("n"), F.col("n"), F.col("open"))
+    alive = groups.groupBy("token").agg(F.max(able).alias("able")).where("able").select("token")
+    groups = saved(groups.join(alive, "token", "left_semi"))
+
+    wanted = saved(groups.select("doc_id").distinct())
+    sets = saved(_sets(docs.join(sized(wanted), "doc_id", "left_semi"), common).dropDuplicates(["node"]))
+    # Nodes that met another under the first order must do so under the second.
+    met = saved(_shared_rows(sets, "second").select("node").distinct())
+    groups = groups.join(sized(met), "node", "left_semi")
+    centers = groups.groupBy("token").agg(F.min(F.struct(-F.col("open") / F.col("n"), "node")).alias("c"))
+    spokes = saved(groups.join(centers, "token").select("token", "node", "n", "open", F.col("c.node").alias("center")))
+    return _classes(rows, spokes, sets.drop("second")).withColumnRenamed("doc_id", id_col)
+
+
+def _classes(rows: DataFrame, spokes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Compare all nodes to their tokens' centers, then what is left across classes."""
+    pairs = spokes.where("node != center").select(F.col("center").alias("a"), F.col("node").alias("b")).distinct()
     compared = saved(_compared(pairs, sets))
     links = compared.where("linked").select("a", "b")
     classes = connected_components(links)
 
-    # Distance of every node to its token's center, or the least it can be.
     distance = compared.select(F.col("a").alias("center"), F.col("b").alias("node"),
                                (1 - F.col("similarity")).alias("distance"))
-    most = F.least("most", "n", "center_n")
     placed = (spokes.join(distance, ["center", "node"], "left").join(classes, "node", "left").select(
         "token", "node", "n", "open", F.coalesce("component", "node").alias("class"),
-        F.when(F.col("node") == F.col("center"), 0.0).otherwise(F.coalesce(
-            "distance", 1 - most / (F.col("n") + F.col("center_n") - most))).alias("near"),
-        F.when(F.col("node") == F.col("center"), 0.0).otherwise(F.coalesce("distance", F.lit(1.0))).alias("far")))
+        F.coalesce("distance", F.lit(0.0)).alias("distance")))
     split = placed.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     placed = saved(placed.join(split.select("token"), "token", "left_semi"))
     a, b = placed.alias("a"), placed.alias("b")
     reach = 1 - PERCENT / 100 + 1e-9
     across = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.node") < F.col("b.node"))
                     & (F.col("a.class") != F.col("b.class"))
-                    & (F.col("a.near") - F.col("b.far") <= reach) & (F.col("b.near") - F.col("a.far") <= reach)
+                    & (F.abs(F.col("a.distance") - F.col("b.distance")) <= reach)
                     & _bound(F.col("a.n"), F.col("b.n"), F.least("a.open", "b.open", "a.n", "b.n")))
     across = saved(across.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
     more = saved(_compared(across, sets).where("linked").select("a", "b"))
