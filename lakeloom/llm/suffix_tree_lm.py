@@ -75,8 +75,8 @@ def _count(texts: DataFrame) -> DataFrame:
     """``(kind, key, n)``: counts of word hashes, symbol sequences and code points."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, 2000):
-                rows = [_lowered(text.as_py()) for text in whole.slice(start, 2000).column(0)]
+            for start in range(0, whole.num_rows, 1000):
+                rows = [_lowered(text.as_py()) for text in whole.slice(start, 1000).column(0)]
                 points = [_points(text) for text in rows]
                 found = (np.concatenate([_hashes(text) for text in rows]),
                          np.concatenate([_grams(p) for p in points]),
@@ -119,7 +119,7 @@ def _within_class(chars: np.ndarray) -> np.ndarray:
 def _dense(table: DataFrame, kind: int, size: int) -> np.ndarray:
     """Counts of one bounded kind as an array with a place for every key."""
     rows = table.where(F.col("kind") == kind).select("key", "n").toArrow()
-    out = np.zeros(size)
+    out = np.zeros(size, np.float32)
     out[rows["key"].to_numpy()] = rows["n"].to_numpy()
     return out
 

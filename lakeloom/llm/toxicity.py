@@ -155,7 +155,7 @@ def score_texts(docs: DataFrame, model: ToxicityModel | None, id_col: str = "doc
     return rows.mapInArrow(run, f"`{id_col}` {id_type}, score double")
 
 
-def learn(docs: DataFrame, labels: DataFrame, max_samples: int = 6000) -> ToxicityModel | None:
+def learn(docs: DataFrame, labels: DataFrame, max_samples: int = 4000) -> ToxicityModel | None:
     """Fit on labelled documents whose id's CRC-32 modulo 4 is not 2.
 
     At most ``max_samples`` rows are used, chosen by a hash of the id; more
