@@ -16,26 +16,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def to_upper(c: Column | str) -> Column:
-    """Full Unicode upper-casing ('ß' becomes 'SS')."""
-    return F.upper(_col(c))
-
-
-def to_lower(c: Column | str) -> Column:
-    """Full Unicode lower-casing."""
-    return F.lower(_col(c))
-
-
-def first_letter_run(c: Column | str) -> Column:
-    """The first run of Unicode letters in the value, or ''."""
-    return F.regexp_extract(_col(c), r"(\p{L}+)", 1)
-
-
-def format_count(key: Column | str, count: Column | str) -> Column:
-    """Render 'key: count'; a null key prints as 'null'."""
-    return F.format_string("%s: %d", _col(key), _col(count))
-
-
 def format_utc(ts: Column | str) -> Column:
     """Render a timestamp as UTC text with microseconds, whatever the
     session time zone: the instant is first moved to UTC wall-clock time."""

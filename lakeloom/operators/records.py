@@ -3,7 +3,7 @@ casts, error policies and schema conforming."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,22 +13,6 @@ from lakeloom.functions import tokenizers as tok
 from lakeloom.functions.csv_records import null_if_empty, with_record_fields
 
 
-def project(df: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
-    """Select and rename: ``{alias: column}`` in the given order."""
-    return df.select([(F.col(c) if isinstance(c, str) else c).alias(a)
-                      for a, c in columns.items()])
-
-
-def derive_column(df: DataFrame, name: str, expr: Column) -> DataFrame:
-    """Add or replace one column."""
-    return df.withColumn(name, expr)
-
-
-def drop_columns(df: DataFrame, *cols: str) -> DataFrame:
-    """Remove columns; a name that is not present is ignored."""
-    return df.drop(*cols)
-
-
 def explode_tokens(df: DataFrame, col: str, rule: str, out: str = "word",
                    keep: Iterable[str] = ()) -> DataFrame:
     """One row per token of ``col`` under a tokenization rule.
@@ -46,11 +30,6 @@ def explode_tokens(df: DataFrame, col: str, rule: str, out: str = "word",
     return df.select(*keep, F.explode(tok.TOKENIZERS[rule](col)).alias(out))
 
 
-def filter_non_empty(df: DataFrame, col: str) -> DataFrame:
-    """Keep rows whose value is not ''."""
-    return df.where(F.col(col) != "")
-
-
 def filter_min_count(df: DataFrame, n: int = 2, col: str = "count") -> DataFrame:
     """Keep rows whose count is at least ``n`` (a filter after counting)."""
     return df.where(F.col(col) >= n)
@@ -67,25 +46,6 @@ def drop_rows_matching(df: DataFrame, col: str, regex: str,
     return df.where(~F.coalesce(F.col(col).rlike(pattern), F.lit(False)))
 
 
-def drop_rows_where(df: DataFrame, cond: Column) -> DataFrame:
-    """Remove rows where ``cond`` is true; a null condition keeps the row."""
-    return df.where(~F.coalesce(cond, F.lit(False)))
-
-
-def cast_column(df: DataFrame, col: str, dtype: T.DataType | str,
-                flag: str | None = None) -> DataFrame:
-    """Cast a column, never raising.
-
-    A failed cast gives null. With ``flag`` a boolean column of that name is
-    added, true where a non-null input did not cast.
-    """
-    source = F.col(col)
-    cast = source.try_cast(dtype)
-    if flag:
-        df = df.withColumn(flag, source.isNotNull() & cast.isNull())
-    return df.withColumn(col, cast)
-
-
 def apply_error_policy(df: DataFrame, bad: Column | str, policy: str = "skip",
                        message: str = "row failed validation") -> DataFrame:
     """Apply an error policy to rows flagged by ``bad``.
@@ -114,17 +74,6 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
                       for f in schema.fields])
 
 
-def split_outputs(df: DataFrame,
-                  outputs: Mapping[str, Callable[[DataFrame], DataFrame]]
-                  ) -> dict[str, DataFrame]:
-    """Several tagged outputs derived from one parent.
-
-    Each output is its own projection of the parent; callers that write more
-    than one should persist the parent first (see ``sinks.write_fanout``).
-    """
-    return {tag: fn(df) for tag, fn in outputs.items()}
-
-
 def parse_csv_records(df: DataFrame, col: str, names: list[str],
                       policy: str = "skip", empty_as_null: bool = False,
                       keep: Iterable[str] = ()) -> DataFrame:

@@ -333,7 +333,7 @@ def upsert_users(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     shared_dir(spark)
     merged = merged.checkpoint(eager=True)
     merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select(*USER_FIELDS)
 
 
 # --- deployable runs over a folder of tables ------------------------------------------
@@ -371,7 +371,7 @@ def run_profession_counts_by_day(spark: SparkSession, data_dir: str) -> DataFram
 def run_users_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each id's latest record into a fresh users table and read it back."""
     path = f"{fresh_dir(spark, 'users_upsert_latest')}/table"
-    return upsert_users(spark, _lines(spark, data_dir), path).select(*USER_FIELDS)
+    return upsert_users(spark, _lines(spark, data_dir), path)
 
 
 def run_profession_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:

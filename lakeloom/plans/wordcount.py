@@ -26,7 +26,7 @@ from lakeloom.operators.relational import (count_by, length_histogram,
 from lakeloom.session import fresh_dir
 from lakeloom.sinks.files import (read_count_lines, read_csv, read_run_stamped,
                                   write_count_lines, write_csv,
-                                  write_run_stamped, write_text)
+                                  write_run_stamped)
 from lakeloom.sinks.tables import write_fanout, write_table_append
 from lakeloom.sources.files import scan_text
 from lakeloom.sources.tables import read_table
@@ -310,11 +310,6 @@ def run_approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_top_words(_lines(spark, data_dir), LINE_COL)
 
 
-def write_lines_round_trip(lines: DataFrame, path: str, col: str = "value") -> None:
-    """Write lines as sharded UTF-8 text parts, replacing ``path``."""
-    write_text(lines, path, col)
-
-
 # --- expected results as DuckDB SQL over the ``text_lines`` table ---------------------
 # Each statement states independently what one job returns; the tests run it
 # in DuckDB and compare the rows.

@@ -15,12 +15,6 @@ def scan_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.text(path)
 
 
-def scan_text_with_path(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with the file each came from, as ``(file_path, value)``."""
-    df = spark.read.text(path)
-    return df.select(F.col("_metadata.file_path").alias("file_path"), "value")
-
-
 def scan_text_skip_header(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Lines without the first line of each file (column ``value``).
 
