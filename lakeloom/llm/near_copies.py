@@ -215,14 +215,16 @@ def _classes(rows: DataFrame, spokes: DataFrame, sets: DataFrame) -> DataFrame:
 
     distance = compared.select(F.col("a").alias("center"), F.col("b").alias("node"),
                                (1 - F.col("similarity")).alias("distance"))
-    placed = (spokes.join(distance, ["center", "node"], "left").join(classes, "node", "left").select(
-        "token", "node", "n", "open", F.coalesce("component", "node").alias("class"),
+    # Nodes that share several tokens meet at one center, so their pair comes up once there.
+    met = spokes.select("center", "node", "n", "open").distinct()
+    placed = (met.join(distance, ["center", "node"], "left").join(classes, "node", "left").select(
+        "center", "node", "n", "open", F.coalesce("component", "node").alias("class"),
         F.coalesce("distance", F.lit(0.0)).alias("distance")))
-    split = placed.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    placed = saved(placed.join(split.select("token"), "token", "left_semi"))
+    split = placed.groupBy("center").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    placed = saved(placed.join(split.select("center"), "center", "left_semi"))
     a, b = placed.alias("a"), placed.alias("b")
     reach = 1 - PERCENT / 100 + 1e-9
-    across = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.node") < F.col("b.node"))
+    across = a.join(b, (F.col("a.center") == F.col("b.center")) & (F.col("a.node") < F.col("b.node"))
                     & (F.col("a.class") != F.col("b.class"))
                     & (F.abs(F.col("a.distance") - F.col("b.distance")) <= reach)
                     & _bound(F.col("a.n"), F.col("b.n"), F.least("a.open", "b.open", "a.n", "b.n")))
