@@ -7,16 +7,19 @@ last; candidates must meet in the prefixes of both.
 
 Within the nodes that share a token, all are first compared to one of them.
 That joins most of a large group of copies. Further pairs are compared only
-across the classes found so far, and only where neither the tokens that a
-node shares with no other nor the triangle inequality of the Jaccard distance
-rules them out. So no link between different classes is lost, and no group
-is compared pair by pair.
+across the classes found so far, and only where none of three bounds rules
+them out: the tokens that a node shares with no other, the triangle inequality
+of the Jaccard distance, and the parity marks of both sets, which tell how many
+tokens at least only one of them has. So no link between different classes is
+lost, and few pairs of a large group need their whole sets.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +36,8 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: A token is common when this share of documents or more has it.
 COMMON_SHARE = 2e-4
+#: 64-bit words of parity marks per set.
+MARK_WORDS = 8
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -131,18 +136,28 @@ def _lists(parts: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.uint64), *parts]).view(np.int64))
 
 
+def _marks(tokens: np.ndarray) -> np.ndarray:
+    """One bit per bin of tokens: whether the set has an odd number of them.
+
+    Bits in which two sets differ are bins with a token that only one has.
+    """
+    bins = np.bincount((tokens % np.uint64(64 * MARK_WORDS)).view(np.int64), minlength=64 * MARK_WORDS)
+    return np.packbits((bins & 1).astype(bool)).view(np.uint64)
+
+
 def _sets(docs: DataFrame, common: Broadcast) -> DataFrame:
-    """``(node, tokens, second)``: whole sets, and their prefixes under the second order."""
+    """``(node, tokens, second, marks)``: whole sets, their prefixes under the second order, parities."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, counts = common.value
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 sets = [shingles(text.as_py()) for text in whole.slice(start, 1000).column(0)]
                 second = [_prefix(s, tokens, counts, 1) for s in sets]
-                yield pa.RecordBatch.from_arrays([_nodes(sets), _lists(sets), _lists(second)],
-                                                 names=["node", "tokens", "second"])
+                yield pa.RecordBatch.from_arrays(
+                    [_nodes(sets), _lists(sets), _lists(second), _lists(list(map(_marks, sets)))],
+                    names=["node", "tokens", "second", "marks"])
 
-    return docs.select("text").mapInArrow(run, "node long, tokens array<long>, second array<long>")
+    return docs.select("text").mapInArrow(run, "node long, tokens array<long>, second array<long>, marks array<long>")
 
 
 def _shared_rows(rows: DataFrame, order: str) -> DataFrame:
@@ -159,6 +174,13 @@ def _bound(n_a: Column, n_b: Column, most_shared: Column) -> Column:
     return (100 + PERCENT) * most_shared >= PERCENT * (n_a + n_b)
 
 
+def _near_marks(n_a: Column, n_b: Column, a: Column, b: Column) -> Column:
+    """Whether sets of these sizes and parity marks can link."""
+    apart = reduce(add, (F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i))))
+                         for i in range(MARK_WORDS)))
+    return (100 + PERCENT) * apart <= (100 - PERCENT) * (n_a + n_b)
+
+
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add ``similarity`` to ``pairs(a, b, ...)``, and ``linked``."""
     left = sets.select(F.col("node").alias("a"), F.col("tokens").alias("a_tokens"))
@@ -221,15 +243,18 @@ def _classes(rows: DataFrame, spokes: DataFrame, sets: DataFrame) -> DataFrame:
         "center", "node", "n", "open", F.coalesce("component", "node").alias("class"),
         F.coalesce("distance", F.lit(0.0)).alias("distance")))
     split = placed.groupBy("center").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    placed = saved(placed.join(split.select("center"), "center", "left_semi"))
+    placed = placed.join(split.select("center"), "center", "left_semi")
+    placed = saved(placed.join(sets.select("node", "marks"), "node"))
     a, b = placed.alias("a"), placed.alias("b")
     reach = 1 - PERCENT / 100 + 1e-9
     across = a.join(b, (F.col("a.center") == F.col("b.center")) & (F.col("a.node") < F.col("b.node"))
                     & (F.col("a.class") != F.col("b.class"))
                     & (F.abs(F.col("a.distance") - F.col("b.distance")) <= reach)
-                    & _bound(F.col("a.n"), F.col("b.n"), F.least("a.open", "b.open", "a.n", "b.n")))
+                    & _bound(F.col("a.n"), F.col("b.n"), F.least("a.open", "b.open", "a.n", "b.n"))
+                    & _near_marks(F.col("a.n"), F.col("b.n"), F.col("a.marks"), F.col("b.marks")))
     across = saved(across.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
-    more = saved(_compared(across, sets).where("linked").select("a", "b"))
+    left = across.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    more = saved(_compared(across, sets.join(sized(left), "node", "left_semi")).where("linked").select("a", "b"))
     if not more.isEmpty():
         classes = connected_components(links.union(more))
 
