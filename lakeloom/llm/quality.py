@@ -10,6 +10,8 @@ their distribution and pass on the simple rules alone.
 
 from __future__ import annotations
 
+from string import ascii_lowercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,8 @@ COMMON_WORDS = [
     "der", "die", "und", "das", "zu", "den", "von", "mit", "ist", "auf", "für", "nicht",
     "de", "la", "le", "et", "les", "des", "est", "pour", "que", "dans", "par",
     "el", "los", "las", "por", "con", "una", "se", "del", "para"]
-#: Character classes as Java patterns; what is left counts as other.
-CHARACTER_CLASSES = [r"[a-z]+", r"[A-Z]+", r"[0-9]+", r"[.,;:'\"!?()-]+", r"[#*$%&|<>]+",
+#: Character classes beside small ASCII letters, as Java patterns; what is left counts as other.
+CHARACTER_CLASSES = [r"[A-Z]+", r"[0-9]+", r"[.,;:'\"!?()-]+", r"[#*$%&|<>]+",
                      r"[\x20\x09-\x0D]+"]
 
 #: Words that a repeat must span to count.
@@ -49,7 +51,7 @@ def _repeated_words(n_words: Column) -> Column:
     repeats = F.filter("windows", lambda w, i: (
         (w["hash"] == F.get("windows", i - 1)["hash"])
         | (w["hash"] == F.get("windows", i + 1)["hash"])))
-    at = F.array_sort(F.transform(repeats, lambda w: w["at"]))
+    at = F.sort_array(F.transform(repeats, lambda w: w["at"]))
     covered = F.aggregate(at, F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")),
                           lambda acc, i: F.struct(
                               (i + REPEAT_WINDOW).alias("end"),
@@ -77,17 +79,22 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .otherwise(F.expr("cast(array() as array<int>)")),
         lambda i: F.struct(F.xxhash64(F.slice("words", i + 1, REPEAT_WINDOW)).alias("hash"),
                            i.alias("at")))
-    common = F.filter(F.transform("words", F.lower), lambda w: w.isin(COMMON_WORDS))
+    common = F.transform(F.filter("words", lambda w: F.lower(w).isin(COMMON_WORDS)), F.lower)
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    rows = _held(rows, windows=F.array_sort(window), common=common, lines=lines)
+    rows = _held(rows, windows=F.sort_array(window), common=common, lines=lines,
+                 other=F.translate("text", ascii_lowercase, ""))
     length = F.length("text")
-    classes = [(length - F.length(F.regexp_replace("text", pattern, ""))).cast("double")
-               for pattern in CHARACTER_CLASSES]
+    # Small letters are most of a text; the classes are counted in what they leave.
+    left = F.length("other")
+    classes = [(length - left).cast("double"), *(
+        (left - F.length(F.regexp_replace("other", pattern, ""))).cast("double")
+        for pattern in CHARACTER_CLASSES)]
     matched = F.size("common")
     listed = [(matched - F.size(F.array_remove("common", word))).cast("double")
               for word in COMMON_WORDS]
     rows = _held(
-        rows.select("doc_id", "lang", "text", "words", "windows", "common", "lines"),
+        rows.select("doc_id", "lang", "text", "words", "windows", "common", "lines",
+                    "other"),
         chars=F.array(*classes, length.cast("double")),
         terms=F.array(*listed, n_words.cast("double")),
         n_repeat_words=_repeated_words(n_words).cast("long"))
@@ -97,7 +104,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.get("chars", F.lit(4)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
-        _with_rest("chars", len(CHARACTER_CLASSES)).alias("chars"),
+        _with_rest("chars", len(CHARACTER_CLASSES) + 1).alias("chars"),
         _with_rest("terms", len(COMMON_WORDS)).alias("terms"))
 
 
@@ -107,7 +114,7 @@ def _references(measured: DataFrame) -> DataFrame:
         return F.array(*(F.sum(F.get(name, F.lit(i))) for i in range(size))).alias(f"all_{name}")
 
     return measured.groupBy(F.col("lang").alias("ref_lang")).agg(
-        total("chars", len(CHARACTER_CLASSES) + 1), total("terms", len(COMMON_WORDS) + 1))
+        total("chars", len(CHARACTER_CLASSES) + 2), total("terms", len(COMMON_WORDS) + 1))
 
 
 def _with_distances(measured: DataFrame, references: DataFrame) -> DataFrame:
