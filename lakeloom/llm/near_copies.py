@@ -5,10 +5,11 @@ share a token (a shingle's hash) among the first few of each, under any order
 of all tokens. Tokens are put in two orders that both place common tokens
 last; candidates must meet in the prefixes of both.
 
-Within the nodes that share a token, all are first compared to one of them.
+Within the nodes that share a token, all are first compared to one of them,
+unless a bound (below) rules that pair out.
 That joins most of a large group of copies. Further pairs are compared only
 across the classes found so far, and only where none of three bounds rules
-them out: the tokens that a node shares with no other, the triangle inequality
+them out: the prefix tokens that stand in no other prefix, the triangle inequality
 of the Jaccard distance, and the parity marks of both sets, which tell how many
 tokens at least only one of them has. So no link between different classes is
 lost, and few pairs of a large group need their whole sets.
@@ -37,7 +38,7 @@ PERCENT = 75
 #: A token is common when this share of documents or more has it.
 COMMON_SHARE = 2e-4
 #: 64-bit words of parity marks per set.
-MARK_WORDS = 8
+MARK_WORDS = 16
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -145,8 +146,8 @@ def _marks(tokens: np.ndarray) -> np.ndarray:
     return np.packbits((bins & 1).astype(bool)).view(np.uint64)
 
 
-def _sets(docs: DataFrame, common: Broadcast) -> DataFrame:
-    """``(node, tokens, second, marks)``: whole sets, their prefixes under the second order, parities."""
+def _sketches(docs: DataFrame, common: Broadcast) -> DataFrame:
+    """``(node, second, marks)``: prefixes under the second order, parities of the whole sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, counts = common.value
         for whole in batches:
@@ -154,10 +155,21 @@ def _sets(docs: DataFrame, common: Broadcast) -> DataFrame:
                 sets = [shingles(text.as_py()) for text in whole.slice(start, 1000).column(0)]
                 second = [_prefix(s, tokens, counts, 1) for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [_nodes(sets), _lists(sets), _lists(second), _lists(list(map(_marks, sets)))],
-                    names=["node", "tokens", "second", "marks"])
+                    [_nodes(sets), _lists(second), _lists(list(map(_marks, sets)))],
+                    names=["node", "second", "marks"])
 
-    return docs.select("text").mapInArrow(run, "node long, tokens array<long>, second array<long>, marks array<long>")
+    return docs.select("text").mapInArrow(run, "node long, second array<long>, marks array<long>")
+
+
+def _sets(docs: DataFrame) -> DataFrame:
+    """``(node, tokens)``: whole sets."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 1000):
+                sets = [shingles(text.as_py()) for text in whole.slice(start, 1000).column(0)]
+                yield pa.RecordBatch.from_arrays([_nodes(sets), _lists(sets)], names=["node", "tokens"])
+
+    return docs.select("text").mapInArrow(run, "node long, tokens array<long>").dropDuplicates(["node"])
 
 
 def _shared_rows(rows: DataFrame, order: str) -> DataFrame:
@@ -174,10 +186,14 @@ def _bound(n_a: Column, n_b: Column, most_shared: Column) -> Column:
     return (100 + PERCENT) * most_shared >= PERCENT * (n_a + n_b)
 
 
-def _near_marks(n_a: Column, n_b: Column, a: Column, b: Column) -> Column:
-    """Whether sets of these sizes and parity marks can link."""
-    apart = reduce(add, (F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i))))
-                         for i in range(MARK_WORDS)))
+def _apart(a: Column, b: Column) -> Column:
+    """Tokens at least that only one of two sets with these parity marks has."""
+    return reduce(add, (F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i))))
+                        for i in range(MARK_WORDS)))
+
+
+def _near_marks(n_a: Column, n_b: Column, apart: Column) -> Column:
+    """Whether sets of these sizes can link when so many tokens are in only one."""
     return (100 + PERCENT) * apart <= (100 - PERCENT) * (n_a + n_b)
 
 
@@ -209,52 +225,74 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     size = rows.where("n > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first(F.size("first")).alias("prefix"))
     shared = first.groupBy("node").agg(F.count("*").alias("shared"))
-    # Tokens of the prefix that no other node has can be in no intersection.
+    # Of two nodes, the one whose prefix ends first has all that they share of it in
+    # the other's prefix too. So the greater "open" of the two bounds their intersection.
     size = size.join(shared, "node").select(
         "node", "doc_id", "n", (F.col("n") - F.col("prefix") + F.col("shared")).alias("open"))
     groups = saved(first.join(size, "node"))
-    # Of two nodes that link, one at least could share this much with an equal.
-    able = _bound(F.col("n"), F.col("n"), F.col("open"))
-    alive = groups.groupBy("token").agg(F.max(able).alias("able")).where("able").select("token")
+    # Of two nodes that link, one at least could share enough with the smallest set here.
+    room = F.max((100 + PERCENT) * F.col("open") - PERCENT * F.col("n"))
+    alive = groups.groupBy("token").agg(room.alias("room"), F.min("n").alias("least"))
+    alive = alive.where(F.col("room") >= PERCENT * F.col("least")).select("token")
     groups = saved(groups.join(alive, "token", "left_semi"))
 
     wanted = saved(groups.select("doc_id").distinct())
-    sets = saved(_sets(docs.join(sized(wanted), "doc_id", "left_semi"), common).dropDuplicates(["node"]))
+    sketches = _sketches(docs.join(sized(wanted), "doc_id", "left_semi"), common)
+    sketches = saved(sketches.dropDuplicates(["node"]))
     # Nodes that met another under the first order must do so under the second.
-    met = saved(_shared_rows(sets, "second").select("node").distinct())
+    met = saved(_shared_rows(sketches, "second").select("node").distinct())
     groups = groups.join(sized(met), "node", "left_semi")
-    centers = groups.groupBy("token").agg(F.min(F.struct(-F.col("open") / F.col("n"), "node")).alias("c"))
-    spokes = saved(groups.join(centers, "token").select("token", "node", "n", "open", F.col("c.node").alias("center")))
-    return _classes(rows, spokes, sets.drop("second")).withColumnRenamed("doc_id", id_col)
+    centers = groups.groupBy("token").agg(F.min(F.struct(-F.col("open") / F.col("n"), "node", "n", "open")).alias("c"))
+    spokes = saved(groups.join(centers, "token").select(
+        F.col("c.node").alias("center"), F.col("c.n").alias("center_n"), F.col("c.open").alias("center_open"),
+        "node", "n", "open").distinct())
+    marks = sketches.join(size.select("node", "doc_id"), "node").select("node", "doc_id", "marks")
+    return _classes(docs, rows, spokes, saved(marks)).withColumnRenamed("doc_id", id_col)
+
+
+def _whole_sets(docs: DataFrame, marks: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Sets of the nodes in ``pairs(a, b)``."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    named = saved(marks.join(nodes, "node", "left_semi").select("doc_id").distinct())
+    return saved(_sets(docs.join(sized(named), "doc_id", "left_semi")))
 
 
-def _classes(rows: DataFrame, spokes: DataFrame, sets: DataFrame) -> DataFrame:
+def _classes(docs: DataFrame, rows: DataFrame, spokes: DataFrame, marks: DataFrame) -> DataFrame:
     """Compare all nodes to their tokens' centers, then what is left across classes."""
-    pairs = spokes.where("node != center").select(F.col("center").alias("a"), F.col("node").alias("b")).distinct()
-    compared = saved(_compared(pairs, sets))
+    room = F.least(F.greatest("center_open", "open"), "center_n", "n")
+    pairs = spokes.where((F.col("node") != F.col("center")) & _bound(F.col("center_n"), F.col("n"), room)).select(
+        F.col("center").alias("a"), F.col("node").alias("b"), F.col("center_n").alias("a_n"), F.col("n").alias("b_n"))
+    left, right = (marks.select(F.col("node").alias(x), F.col("marks").alias(f"{x}_marks")) for x in "ab")
+    pairs = saved(pairs.join(left, "a").join(right, "b").select(
+        "a", "b", "a_n", "b_n", _apart(F.col("a_marks"), F.col("b_marks")).alias("apart")))
+    near = _near_marks(F.col("a_n"), F.col("b_n"), F.col("apart"))
+    close = pairs.where(near).select("a", "b")
+    compared = saved(_compared(close, _whole_sets(docs, marks, close)))
     links = compared.where("linked").select("a", "b")
     classes = connected_components(links)
 
-    distance = compared.select(F.col("a").alias("center"), F.col("b").alias("node"),
-                               (1 - F.col("similarity")).alias("distance"))
+    # Pairs that a bound rules out were not compared, but are known to be some way apart.
+    distance = compared.select("a", "b", (1 - F.col("similarity")).alias("least"), (1 - F.col("similarity")).alias("most"))
+    distance = distance.union(pairs.where(~near).select(
+        "a", "b", 2 * F.col("apart") / (F.col("a_n") + F.col("b_n") + F.col("apart")), F.lit(1.0)))
+    distance = distance.withColumnsRenamed({"a": "center", "b": "node"})
     # Nodes that share several tokens meet at one center, so their pair comes up once there.
-    met = spokes.select("center", "node", "n", "open").distinct()
-    placed = (met.join(distance, ["center", "node"], "left").join(classes, "node", "left").select(
+    placed = (spokes.join(distance, ["center", "node"], "left").join(classes, "node", "left").select(
         "center", "node", "n", "open", F.coalesce("component", "node").alias("class"),
-        F.coalesce("distance", F.lit(0.0)).alias("distance")))
+        F.when(F.col("node") == F.col("center"), 0.0).otherwise(F.coalesce("least", F.lit(1 - PERCENT / 100))).alias("least"),
+        F.when(F.col("node") == F.col("center"), 0.0).otherwise(F.coalesce("most", F.lit(1.0))).alias("most")))
     split = placed.groupBy("center").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     placed = placed.join(split.select("center"), "center", "left_semi")
-    placed = saved(placed.join(sets.select("node", "marks"), "node"))
+    placed = saved(placed.join(marks.select("node", "marks"), "node"))
     a, b = placed.alias("a"), placed.alias("b")
     reach = 1 - PERCENT / 100 + 1e-9
     across = a.join(b, (F.col("a.center") == F.col("b.center")) & (F.col("a.node") < F.col("b.node"))
                     & (F.col("a.class") != F.col("b.class"))
-                    & (F.abs(F.col("a.distance") - F.col("b.distance")) <= reach)
-                    & _bound(F.col("a.n"), F.col("b.n"), F.least("a.open", "b.open", "a.n", "b.n"))
-                    & _near_marks(F.col("a.n"), F.col("b.n"), F.col("a.marks"), F.col("b.marks")))
+                    & (F.col("a.least") - F.col("b.most") <= reach) & (F.col("b.least") - F.col("a.most") <= reach)
+                    & _bound(F.col("a.n"), F.col("b.n"), F.least(F.greatest("a.open", "b.open"), "a.n", "b.n"))
+                    & _near_marks(F.col("a.n"), F.col("b.n"), _apart(F.col("a.marks"), F.col("b.marks"))))
     across = saved(across.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
-    left = across.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    more = saved(_compared(across, sets.join(sized(left), "node", "left_semi")).where("linked").select("a", "b"))
+    more = saved(_compared(across, _whole_sets(docs, marks, across)).where("linked").select("a", "b"))
     if not more.isEmpty():
         classes = connected_components(links.union(more))
 

@@ -50,6 +50,17 @@ def test_classes_equal_all_pairs(spark):
     assert link_near_copies(docs.limit(0)).count() == 0
 
 
+def test_longer_version_of_a_popular_text(spark):
+    """New text fills the version's prefix with rare tokens, so few of the shared ones stand there."""
+    rows = []
+    for added in (19, 20, 26, 33):
+        popular = [f"p{added}_{i}" for i in range(104)]
+        texts = [popular] * 12 + [popular + [f"new{added}_{i}" for i in range(added)]]
+        rows += [(100 * added + i, " ".join(words)) for i, words in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert sorted(map(tuple, link_near_copies(docs).collect())) == plain_classes(rows)
+
+
 def test_documents(spark, sf0001):
     rows = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect()
     assert sorted(map(tuple, run_near_copies(spark, sf0001).collect())) == plain_classes(rows)
