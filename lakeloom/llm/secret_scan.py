@@ -4,12 +4,18 @@ Three patterns find assigned credentials, access keys and hex digests. Other
 long strings are judged by two character Markov models, one of random strings
 and one of ordinary identifiers: a string is reported when the first explains
 it better by a set log-likelihood ratio. Both models are pair counts over
-labelled samples, at most ``len(ALPHABET) ** 2`` numbers each.
+labelled samples, at most ``len(ALPHABET) ** 2`` numbers each. Unless a caller
+has samples of its own, they are keys drawn from the usual key alphabets and the
+long names, paths and rules in ``ordinary_names.txt``, taken from the sources of
+Python's standard library. So what counts as random does not depend on the texts.
 """
 
 from __future__ import annotations
 
 import math
+import random
+from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +31,11 @@ KINDS = [*(rule[0] for rule in BASE_RULES), "random"]
 #: Strings that the Markov models judge.
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
+#: What keys are drawn from: mixed case, Base64 and its form for URLs, and one case with digits.
+KEY_ALPHABETS = [ascii_uppercase + ascii_lowercase + digits + more for more in ("", "+/", "-_")] + [
+    ascii_lowercase + digits, ascii_uppercase + digits]
+#: Keys drawn from each alphabet, and their length.
+KEYS, KEY_LENGTH = 1000, 40
 
 _SPAN = "struct<start:int,end:int,kind:int,value:string>"
 
@@ -69,6 +80,17 @@ def find_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         "base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))))
 
 
+def labelled_samples(spark: SparkSession) -> DataFrame:
+    """``(value, is_random)``: the same drawn keys and ordinary names in every run."""
+    pick = random.Random(0)
+    keys = ["".join(pick.choices(alphabet, k=KEY_LENGTH)) for alphabet in KEY_ALPHABETS for _ in range(KEYS)]
+    names = Path(__file__).with_name("ordinary_names.txt").read_text("ascii").split()
+    drawn, ordinary = (spark.range(1).select(F.explode(F.split(F.lit(" ".join(values)), " ")).alias("value"),
+                                             F.lit(is_random).alias("is_random"))
+                       for values, is_random in ((keys, True), (names, False)))
+    return drawn.unionByName(ordinary)
+
+
 def train_ratios(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
     """Log-likelihood ratio of every character pair, row by row of ``ALPHABET``.
 
@@ -109,17 +131,12 @@ def scan_secrets(docs: DataFrame, samples: DataFrame | None = None, threshold: f
     """``(<id_col>, spans)``: every secret of every row, by start and kind.
 
     A span is ``(start, end, kind, value)`` in code points, end exclusive;
-    ``kind`` indexes ``KINDS``. Without ``samples`` the models learn from the
-    rows themselves: pattern matches are random strings, other long strings
-    ordinary ones. Repeated rows and null ids are kept as they are; a null
-    text has no spans.
+    ``kind`` indexes ``KINDS``. Without ``samples`` the models learn from
+    ``labelled_samples``. Repeated rows and null ids are kept as they are; a
+    null text has no spans.
     """
     found = saved(find_spans(docs, id_col, text_col))
-    if samples is None:
-        samples = (found.select(F.explode("base.value").alias("value")).withColumn("is_random", F.lit(True))
-                   .unionByName(found.select(F.explode("candidates.value").alias("value"))
-                                .withColumn("is_random", F.lit(False))))
-    ratios = train_ratios(samples)
+    ratios = train_ratios(labelled_samples(docs.sparkSession) if samples is None else samples)
     added = F.filter("candidates", lambda c: log_ratio(c["value"], ratios) > threshold)
     return found.select(id_col, F.array_sort(F.concat("base", added), lambda a, b: F.when(
         a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["kind"] - b["kind"]))

@@ -60,3 +60,16 @@ def test_random_strings_are_told_from_identifiers(spark):
     masked = found.select(mask_spans(F.col("text"), F.col("spans")).alias("t")).collect()
     assert all(re.fullmatch(r"see \[SECRET\] and [a-z_]+ é", row.t) for row in masked)
     assert scan_secrets(docs.limit(0)).count() == 0
+
+
+def test_keys_without_a_keyword_are_found(spark, tmp_path):
+    """The keys are made up; hex digests fill most texts, as they do in real ones."""
+    pick = random.Random(5)
+    chars = string.ascii_letters + string.digits
+    keys = ["".join(pick.choices(chars, k=k)) for k in (24, 32, 40, 64) for _ in range(25)]
+    texts = [f"use {key} with load_default_table_settings" for key in keys]
+    texts += [f"at {hashlib.sha1(bytes([i])).hexdigest()} in Verantwortungsbewusstsein" for i in range(200)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {row.doc_id: row.spans for row in run_secret_scan(spark, str(tmp_path)).collect()}
+    assert [found[i] for i in range(100)] == [f"random:4:{4 + len(key)}" for key in keys]
+    assert {found[i] for i in range(100, 300)} == {"hex:3:43"}
