@@ -35,11 +35,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document that names its class of near copies; of repeated rows, one.
 
-    Documents without an id name no class and stay.
+    Different texts with one id are documents of their own. Documents without
+    an id name no class and stay.
     """
-    classes = near_copies.link_near_copies(docs)
-    kept = classes.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    keyed = _with_row(docs).withColumn("row", F.when(F.col("doc_id").isNotNull(), F.col("row")))
+    classes = near_copies.link_near_copies(keyed, id_col="row")
+    kept = classes.where("row = component_id").select("row").distinct()
+    named = keyed.join(kept, "row", "left_semi").dropDuplicates(["row"]).select(docs.columns)
     return named.unionByName(docs.where("doc_id IS NULL")).select(docs.columns)
 
 
