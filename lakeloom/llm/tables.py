@@ -33,3 +33,16 @@ def sized(df: DataFrame, most_rows: int = 5_000_000) -> DataFrame:
     Beyond the bound the join that uses it shuffles both sides instead.
     """
     return F.broadcast(df) if df.count() <= most_rows else df
+
+
+def small_side(df: DataFrame, most_bytes: int = 1 << 20, most_rows: int = 10_000) -> DataFrame:
+    """``df`` marked for broadcast if its rows, fetched up to a bound, prove small enough.
+
+    For one side of a join on a key with few values, which a shuffle would
+    bring to few tasks. Beyond either bound ``df`` comes back as it is, and
+    Spark chooses the join.
+    """
+    rows = df.limit(most_rows + 1).toArrow()
+    if rows.num_rows > most_rows or rows.nbytes > most_bytes:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows.to_pylist(), df.schema))
