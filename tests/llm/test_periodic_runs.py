@@ -25,8 +25,7 @@ def plain_runs(words):
                 end += 1
             length = end - start + period
             part = words[start:start + length]
-            smaller = any(part[q:] == part[:-q] for q in range(1, period))
-            if length >= max(6, 4 * period) and not smaller:
+            if length >= max(6, 4 * period) and not any(part[q:] == part[:-q] for q in range(1, period)):
                 found.add((start, length, period))
             start = max(end, start + 1)
     return sorted(found, key=lambda run: (run[0], run[2]))
