@@ -227,16 +227,17 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     shared = first.groupBy("node").agg(F.count("*").alias("shared"))
     # Of two nodes, the one whose prefix ends first has all that they share of it in
     # the other's prefix too. So the greater "open" of the two bounds their intersection.
-    size = size.join(shared, "node").select(
-        "node", "doc_id", "n", (F.col("n") - F.col("prefix") + F.col("shared")).alias("open"))
-    groups = saved(first.join(size, "node"))
+    size = saved(size.join(shared, "node").select(
+        "node", "doc_id", "n", (F.col("n") - F.col("prefix") + F.col("shared")).alias("open")))
+    rows = rows.drop("first")
+    groups = saved(first.join(size.drop("doc_id"), "node"))
     # Of two nodes that link, one at least could share enough with the smallest set here.
     room = F.max((100 + PERCENT) * F.col("open") - PERCENT * F.col("n"))
     alive = groups.groupBy("token").agg(room.alias("room"), F.min("n").alias("least"))
     alive = alive.where(F.col("room") >= PERCENT * F.col("least")).select("token")
     groups = saved(groups.join(alive, "token", "left_semi"))
 
-    wanted = saved(groups.select("doc_id").distinct())
+    wanted = saved(size.join(groups.select("node").distinct(), "node", "left_semi").select("doc_id"))
     sketches = _sketches(docs.join(sized(wanted), "doc_id", "left_semi"), common)
     sketches = saved(sketches.dropDuplicates(["node"]))
     # Nodes that met another under the first order must do so under the second.

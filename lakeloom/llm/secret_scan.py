@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 import random
-from pathlib import Path
+from importlib.resources import files
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,11 +80,16 @@ def find_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         "base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))))
 
 
+def ordinary_names() -> list[str]:
+    """Long names of everyday code, read from the package, zipped or not."""
+    return files("lakeloom.llm").joinpath("ordinary_names.txt").read_text("ascii").split()
+
+
 def labelled_samples(spark: SparkSession) -> DataFrame:
     """``(value, is_random)``: the same drawn keys and ordinary names in every run."""
     pick = random.Random(0)
     keys = ["".join(pick.choices(alphabet, k=KEY_LENGTH)) for alphabet in KEY_ALPHABETS for _ in range(KEYS)]
-    names = Path(__file__).with_name("ordinary_names.txt").read_text("ascii").split()
+    names = ordinary_names()
     drawn, ordinary = (spark.range(1).select(F.explode(F.split(F.lit(" ".join(values)), " ")).alias("value"),
                                              F.lit(is_random).alias("is_random"))
                        for values, is_random in ((keys, True), (names, False)))

@@ -11,6 +11,9 @@ from lakeloom.session import shared_dir
 # and the ASCII controls from tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Spark's setting that removes shuffle files when the action that wrote them ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a folder of Parquet tables."""
@@ -21,10 +24,17 @@ def saved(df: DataFrame) -> DataFrame:
     """The same rows, kept in the shared checkpoint folder.
 
     Later steps read the rows from there, so a lost executor costs one
-    re-read and never a second run of what made them.
+    re-read and never a second run of what made them. The shuffle files of the
+    step have then served their purpose, and Spark is told to remove them.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    shared_dir(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def sized(df: DataFrame, most_rows: int = 5_000_000) -> DataFrame:

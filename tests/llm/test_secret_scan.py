@@ -1,9 +1,14 @@
 """Secret spans against a plain Python search. All credentials here are made up."""
 
 import hashlib
+import os
 import random
 import re
 import string
+import subprocess
+import sys
+from pathlib import Path
+from shutil import make_archive
 
 from pyspark.sql import functions as F
 
@@ -73,3 +78,15 @@ def test_keys_without_a_keyword_are_found(spark, tmp_path):
     found = {row.doc_id: row.spans for row in run_secret_scan(spark, str(tmp_path)).collect()}
     assert [found[i] for i in range(100)] == [f"random:4:{4 + len(key)}" for key in keys]
     assert {found[i] for i in range(100, 300)} == {"hex:3:43"}
+
+
+def test_samples_are_found_in_a_zipped_package(tmp_path):
+    import lakeloom
+
+    root = Path(lakeloom.__file__).parent.parent
+    package = make_archive(str(tmp_path / "package"), "zip", root, "lakeloom")
+    code = ("import lakeloom.llm.secret_scan as s; "
+            "print(s.__file__, len(s.ordinary_names()))")
+    out = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env={**os.environ, "PYTHONPATH": package},
+                         capture_output=True, text=True, check=True).stdout.split()
+    assert out[0].startswith(package) and int(out[1]) > 3000
