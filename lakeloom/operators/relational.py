@@ -106,3 +106,16 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     for other in rest:
         first = first.unionByName(other)
     return first
+
+
+def small_side(df: DataFrame, most_bytes: int = 8 << 20, most_rows: int = 50_000) -> DataFrame:
+    """``df`` marked for broadcast if its rows, fetched up to a bound, prove small enough.
+
+    For a side of a join that summarises the other one: Spark can't foresee its
+    size and would shuffle both. Beyond either bound ``df`` comes back as it
+    is, and Spark chooses the join.
+    """
+    rows = df.limit(most_rows + 1).toArrow()
+    if rows.num_rows > most_rows or rows.nbytes > most_bytes:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows.to_pylist(), df.schema))

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,3 +96,37 @@ def read_run_stamped(spark: SparkSession, root: str, schema: T.StructType,
                      fmt: str = "parquet") -> DataFrame:
     """Read all runs under ``root`` with the run column typed as in ``schema``."""
     return spark.read.schema(schema).format(fmt).load(root)
+
+
+def file_name(path: Column | str) -> Column:
+    """A path as a relative one that any file system takes and Spark doesn't skip as hidden."""
+    parts = F.split(F.col(path) if isinstance(path, str) else path, "/", -1)
+    return F.array_join(F.transform(parts, lambda part: F.concat(F.lit("f"), F.url_encode(part))), "/")
+
+
+def path_of_file_name(name: Column) -> Column:
+    """The path that ``file_name`` made a relative one of."""
+    parts = F.split(name, "/", -1)
+    return F.array_join(F.transform(parts, lambda part: F.url_decode(F.substring(part, F.lit(2), F.length(part)))), "/")
+
+
+def write_raw_files(files: DataFrame, folder: str, name: str = "name", content: str = "content") -> None:
+    """Write every row's bytes, unchanged, as a file of its own below ``folder``.
+
+    Tasks write to a hidden name first and then move the file, so a task that
+    runs again leaves the same files. ``folder`` is a URI of any file system
+    that Arrow knows, or a path.
+    """
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(folder if ":" in folder else f"file://{folder}")
+        for batch in batches:
+            for relative, data in zip(*batch.columns, strict=True):
+                parent, _, last = f"{root}/{relative}".rpartition("/")
+                system.create_dir(parent)
+                hidden = f"{parent}/_{uuid.uuid4().hex}"
+                with system.open_output_stream(hidden) as out:
+                    out.write(data.as_buffer())
+                system.move(hidden, f"{parent}/{last}")
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], names=["files"])
+
+    files.select(name, content).mapInArrow(write, "files long").agg(F.sum("files")).collect()
