@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: UTC timestamps, adaptive execution with
 # skew-join splitting, no web UI, and streaming state kept in RocksDB (off
@@ -30,6 +30,9 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark's setting that removes shuffle files when the action that wrote them ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(app_name: str = "lakeloom", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -68,3 +71,20 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, empty location under the shared folder, unique to this call."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """The same rows, kept in the shared checkpoint folder.
+
+    Later steps read the rows from there, so a lost executor costs one
+    re-read and never a second run of what made them. The shuffle files of the
+    step have then served their purpose, and Spark is told to remove them.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)

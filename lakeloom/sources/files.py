@@ -71,10 +71,12 @@ def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["file", "start", "at", "raw"])
 
 
-def scan_raw_lines(spark: SparkSession, path: str | list[str], recursive: bool = True) -> DataFrame:
+def scan_raw_lines(spark: SparkSession, path: str | list[str], recursive: bool = True,
+                   returns_end: bool = True) -> DataFrame:
     """Lines as bytes, with the position of their first byte: ``(file_path, offset, body)``.
 
-    A line ends at ``\\n``, and a ``\\r`` right before it belongs to the ending.
+    A line ends at ``\\n``, and a ``\\r`` right before it belongs to the ending,
+    unless ``returns_end`` is off.
     Bytes after the last ``\\n`` are a line too. Bytes stay as they are, valid
     UTF-8 or not, and a byte-order mark belongs to the first line.
 
@@ -106,7 +108,7 @@ def scan_raw_lines(spark: SparkSession, path: str | list[str], recursive: bool =
     offset = F.when(F.col("marked") & (place > 0), place + 3).otherwise(place)
     raw = F.when(F.col("marked") & (place == 0), F.concat(mark, "raw")).otherwise(F.col("raw"))
     ended = ~F.col("open") | (offset + F.octet_length(raw) < F.col("size"))
-    body = F.when(ended & (F.substring(raw, -1, 1) == F.lit(b"\r")), F.substring(raw, F.lit(1), F.octet_length(raw) - 1))
+    body = F.when(F.lit(returns_end) & ended & (F.substring(raw, -1, 1) == F.lit(b"\r")), F.substring(raw, F.lit(1), F.octet_length(raw) - 1))
     found = placed.select(plain_path("file").alias("file_path"), offset.alias("offset"), F.coalesce(body, raw).alias("body"))
 
     # A file that is nothing but a byte-order mark has no line for the reader.

@@ -19,7 +19,6 @@ from lakeloom.plans.files import (decode_file_events, file_word_counts)
 from lakeloom.plans.users import USER_FIELDS, classify_user_lines
 from lakeloom.session import fresh_dir
 from lakeloom.sources.files import lines_with_offsets
-from lakeloom.sinks.tables import existing_schema
 from lakeloom.sources.tables import read_table
 from lakeloom.streaming.messages import run_to_completion, start_sink, table_stream
 
@@ -70,19 +69,13 @@ def user_lines_from_files(files: DataFrame) -> DataFrame:
         "offset", "body")
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """What other micro-batches left at ``path``, or None before the first of them."""
-    if existing_schema(spark, path=path) is None:
-        return None
-    return spark.read.parquet(path).where(F.col("batch_id") != batch_id)
+def lines_once(lines: DataFrame) -> DataFrame:
+    """A stream of lines without those that came before, in whatever batch.
 
-
-def _new_lines(lines: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Lines whose ``(file_path, offset)`` no other micro-batch has at ``path``."""
-    earlier = _earlier(lines.sparkSession, path, batch_id)
-    if earlier is None:
-        return lines
-    return lines.join(earlier.select("file_path", "offset"), ["file_path", "offset"], "left_anti")
+    Places of seen lines (file and offset) live in the state store, so a batch
+    costs the same however long the history is, and a restart knows them.
+    """
+    return lines.dropDuplicates(["file_path", "offset"])
 
 
 def per_file_word_counts_batch(output: str) -> Callable[[DataFrame, int], None]:
@@ -90,16 +83,11 @@ def per_file_word_counts_batch(output: str) -> Callable[[DataFrame, int], None]:
 
     Each batch writes the folder of its id, so a replayed batch overwrites
     itself and a file that arrives in parts has counts in several;
-    ``read_file_counts`` adds them up. Lines with an offset are remembered
-    beside the output and count once, in whatever batches they arrive. Plain
-    text files have none and are counted as they are.
+    ``read_file_counts`` adds them up. Where lines may come again, pass the
+    stream through ``lines_once`` first.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
-        if "offset" in batch.columns:
-            batch = _new_lines(batch, f"{output}_lines", batch_id)
-            (batch.select("file_path", "offset").distinct()
-             .write.mode("overwrite").parquet(f"{output}_lines/batch_id={batch_id}"))
-        counts = file_word_counts(batch, dedupe="offset" in batch.columns)
+        counts = file_word_counts(batch, dedupe=False)
         counts.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
     return step
 
@@ -112,17 +100,15 @@ def read_file_counts(spark: SparkSession, output: str) -> DataFrame:
 def incremental_user_load_batch(table: str, quarantine: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` step: typed load of the user lines in a micro-batch.
 
-    A line (file and offset) loads once, even when a later batch delivers it
-    again. Kept records are appended to ``table`` and rejected lines to
+    Kept records are appended to ``table`` and rejected lines to
     ``quarantine``, each in the folder of its batch id, so a replayed batch
-    overwrites itself.
+    overwrites itself. Where lines may come again, pass the stream through
+    ``lines_once`` first; whole files are taken once by their source.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
         if "content" in batch.columns:
             batch = user_lines_from_files(batch)
         lines = batch.select("file_path", "offset", "body").distinct()
-        for loaded in (table, quarantine):
-            lines = _new_lines(lines, loaded, batch_id)
         classified = classify_user_lines(lines)
         classified.persist()
         try:
@@ -185,7 +171,8 @@ def run_wordcount_per_new_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the lines table as arriving files; per-file word counts."""
     base = fresh_dir(spark, "wordcount_per_new_file")
     source = table_stream(spark, data_dir, "text_lines", LINES_SCHEMA)
-    q = start_sink(source, f"{base}/checkpoint", available_now=True,
+    q = start_sink(lines_once(source), f"{base}/checkpoint", available_now=True,
+                   state_partitions=spark.sparkContext.defaultParallelism,
                    foreach_batch=per_file_word_counts_batch(f"{base}/counts"))
     run_to_completion(q)
     return read_file_counts(spark, f"{base}/counts")
@@ -195,7 +182,8 @@ def run_user_csv_incremental_load(spark: SparkSession, data_dir: str) -> DataFra
     """Replay the user export lines as arriving files; typed streaming load."""
     base = fresh_dir(spark, "user_csv_incremental_load")
     source = table_stream(spark, data_dir, "user_csv_lines", USER_LINES_SCHEMA)
-    q = start_sink(source, f"{base}/checkpoint", available_now=True,
+    q = start_sink(lines_once(source), f"{base}/checkpoint", available_now=True,
+                   state_partitions=spark.sparkContext.defaultParallelism,
                    foreach_batch=incremental_user_load_batch(f"{base}/users",
                                                              f"{base}/quarantine"))
     run_to_completion(q)

@@ -28,25 +28,30 @@ def test_a_table_of_several_files_is_read_whole(spark, sf0001, split_tables, run
     assert run(spark, split_tables).count() == run(spark, sf0001).count() > 0
 
 
-def test_lines_in_two_batches_count_once(spark, tmp_path):
+def deliver_lines(spark, folder, batches, step, checkpoint):
+    """Run the line stream once for every batch, from its checkpoint."""
+    for number, rows in enumerate(batches):
+        spark.createDataFrame(rows, sf.LINES_SCHEMA).write.parquet(f"{folder}/{number}")
+        lines = spark.readStream.schema(sf.LINES_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
+        sm.run_to_completion(sm.start_sink(sf.lines_once(lines), checkpoint, available_now=True, foreach_batch=step,
+                                           state_partitions=2))
+
+
+def test_lines_delivered_again_after_a_restart_count_once(spark, tmp_path):
     name = "gs://lake/" + "x" * 300
     out = str(tmp_path / "counts")
-    step = sf.per_file_word_counts_batch(out)
-    schema = "file_path string, offset long, body string"
-    step(spark.createDataFrame([(name, 0, "to be"), (name, 6, "or")], schema), 0)
-    for _ in range(2):  # the second batch is replayed
-        step(spark.createDataFrame([(name, 0, "to be"), (name, 9, "to be")], schema), 1)
+    deliver_lines(spark, str(tmp_path / "in"), [
+        [(name, 0, "to be"), (name, 0, "to be"), (name, 6, "or")], [(name, 0, "to be"), (name, 9, "to be")],
+        [(name, 6, "or")]], sf.per_file_word_counts_batch(out), str(tmp_path / "checkpoint"))
     counts = {r.word: r["count"] for r in sf.read_file_counts(spark, out).collect()}
     assert counts == {"to": 2, "be": 2, "or": 1}
 
 
 def test_a_user_line_delivered_again_loads_once(spark, tmp_path):
     table, quarantine = str(tmp_path / "t"), str(tmp_path / "q")
-    step = sf.incremental_user_load_batch(table, quarantine)
-    lines = spark.createDataFrame([("f", 50, "1,Ann,Lee,a@x,,nurse"), ("f", 90, "2\r,B,C,d,,e")],
-                                  "file_path string, offset long, body string")
-    step(lines, 0)
-    step(lines, 1)
+    rows = [("f", 50, "1,Ann,Lee,a@x,,nurse"), ("f", 90, "2\r,B,C,d,,e")]
+    deliver_lines(spark, str(tmp_path / "in"), [rows, rows], sf.incremental_user_load_batch(table, quarantine),
+                  str(tmp_path / "checkpoint"))
     assert (spark.read.parquet(table).count(), spark.read.parquet(quarantine).count()) == (1, 1)
 
 
