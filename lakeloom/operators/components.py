@@ -8,27 +8,32 @@ from pyspark.sql import functions as F
 from lakeloom.session import saved
 
 
+def _with_least(links: DataFrame) -> DataFrame:
+    """``(a, b, least)``: every link with the smallest node among ``a`` and its partners ``b``."""
+    least = links.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+    return links.join(least, "a")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for the nodes of ``links(a, b)``; the smallest node names it.
 
-    Every round a node takes the smallest label among its neighbours, then
-    the label of that label, so the rounds grow with the logarithm of the
-    longest chain. Grouped minima combine before they shuffle, so a node with
-    very many links stays cheap.
+    Links are turned into stars step by step: each node first sends its
+    larger partners to the smallest node it knows, then its smaller ones and
+    itself. That shortens chains to a fraction in every round, whatever the
+    order of their nodes. Minima combine before they shuffle, and no task
+    gathers a node's partners, so a node with very many links stays cheap.
     """
-    both = saved(links.select("a", "b").union(links.select("b", "a")).distinct())
-    labels = saved(both.groupBy("a").agg(F.min("b").alias("least")).select(
-        F.col("a").alias("node"), F.least("a", "least").alias("component")))
+    ends = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    stars, before = saved(ends.distinct()), None
     while True:
-        near = (both.join(labels, both.b == labels.node)
-                .groupBy("a").agg(F.min("component").alias("least")))
-        hop = labels.select(F.col("node").alias("via"), F.col("component").alias("beyond"))
-        stepped = (labels.join(near, labels.node == near.a)
-                   .select("node", F.col("component").alias("was"),
-                           F.least("component", "least").alias("label"))
-                   .join(hop, F.col("label") == F.col("via"))
-                   .select("node", "was", F.least("label", "beyond").alias("component")))
-        stepped = saved(stepped)
-        labels = stepped.select("node", "component")
-        if stepped.where("was != component").isEmpty():
-            return labels
+        now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+        both = stars.union(stars.select("b", "a"))
+        larger = _with_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        smaller = _with_least(larger)
+        stars = saved(smaller.select("a", F.col("least").alias("b")).union(
+            smaller.where("b != least").select("b", "least")).distinct())
+    names = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return stars.toDF("node", "component").union(names)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.operators.components import connected_components
-from lakeloom.plans.users import RECORD_ORDER, USER_FIELDS, kept_users
+from lakeloom.plans.users import RECORD_ORDER, TYPED_LINES_DUCKDB, USER_FIELDS, kept_users
 from lakeloom.session import fresh_dir, saved
 from lakeloom.sinks.tables import existing_schema
 from lakeloom.sources.tables import read_table
@@ -91,3 +91,20 @@ def run_users_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_linked_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of users of the warehouse table with common addresses."""
     return linked_users(read_table(spark, data_dir, "users"))
+
+
+# --- expected results as DuckDB SQL ---------------------------------------------------
+
+USERS_HISTORY_DUCKDB = TYPED_LINES_DUCKDB + r""",
+days AS (
+  SELECT * FROM kept
+  QUALIFY row_number() OVER (PARTITION BY id, data_time ORDER BY version DESC, file_path DESC, "offset" DESC) = 1),
+marked AS (
+  SELECT *, {'a': firstname, 'b': lastname, 'c': email, 'd': email2, 'e': profession} AS state,
+         row_number() OVER w AS day, lag(state) OVER w AS before
+  FROM days WINDOW w AS (PARTITION BY id ORDER BY data_time)),
+states AS (SELECT * FROM marked WHERE day = 1 OR state IS DISTINCT FROM before)
+SELECT id, firstname, lastname, email, email2, profession, data_time AS valid_from,
+       lead(data_time) OVER (PARTITION BY id ORDER BY data_time) AS valid_to
+FROM states
+"""

@@ -27,12 +27,12 @@ from lakeloom.operators.records import apply_error_policy
 from lakeloom.operators.relational import (count_by, count_by_keys,
                                            lookup_replace, preview, sql_over,
                                            union_all)
-from lakeloom.session import fresh_dir, shared_dir
+from lakeloom.session import fresh_dir
 from lakeloom.sinks.files import (read_count_lines, read_csv, write_count_lines,
                                   write_csv_single)
 from lakeloom.sinks.tables import (existing_schema, write_fanout,
                                    write_table_overwrite, write_table_truncate)
-from lakeloom.sources.files import scan_partition
+from lakeloom.sources.files import scan_partition, scan_text_offsets
 from lakeloom.sources.tables import read_table, scan_catalog_table, scan_external_table, table_path
 
 USER_FIELDS = ["id", "firstname", "lastname", "email", "email2", "profession"]
@@ -63,13 +63,33 @@ GROUP BY firstname
 """
 
 
+# --- exports as files -----------------------------------------------------------------
+
+def with_export_day(lines: DataFrame) -> DataFrame:
+    """Lines of export files with the ``version`` and ``data_time`` that their path names
+    (``.../version=V/data_time=YYYYMMDD/...``)."""
+    return lines.select(
+        "file_path",
+        F.regexp_extract("file_path", r"/version=([0-9]+)/", 1).try_cast("int").alias("version"),
+        F.regexp_extract("file_path", r"/data_time=([0-9]{8})/", 1).alias("data_time"),
+        "offset", "body")
+
+
+def scan_user_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all CSV exports in a folder tree, as every job here takes them.
+
+    To read one day only, name its folder.
+    """
+    return with_export_day(scan_text_offsets(spark, folder))
+
+
 # --- typed load -----------------------------------------------------------------------
 
 def classify_user_lines(lines: DataFrame, body: str = "body") -> DataFrame:
     """Tag every line as header, blank, kept or rejected, and type it.
 
     Adds ``kind`` ('header', 'blank', 'kept', 'rejected'), ``reason``
-    ('field_count' or 'bad_id' for rejected lines) and the six typed fields
+    ('not_utf8', 'field_count' or 'bad_id' for rejected lines) and the six typed fields
     (``id`` as int, the others strings with '' as null). Everything is a
     row expression: no shuffle.
     """
@@ -77,10 +97,12 @@ def classify_user_lines(lines: DataFrame, body: str = "body") -> DataFrame:
     raw_id = F.col("_id")
     id_ok = raw_id.rlike(ID_PATTERN) & raw_id.try_cast("int").isNotNull()
     kind = (F.when(F.col(body) == USER_HEADER, "header")
+            .when(~F.is_valid_utf8(body), "rejected")
             .when(is_blank(body), "blank")
             .when((F.col("_fields") == 6) & id_ok, "kept")
             .otherwise("rejected"))
     reason = (F.when(kind != "rejected", F.lit(None))
+              .when(~F.is_valid_utf8(body), "not_utf8")
               .when(F.col("_fields") != 6, "field_count")
               .otherwise("bad_id"))
     typed = [F.when(kind == "kept", raw_id.try_cast("int")).alias("id")] + [
@@ -322,18 +344,18 @@ def upsert_users(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     """Merge each id's latest record into the users table at ``path``.
 
     Later records update matching ids, new ids are inserted; running the same
-    lines or older ones again changes nothing. The merged result is checkpointed to the shared
-    folder before it replaces the table it was read from.
+    lines or older ones again changes nothing. Every merge writes a load of its own
+    beside the one it read, and readers take the last finished one, so a run that
+    fails leaves the table as it was. Older loads stay until someone removes them.
     """
     incoming = users_upsert_latest(lines)
     if existing_schema(spark, path=path) is not None:
-        merged = merge_latest(spark.read.parquet(path), incoming)
+        last = spark.read.parquet(path).agg(F.max("load")).first()[0]
+        load, merged = last + 1, merge_latest(spark.read.parquet(f"{path}/load={last}"), incoming)
     else:
-        merged = incoming
-    shared_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*USER_FIELDS)
+        load, merged = 0, incoming
+    merged.write.mode("overwrite").parquet(f"{path}/load={load}")
+    return spark.read.parquet(f"{path}/load={load}").select(*USER_FIELDS)
 
 
 # --- deployable runs over a folder of tables ------------------------------------------
@@ -484,7 +506,7 @@ parsed AS (
         FROM {source}))
 """
 
-_TYPED_LINES_DUCKDB = "WITH " + _PARSED_LINES_DUCKDB.format(source="user_csv_lines") + r""",
+TYPED_LINES_DUCKDB = "WITH " + _PARSED_LINES_DUCKDB.format(source="user_csv_lines") + r""",
 classified AS (
   SELECT *,
     CASE WHEN body = 'id,firstname,lastname,email,email2,profession' THEN 'header'
@@ -501,21 +523,21 @@ kept AS (
   FROM classified WHERE kind = 'kept')
 """
 
-USERS_WITH_CITY_DUCKDB = _TYPED_LINES_DUCKDB + r"""
+USERS_WITH_CITY_DUCKDB = TYPED_LINES_DUCKDB + r"""
 SELECT k.id, firstname, lastname, email, email2, profession, c.city
 FROM kept k LEFT JOIN cities c ON k.id = c.id
 """
 
-USER_CSV_REJECTS_DUCKDB = _TYPED_LINES_DUCKDB + r"""
+USER_CSV_REJECTS_DUCKDB = TYPED_LINES_DUCKDB + r"""
 SELECT file_path, "offset", body, CASE WHEN nf <> 6 THEN 'field_count' ELSE 'bad_id' END AS reason
 FROM classified WHERE kind = 'rejected'
 """
 
-PROFESSION_COUNTS_BY_DAY_DUCKDB = _TYPED_LINES_DUCKDB + r"""
+PROFESSION_COUNTS_BY_DAY_DUCKDB = TYPED_LINES_DUCKDB + r"""
 SELECT data_time, profession, count(*) AS records FROM kept GROUP BY 1, 2
 """
 
-USERS_UPSERT_LATEST_DUCKDB = _TYPED_LINES_DUCKDB + r"""
+USERS_UPSERT_LATEST_DUCKDB = TYPED_LINES_DUCKDB + r"""
 SELECT id, firstname, lastname, email, email2, profession FROM (
   SELECT *, row_number() OVER (PARTITION BY id
             ORDER BY data_time DESC, version DESC, file_path DESC, "offset" DESC) AS rn

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeloom.plans.files import (decode_file_events, file_word_counts)
-from lakeloom.plans.users import USER_FIELDS, classify_user_lines
+from lakeloom.plans.users import USER_FIELDS, classify_user_lines, with_export_day
 from lakeloom.session import fresh_dir
 from lakeloom.sources.files import lines_with_offsets
 from lakeloom.sources.tables import read_table
@@ -61,12 +61,7 @@ def read_new_files_with_offsets(spark: SparkSession, folder: str,
 def user_lines_from_files(files: DataFrame) -> DataFrame:
     """User export lines with ``version`` and ``data_time`` taken from the path
     (``.../version=V/data_time=YYYYMMDD/...``)."""
-    lines = lines_with_offsets(files)
-    return lines.select(
-        "file_path",
-        F.regexp_extract("file_path", r"/version=([0-9]+)/", 1).try_cast("int").alias("version"),
-        F.regexp_extract("file_path", r"/data_time=([0-9]{8})/", 1).alias("data_time"),
-        "offset", "body")
+    return with_export_day(lines_with_offsets(files))
 
 
 def lines_once(lines: DataFrame) -> DataFrame:
