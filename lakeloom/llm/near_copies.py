@@ -29,8 +29,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm.components import connected_components
-from lakeloom.llm.tables import read_table, saved, sized
+from lakeloom.llm.tables import read_table, sized
+from lakeloom.operators.components import connected_components
+from lakeloom.session import saved
 
 SHINGLE_WORDS = 5
 #: Two sets link when 100 * intersection >= PERCENT * union.

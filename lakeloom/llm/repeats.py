@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm.tables import read_table, saved, sized
+from lakeloom.llm.tables import read_table, sized
+from lakeloom.session import saved
 
 LENGTH = 100
 GRAM = 32

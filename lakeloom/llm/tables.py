@@ -1,58 +1,23 @@
-"""Reading the corpus tables and cutting lineage."""
+"""Reading the corpus tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.session import shared_dir
-
 # What separates words everywhere in this package: everything but the space
 # and the ASCII controls from tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Spark's setting that removes shuffle files when the action that wrote them ends.
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a folder of Parquet tables."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """The same rows, kept in the shared checkpoint folder.
-
-    Later steps read the rows from there, so a lost executor costs one
-    re-read and never a second run of what made them. The shuffle files of the
-    step have then served their purpose, and Spark is told to remove them.
-    """
-    spark = df.sparkSession
-    shared_dir(spark)
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        return df.select("*").checkpoint()
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-
-
 def sized(df: DataFrame, most_rows: int = 5_000_000) -> DataFrame:
     """``df`` of few plain columns, marked for broadcast while it has few enough rows.
 
     Beyond the bound the join that uses it shuffles both sides instead.
     """
     return F.broadcast(df) if df.count() <= most_rows else df
-
-
-def small_side(df: DataFrame, most_bytes: int = 1 << 20, most_rows: int = 10_000) -> DataFrame:
-    """``df`` marked for broadcast if its rows, fetched up to a bound, prove small enough.
-
-    For one side of a join on a key with few values, which a shuffle would
-    bring to few tasks. Beyond either bound ``df`` comes back as it is, and
-    Spark chooses the join.
-    """
-    rows = df.limit(most_rows + 1).toArrow()
-    if rows.num_rows > most_rows or rows.nbytes > most_bytes:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows.to_pylist(), df.schema))
