@@ -38,6 +38,8 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: A token is common when this share of documents or more has it.
 COMMON_SHARE = 2e-4
+#: Parts in which pairs are compared, to bound the disk that their sets take.
+ROUNDS = 4
 #: 64-bit words of parity marks per set.
 MARK_WORDS = 16
 
@@ -199,7 +201,17 @@ def _near_marks(n_a: Column, n_b: Column, apart: Column) -> Column:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add ``similarity`` to ``pairs(a, b, ...)``, and ``linked``."""
+    """Add ``similarity`` to ``pairs(a, b, ...)``, and ``linked``.
+
+    Every pair carries a whole set through a shuffle. The pairs are compared in
+    ``ROUNDS`` parts, each with its own shuffle files, which are gone when the next begins.
+    """
+    parts = [_compared_part(pairs.where(F.pmod(F.xxhash64("a", "b"), F.lit(ROUNDS)) == part), sets)
+             for part in range(ROUNDS)]
+    return reduce(DataFrame.union, map(saved, parts))
+
+
+def _compared_part(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     left = sets.select(F.col("node").alias("a"), F.col("tokens").alias("a_tokens"))
     right = sets.select(F.col("node").alias("b"), F.col("tokens").alias("b_tokens"))
     joined = pairs.join(left, "a").join(right, "b")
@@ -269,7 +281,7 @@ def _classes(docs: DataFrame, rows: DataFrame, spokes: DataFrame, marks: DataFra
         "a", "b", "a_n", "b_n", _apart(F.col("a_marks"), F.col("b_marks")).alias("apart")))
     near = _near_marks(F.col("a_n"), F.col("b_n"), F.col("apart"))
     close = pairs.where(near).select("a", "b")
-    compared = saved(_compared(close, _whole_sets(docs, marks, close)))
+    compared = _compared(close, _whole_sets(docs, marks, close))
     links = compared.where("linked").select("a", "b")
     classes = connected_components(links)
 
@@ -294,7 +306,7 @@ def _classes(docs: DataFrame, rows: DataFrame, spokes: DataFrame, marks: DataFra
                     & _bound(F.col("a.n"), F.col("b.n"), F.least(F.greatest("a.open", "b.open"), "a.n", "b.n"))
                     & _near_marks(F.col("a.n"), F.col("b.n"), _apart(F.col("a.marks"), F.col("b.marks"))))
     across = saved(across.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
-    more = saved(_compared(across, _whole_sets(docs, marks, across)).where("linked").select("a", "b"))
+    more = _compared(across, _whole_sets(docs, marks, across)).where("linked").select("a", "b")
     if not more.isEmpty():
         classes = connected_components(links.union(more))
 
