@@ -1,128 +1,236 @@
-"""Likelihood of texts under a probabilistic suffix tree, beside a unigram base.
-
-The tree predicts the next character class from the longest retained context
-of up to three. A context is retained when its next-symbol distribution
-diverges enough, for how often it was seen, from that of its own suffix;
-every distribution is smoothed towards that suffix's. A character's
-probability is its class's times its share within the class.
-
-Word counts, for the base, and symbol counts come from one pass over the
-training texts. The symbol table is bounded by the alphabet. Word counts are
-not: common words (at most ``COMMON_WORDS``) are sent to the workers, counts of
-all others meet the documents in a join.
+"""Likelihood of texts under a probabilistic suffix tree over words, beside a unigram base.
+
+The symbols are words and the end of a text. The tree's root gives each symbol
+the probability of the unigram base. A context, the up to ``DEPTH`` words before
+a symbol, is retained when what follows it diverges enough, for how often it was
+seen, from what follows its own suffix. Its distribution is smoothed towards that
+suffix's, so each symbol is scored from the longest retained context. A word that
+training lacks is spelled: the root's share for unknown words times the probability
+of its bytes, each after the ``SPELLED`` before it.
+
+The tree is a table that grows with the corpus. Every run of words has one
+weight: what it changes, in log10, against the shorter context. A text's score is
+the sum of the weights of all its runs. The most frequent ones (``SENT``) go to
+every worker; all others meet the documents in a join.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.llm.tables import read_table
 from lakeloom.session import saved
 
-_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-_CODE_POINTS = 0x110000
-SYMBOLS = 48
-DEPTH = 3
-#: Most words whose counts are sent to every worker.
-COMMON_WORDS = 1_000_000
-_WORDS, _GRAMS, _CHARS = range(3)
-
+#: Most words in a context.
+DEPTH = 2
+#: Nats by which a context must improve on its suffix to be retained.
+KEEP = 10.0
+#: Weight of the suffix's distribution in smoothing, in occurrences.
+PULL = 1.0
+#: Bytes before each byte of an unknown word that its probability depends on.
+SPELLED = 3
+#: Most runs of words whose weights are sent to every worker.
+SENT = 2_000_000
+#: Bits of the map that tells which runs can't be in a table; a full map only costs time.
+MAP_BITS = 1 << 27
 
-def _symbol_table() -> np.ndarray:
-    """Class of every code point: 0 ends a text, letters a to z have their own."""
-    table = 33 + np.arange(_CODE_POINTS) % (SYMBOLS - 33)  # beyond ASCII: by residue
-    table[:128] = 27
-    table[ord("a"):ord("z") + 1] = np.arange(1, 27)
-    table[ord("0"):ord("9") + 1] = 28
-    for symbol, char in enumerate(" \n.,", 29):
-        table[ord(char)] = symbol
-    return table.astype(np.uint8)
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+_END = b" "  # no word holds a space
+_TEXTS = 1000  # texts that a worker looks at together
+_SINGLE, _BYTES = 0, 1  # stand in for the run before: a word alone, bytes of a word
 
 
-_SYMBOL = _symbol_table()
+def _symbols(texts: pa.Array) -> tuple[Counter, np.ndarray, np.ndarray]:
+    """Counts of the words and ends of some texts, their hashes in order, and how many each text has."""
+    found, sizes = [], []
+    for text in texts:
+        words = _WORD.findall(text.as_py().encode().lower())
+        found.extend(words)
+        found.append(_END)
+        sizes.append(len(words) + 1)
+    counts = Counter(found)
+    hashes = {word: xxhash.xxh3_64_intdigest(word) for word in counts}
+    return counts, np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found)), np.array(sizes, np.int64)
 
 
-def _lowered(text: str | None) -> bytes:
-    return (text or "").encode().lower()
+def _byte_runs(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of some words and the space that ends each, as a number with those before it.
 
+    Also returns how many each word has.
+    """
+    gap = b" " * SPELLED
+    data = np.frombuffer(gap + gap.join(words) + gap, np.uint8).astype(np.int64)
+    runs = reduce(lambda run, i: run << 8 | data[i:len(data) - SPELLED + i], range(SPELLED + 1), 0)
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    starts = np.cumsum(sizes + SPELLED - 1) - (sizes + SPELLED - 1)
+    return runs[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())], sizes
+
+
+def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Values of the wanted keys, 0 for those that the sorted ``keys`` lack."""
+    if not len(keys):
+        return np.zeros(len(wanted))
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0)
+
+
+def _byte_tables(runs: np.ndarray, n: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """Counts of runs of one byte and more, and of what stands before their last byte."""
+    tables = []
+    for size in range(1, SPELLED + 2):
+        keys, at = np.unique(runs & ((1 << 8 * size) - 1), return_inverse=True)
+        before, back = np.unique(runs >> 8 & ((1 << 8 * (size - 1)) - 1), return_inverse=True)
+        tables.append((keys, np.bincount(at, n), before, np.bincount(back, n)))
+    return tables
+
+
+def _spelled(words: list[bytes], tables: list[tuple[np.ndarray, ...]]) -> np.ndarray:
+    """log10 probability of the bytes of each word."""
+    if not words:
+        return np.zeros(0)
+    runs, sizes = _byte_runs(words)
+    share = np.full(len(runs), 1 / 256)
+    for size, (keys, n, before, total) in enumerate(tables, 1):
+        run = runs & ((1 << 8 * size) - 1)
+        share = (_found(keys, n, run) + PULL * share) / (_found(before, total, run >> 8) + PULL)
+    return np.add.reduceat(np.log10(share), np.cumsum(sizes) - sizes)
+
+
+def _run_keys(before: np.ndarray, after: np.ndarray, length: int) -> np.ndarray:
+    """Key of a run of words from those of the run without its last and without its first."""
+    turn = np.uint64(7 * length)
+    return ((before << turn) | (before >> (np.uint64(64) - turn))) ^ after
+
+
+def _run_key(length: int) -> Column:
+    """The same for columns ``before`` and ``after``."""
+    turn = 7 * length
+    return F.expr(f"(shiftleft(before, {turn}) | shiftrightunsigned(before, {64 - turn})) ^ after")
+
+
+def _key_map(keys: DataFrame) -> np.ndarray:
+    """A bit for every key, of ``MAP_BITS``; it comes to Spark's driver in one piece."""
+    words = keys.groupBy(F.expr(f"shiftright(key & {MAP_BITS - 1}, 6)").alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, int(key & 63)))").alias("bits")).toArrow()
+    out = np.zeros(MAP_BITS // 64, np.uint64)
+    out[words["at"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return out
 
-def _hashes(text: bytes) -> np.ndarray:
-    words = _WORD.findall(text)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
+def _may_hold(key_map: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slot = keys & np.uint64(MAP_BITS - 1)
+    return (key_map[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
 
-def _points(text: bytes) -> np.ndarray:
-    return np.frombuffer(text.decode().encode("utf-32-le"), np.uint32)
 
+def _count(texts: DataFrame, lengths: tuple[int, ...], shorter: DataFrame | None = None) -> DataFrame:
+    """``(before, after, n)``: how often runs of some lengths occur.
 
-def _grams(points: np.ndarray) -> np.ndarray:
-    """Code of every symbol with the ``DEPTH`` before it, the end of the text last."""
-    symbols = np.zeros(len(points) + DEPTH + 1, np.int64)
-    symbols[DEPTH:-1] = _SYMBOL[points]
-    codes = np.zeros(len(points) + 1, np.int64)
-    for i in range(DEPTH + 1):
-        codes = codes * SYMBOLS + symbols[i:i + len(codes)]
-    return codes
+    ``before`` is ``_SINGLE`` for single words, and ``_BYTES`` where ``after`` is a run of bytes.
 
+    With ``shorter``, the keys of runs one word shorter, only runs made of two of those are sure to count.
+    """
+    likely = None if shorter is None else texts.sparkSession.sparkContext.broadcast(_key_map(shorter))
 
-def _count(texts: DataFrame) -> DataFrame:
-    """``(kind, key, n)``: counts of word hashes, symbol sequences and code points."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, 1000):
-                rows = [_lowered(text.as_py()) for text in whole.slice(start, 1000).column(0)]
-                points = [_points(text) for text in rows]
-                found = (np.concatenate([_hashes(text) for text in rows]),
-                         np.concatenate([_grams(p) for p in points]),
-                         np.concatenate(points).astype(np.int64))
-                for kind, keys in enumerate(found):
-                    keys, n = np.unique(keys, return_counts=True)
+            for start in range(0, whole.num_rows, _TEXTS):
+                words, keys, sizes = _symbols(whole.slice(start, _TEXTS).column(0))
+                if 1 in lengths:
+                    runs, length = _byte_runs(list(words))
+                    runs, at = np.unique(runs, return_inverse=True)
+                    n = np.bincount(at, np.repeat(np.fromiter(words.values(), float), length)).astype(np.int64)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys), pa.array(n)],
-                        names=["kind", "key", "n"])
+                        [pa.array(np.full(len(runs), _BYTES)), pa.array(runs), pa.array(n)],
+                        names=["before", "after", "n"])
+                room = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(keys))
+                before = np.full_like(keys, _SINGLE)
+                for length in range(1, max(lengths) + 1):
+                    after = keys
+                    if length > 1:
+                        before, after = keys[:-1], keys[1:]
+                        keys = _run_keys(before, after, length)
+                    if length not in lengths:
+                        continue
+                    wanted = room[:len(keys)] >= length
+                    if likely is not None:
+                        wanted &= _may_hold(likely.value, before) & _may_hold(likely.value, after)
+                    at = np.flatnonzero(wanted)
+                    _, first, n = np.unique(keys[at], return_index=True, return_counts=True)
+                    at = at[first]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(before[at].view(np.int64)), pa.array(after[at].view(np.int64)), pa.array(n)],
+                        names=["before", "after", "n"])
 
-    counted = texts.mapInArrow(run, "kind int, key long, n long")
-    return counted.groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(run, "before long, after long, n long")
+    return counted.groupBy("before", "after").agg(F.sum("n").alias("n"))
 
 
-def grow_tree(grams: np.ndarray, keep: float = 5.0, pull: float = 5.0) -> np.ndarray:
-    """log10 probability of every symbol after every full context.
+def _grow(counts: DataFrame, shorter: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """One more level of the tree from ``counts(before, after, n)`` of runs seen twice or more.
 
-    ``grams`` counts symbol sequences of length ``DEPTH + 1``. A context stays
-    when count times Kullback-Leibler divergence from its suffix's
-    distribution exceeds ``keep`` nats; otherwise its suffix answers for it.
-    ``pull`` is the weight of the suffix's distribution in smoothing.
+    ``shorter(key, n, p)`` holds the runs one word shorter and the probability of
+    their last word after the others. Returns the same of the longer runs, and
+    ``(key, n, weight)`` of the retained contexts and what follows them.
     """
-    order = [grams.reshape((-1,) + (SYMBOLS,) * (depth + 1)).sum(0) for depth in range(DEPTH + 1)]
-    known = (order[0] + 0.5) / (order[0].sum() + 0.5 * SYMBOLS)
-    for counts in order[1:]:
-        shorter = np.broadcast_to(known, counts.shape)
-        total = counts.sum(-1, keepdims=True)
-        longer = (counts + pull * shorter) / (total + pull)
-        gain = total * (longer * np.log(longer / shorter)).sum(-1, keepdims=True)
-        known = np.where(gain > keep, longer, shorter)
-    return np.log10(known).reshape(-1)
-
-
-def _within_class(chars: np.ndarray) -> np.ndarray:
-    """log10 share of every code point within its class, each counted once more than seen."""
-    seen = np.bincount(_SYMBOL, weights=chars + 1.0, minlength=SYMBOLS)
-    return np.log10((chars + 1.0) / seen[_SYMBOL])
-
-
-def _dense(table: DataFrame, kind: int, size: int) -> np.ndarray:
-    """Counts of one bounded kind as an array with a place for every key."""
-    rows = table.where(F.col("kind") == kind).select("key", "n").toArrow()
-    out = np.zeros(size, np.float32)
-    out[rows["key"].to_numpy()] = rows["n"].to_numpy()
-    return out
+    runs = saved(counts.join(shorter.select(F.col("key").alias("after"), F.col("p").alias("q")), "after"))
+    contexts = runs.groupBy("before").agg(
+        F.sum("n").alias("again"), F.sum("q").alias("q"), F.sum(F.expr("n * ln(n / q)")).alias("gain"))
+    contexts = contexts.join(shorter.select(F.col("key").alias("before"), F.col("n").alias("total")), "before")
+    # What followed only once is one class of its own, left to the suffix.
+    once = F.col("total") - F.col("again")
+    others = F.when(once > 0, once * F.log(once / (F.col("total") * F.greatest(1 - F.col("q"), F.lit(1e-9)))))
+    gain = F.col("gain") - F.col("again") * F.log("total") + F.coalesce(others, F.lit(0.0))
+    retained = contexts.where(gain > KEEP).select(
+        "before", "total", ((once + PULL) / (F.col("total") + PULL)).alias("left"))
+    placed = runs.join(retained, "before", "left").select(
+        _run_key(length).alias("key"), "n", "q", "left",
+        F.coalesce(F.col("n") / (F.col("total") + PULL) + F.col("left") * F.col("q"), "q").alias("p"))
+    weights = placed.where("left IS NOT NULL").selectExpr("key", "n", "log10(p / (left * q)) AS weight")
+    return placed.select("key", "n", "p"), weights.unionByName(
+        retained.selectExpr("before AS key", "total AS n", "log10(left) AS weight"))
+
+
+def _learn(texts: DataFrame) -> tuple[DataFrame, list[tuple[np.ndarray, ...]], int, int]:
+    """``(key, seen, weight, n)`` of the tree, byte tables, the tokens of ``texts`` and the distinct ones.
+
+    ``seen`` is the count of a single word and 0 for longer runs.
+    """
+    counts = saved(_count(texts, (1, 2)).where(F.col("before").isin(_SINGLE, _BYTES) | (F.col("n") > 1)))
+    words = counts.where(F.col("before") == _SINGLE).select(F.col("after").alias("key"), "n")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    known = words.withColumn("p", (F.col("n") + 1) / F.lit(float(total + distinct + 1)))
+    parts = [words.selectExpr("key", "n AS seen", "0D AS weight", "n")]
+    spelling = counts.where(F.col("before") == _BYTES).select("after", "n").toArrow()
+    longer = counts.where(~F.col("before").isin(_SINGLE, _BYTES))
+    for length in range(2, DEPTH + 2):
+        if length > 2:
+            longer = _count(texts, (length,), known.select("key")).where("n > 1")
+        known, weights = _grow(longer, known, length)
+        parts.append(weights.selectExpr("key", "0L AS seen", "weight", "n"))
+    model = reduce(DataFrame.unionByName, parts).groupBy("key").agg(
+        F.sum("seen").alias("seen"), F.sum("weight").alias("weight"), F.max("n").alias("n"))
+    tables = _byte_tables(spelling["after"].to_numpy(), spelling["n"].to_numpy())
+    return saved(model), tables, total, distinct
+
+
+def _most_frequent(model: DataFrame) -> tuple[np.ndarray, ...]:
+    """Keys, in order, counts and weights of at most ``SENT`` runs."""
+    sizes = model.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().orderBy(F.desc("n")).toArrow()
+    fits = np.cumsum(sizes["count"].to_numpy()) <= SENT
+    least = int(sizes["n"].to_numpy()[fits].min()) if fits.any() else 1 << 62
+    rows = model.where(F.col("n") >= least).select("key", "seen", "weight").toArrow()
+    keys = rows["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], rows["seen"].to_numpy()[order], rows["weight"].to_numpy()[order]
 
 
 def score_likelihood(docs: DataFrame, training: DataFrame, id_col: str = "doc_id",
@@ -130,67 +238,71 @@ def score_likelihood(docs: DataFrame, training: DataFrame, id_col: str = "doc_id
     """Score every row of ``docs`` with models of the texts of ``training``.
 
     Returns ``(<id_col>, n_tokens, n_known, train_tokens, base_score, score)``.
-    Tokens are words and one end per text, ASCII letters in lower case. A null
-    text counts as empty: one token, the end. Repeated rows score alike;
-    without training texts nothing is known and both models are uniform.
+    Tokens are words and one end per text, ASCII letters in lower case. A word
+    that training lacks counts as the one unknown word in the base, and is
+    spelled in the tree. A null text counts as empty: one token, the end.
+    Repeated rows score alike. Without training texts nothing is known.
     """
-    spark = docs.sparkSession
-    trained = training.select(F.coalesce(text_col, F.lit("")).alias("text"))
-    counts = saved(_count(trained))
-    words = counts.where(F.col("kind") == _WORDS)
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    ends = trained.count()  # the end is a token of its own, seen once a text
-    total, distinct = total + ends, distinct + (ends > 0)
-
-    common = words.where(F.col("n") > total / COMMON_WORDS).select("key", "n").toArrow()
-    order = np.argsort(common["key"].to_numpy())
-    model = spark.sparkContext.broadcast((
-        common["key"].to_numpy()[order], common["n"].to_numpy()[order],
-        grow_tree(_dense(counts, _GRAMS, SYMBOLS ** (DEPTH + 1))).astype(np.float32),
-        _within_class(_dense(counts, _CHARS, _CODE_POINTS)).astype(np.float32)))
+    model, tables, total, distinct = _learn(training.select(F.coalesce(text_col, F.lit("")).alias("text")))
+    sent = docs.sparkSession.sparkContext.broadcast((tables, _key_map(model), *_most_frequent(model)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, seen, tree, within = model.value
+        tables, key_map, known, seen, weight = sent.value
         for whole in batches:
-            for start in range(0, whole.num_rows, 1000):
-                batch, out = whole.slice(start, 1000), []
-                for text in batch.column(1):
-                    text = _lowered(text.as_py())
-                    found, points = _hashes(text), _points(text)
-                    n = np.zeros(len(found), np.int64)
-                    if len(keys):
-                        at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
-                        n = np.where(keys[at] == found, seen[at], 0)
-                    score = tree[_grams(points)].sum(dtype=float) + within[points].sum(dtype=float)
-                    out.append((len(found) + 1, int((n > 0).sum()), float(np.log10(n + 1).sum()),
-                                found[n == 0], score))
-                tokens, known, logs, rest, scores = zip(*out, strict=True)
-                places = np.cumsum([0, *map(len, rest)], dtype=np.int32)
+            for start in range(0, whole.num_rows, _TEXTS):
+                batch = whole.slice(start, _TEXTS)
+                words, keys, sizes = _symbols(batch.column(1))
+                text = np.repeat(np.arange(len(sizes)), sizes)
+                room = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(keys))
+                hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+                new = np.flatnonzero(_found(known, seen, hashes) == 0)
+                listed = list(words)
+                spelled = _spelled([listed[i] for i in new], tables)
+                by = np.argsort(hashes[new])
+                spelling = hashes[new][by], spelled[by]
+                sums = np.zeros((3, len(sizes)))  # known words, their log10 counts, weights
+                rest = []
+                for length in range(1, DEPTH + 2):
+                    if length > 1:
+                        keys = _run_keys(keys[:-1], keys[1:], length)
+                    held = _may_hold(key_map, keys)
+                    if length == 1:
+                        sums[2] += np.bincount(text[~held], _found(*spelling, keys[~held]), len(sizes))
+                    at = np.flatnonzero((room[:len(keys)] >= length) & held)
+                    row, run = text[at], keys[at]
+                    place = np.minimum(np.searchsorted(known, run), max(0, len(known) - 1))
+                    here = known[place] == run if len(known) else np.zeros(len(run), bool)
+                    left = run[~here]
+                    rest.append((row[~here], left, _found(*spelling, left) if length == 1 else np.zeros(len(left))))
+                    place, row = place[here], row[here]
+                    for i, values in enumerate((seen[place] > 0, np.log10(seen[place] + 1.0), weight[place])):
+                        sums[i] += np.bincount(row, values, len(sizes))
+                row, left, cost = map(np.concatenate, zip(*rest, strict=True))
+                ends = np.append(0, np.cumsum(np.bincount(row, minlength=len(sizes)))).astype(np.int32)
+                by = np.argsort(row, kind="stable")
+                runs = pa.StructArray.from_arrays(
+                    [pa.array(left[by].view(np.int64)), pa.array(cost[by].astype(np.float32))], ["key", "spelled"])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(tokens, pa.int64()), pa.array(known, pa.int64()),
-                     pa.array(logs, pa.float64()),
-                     pa.ListArray.from_arrays(places, np.concatenate(rest)), pa.array(scores, pa.float64())],
-                    names=["id", "n_tokens", "known", "logs", "rest", "score"])
+                    [batch.column(0), pa.array(sizes), *map(pa.array, sums),
+                     pa.ListArray.from_arrays(pa.array(ends), runs)],
+                    names=["id", "n_tokens", "known", "logs", "weight", "rest"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    scored = rows.mapInArrow(run, f"id {id_type}, n_tokens long, known long, logs double, "
-                                  "rest array<long>, score double")
-    # Rows that agree in all of these have the same words left to look up.
-    scored = saved(scored.withColumn("row", F.xxhash64("id", "n_tokens", "logs", "score", "rest")))
-    left = (scored.select("row", F.explode("rest").alias("key"))
-            .join(words.select("key", "n"), "key")
-            .groupBy("row").agg(F.count("*").alias("known_rest"), F.sum(F.log10(F.col("n") + 1)).alias("logs_rest")))
-    copies = scored.groupBy("row").agg(F.count("*").alias("copies"))
-    left = left.join(copies, "row").select("row", (F.col("known_rest") / F.col("copies")).cast("long").alias("known_rest"),
-                                           (F.col("logs_rest") / F.col("copies")).alias("logs_rest"))
-    ended = int(ends > 0)
-    logs = F.col("logs") + F.coalesce("logs_rest", F.lit(0.0)) + float(np.log10(ends + 1))
-    return scored.drop("rest").join(left, "row", "left").select(
-        F.col("id").alias(id_col), "n_tokens",
-        (F.col("known") + F.coalesce("known_rest", F.lit(0)) + ended).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (logs - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"), "score")
+    scored = rows.mapInArrow(run, f"id {id_type}, n_tokens long, known double, logs double, "
+                                  "weight double, rest array<struct<key:long,spelled:float>>")
+    scored = saved(scored.withColumn("row", F.monotonically_increasing_id()))
+    looked_up = (scored.select("row", F.inline("rest")).join(model.drop("n"), "key", "left")
+                 .groupBy("row").agg(F.count_if(F.col("seen") > 0).alias("more_known"),
+                                     F.sum(F.log10(F.col("seen") + 1)).alias("more_logs"),
+                                     F.sum(F.coalesce("weight", "spelled")).alias("more_weight")))
+    rows = scored.drop("rest").join(looked_up, "row", "left").na.fill(0, ["more_known", "more_logs", "more_weight"])
+    base = (F.col("logs") + F.col("more_logs")
+            - F.col("n_tokens") * float(np.log10(total + distinct + 1)))
+    return rows.select(
+        F.col("id").alias(id_col), "n_tokens", (F.col("known") + F.col("more_known")).cast("long").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (base + F.col("weight") + F.col("more_weight")).alias("score"))
 
 
 def run_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
-"""Base scores against a plain computation, and the tree on held-out texts."""
+"""Both scores against plain computations, and the tree on held-out texts."""
 
 import math
 import random
 import re
 import zlib
 from collections import Counter
+from functools import lru_cache
 
-from lakeloom.llm.suffix_tree_lm import run_likelihood, score_likelihood
+from lakeloom.llm import suffix_tree_lm
+from lakeloom.llm.suffix_tree_lm import DEPTH, KEEP, PULL, SPELLED, run_likelihood, score_likelihood
 
 
 def words(text):
@@ -30,10 +32,89 @@ def check(spark, folder):
     return rows
 
 
+def spelled(word):
+    """Each byte of a word and the space after it, with the bytes before."""
+    data = b" " * SPELLED + (" " if word is None else word).encode() + b" "
+    return [(data[i - SPELLED:i], data[i]) for i in range(SPELLED, len(data))]
+
+
+def plain_tree(texts):
+    """Probability of a symbol after a context, from the longest retained suffix."""
+    counts = [Counter() for _ in range(DEPTH + 2)]
+    for text in texts:
+        symbols = (*words(text), None)
+        for size in range(1, DEPTH + 2):
+            counts[size].update(symbols[i:i + size] for i in range(len(symbols) - size + 1))
+    size = sum(counts[1].values()) + len(counts[1]) + 1
+    spelling = Counter()
+    for (word,), n in counts[1].items():
+        for before, byte in spelled(word):
+            for k in range(SPELLED + 1):
+                spelling[before[SPELLED - k:], byte] += n
+                spelling[before[SPELLED - k:]] += n
+    followers = {}
+    for longer in counts[2:]:
+        for run, n in longer.items():
+            if n > 1:
+                followers.setdefault(run[:-1], {})[run[-1]] = n
+
+    @lru_cache(None)
+    def left(context):
+        """Share that a context leaves to its suffix; None if it is not retained."""
+        after, total = followers.get(context), counts[len(context)][context]
+        if not after:
+            return None
+        shares = {s: p(s, context[1:]) for s in after}
+        once = total - sum(after.values())
+        gain = sum(n * math.log(n / total / shares[s]) for s, n in after.items())
+        if once:
+            gain += once * math.log(once / total / max(1 - sum(shares.values()), 1e-9))
+        return (once + PULL) / (total + PULL) if gain > KEEP else None
+
+    @lru_cache(None)
+    def p(symbol, context):
+        if not context and not counts[1][(symbol,)]:
+            share = 1 / size
+            for before, byte in spelled(symbol):
+                one = 1 / 256
+                for k in range(SPELLED + 1):
+                    one = (spelling[before[SPELLED - k:], byte] + PULL * one) / (spelling[before[SPELLED - k:]] + PULL)
+                share *= one
+            return share
+        if not context:
+            return (counts[1][(symbol,)] + 1) / size
+        rest = left(context)
+        shorter = p(symbol, context[1:])
+        if rest is None:
+            return shorter
+        return followers[context].get(symbol, 0) / (counts[len(context)][context] + PULL) + rest * shorter
+
+    return p
+
+
+def test_scores_equal_a_plain_tree(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect()
+    p = plain_tree([text for doc, text in docs if zlib.crc32(str(doc).encode()) % 7 != 2])
+    scores = {r.doc_id: r.score for r in run_likelihood(spark, sf0001).collect()}
+    for doc, text in docs:
+        symbols = (*words(text), None)
+        expected = sum(math.log10(p(s, symbols[max(0, i - DEPTH):i])) for i, s in enumerate(symbols))
+        assert math.isclose(scores[doc], expected, rel_tol=1e-6), doc
+
+
+def test_rare_runs_are_looked_up(spark, sf0001, monkeypatch):
+    whole = {r.doc_id: r.score for r in run_likelihood(spark, sf0001).collect()}
+    monkeypatch.setattr(suffix_tree_lm, "SENT", 50)
+    joined = {r.doc_id: r.score for r in run_likelihood(spark, sf0001).collect()}
+    assert all(math.isclose(whole[doc], joined[doc], rel_tol=1e-9) for doc in whole)
+
+
 def test_documents(spark, sf0001):
     rows = check(spark, sf0001)
-    assert any(r.held_out for r in rows)
+    # The base does not spell unknown words, so only texts without them compare.
+    held = [r for r in rows if r.held_out and r.n_known == r.n_tokens]
     assert all(r.score < 0 and math.isfinite(r.score) for r in rows)
+    assert held and sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
 def test_held_out_text_is_likelier_than_its_shuffled_letters(spark, sf0001):
