@@ -178,8 +178,9 @@ def _grow(counts: DataFrame, shorter: DataFrame, length: int) -> tuple[DataFrame
     """One more level of the tree from ``counts(before, after, n)`` of runs seen twice or more.
 
     ``shorter(key, n, p)`` holds the runs one word shorter and the probability of
-    their last word after the others. Returns the same of the longer runs, and
-    ``(key, n, weight)`` of the retained contexts and what follows them.
+    their last word after the others. Returns the same of the longer runs with their
+    ``weight`` (null after a context not retained), and ``(key, n, weight)`` of the
+    retained contexts.
     """
     runs = saved(counts.join(shorter.select(F.col("key").alias("after"), F.col("p").alias("q")), "after"))
     contexts = runs.groupBy("before").agg(
@@ -189,14 +190,13 @@ def _grow(counts: DataFrame, shorter: DataFrame, length: int) -> tuple[DataFrame
     once = F.col("total") - F.col("again")
     others = F.when(once > 0, once * F.log(once / (F.col("total") * F.greatest(1 - F.col("q"), F.lit(1e-9)))))
     gain = F.col("gain") - F.col("again") * F.log("total") + F.coalesce(others, F.lit(0.0))
-    retained = contexts.where(gain > KEEP).select(
-        "before", "total", ((once + PULL) / (F.col("total") + PULL)).alias("left"))
+    retained = saved(contexts.where(gain > KEEP).select(
+        "before", "total", ((once + PULL) / (F.col("total") + PULL)).alias("left")))
     placed = runs.join(retained, "before", "left").select(
         _run_key(length).alias("key"), "n", "q", "left",
         F.coalesce(F.col("n") / (F.col("total") + PULL) + F.col("left") * F.col("q"), "q").alias("p"))
-    weights = placed.where("left IS NOT NULL").selectExpr("key", "n", "log10(p / (left * q)) AS weight")
-    return placed.select("key", "n", "p"), weights.unionByName(
-        retained.selectExpr("before AS key", "total AS n", "log10(left) AS weight"))
+    return (placed.selectExpr("key", "n", "p", "log10(p / (left * q)) AS weight"),
+            retained.selectExpr("before AS key", "total AS n", "log10(left) AS weight"))
 
 
 def _learn(texts: DataFrame) -> tuple[DataFrame, list[tuple[np.ndarray, ...]], int, int]:
@@ -214,8 +214,11 @@ def _learn(texts: DataFrame) -> tuple[DataFrame, list[tuple[np.ndarray, ...]], i
     for length in range(2, DEPTH + 2):
         if length > 2:
             longer = _count(texts, (length,), known.select("key")).where("n > 1")
-        known, weights = _grow(longer, known, length)
-        parts.append(weights.selectExpr("key", "0L AS seen", "weight", "n"))
+        known, contexts = _grow(longer, known, length)
+        if length <= DEPTH:  # the next level reads it several times
+            known = saved(known)
+        parts += [part.selectExpr("key", "0L AS seen", "weight", "n")
+                  for part in (known.where("weight IS NOT NULL"), contexts)]
     model = reduce(DataFrame.unionByName, parts).groupBy("key").agg(
         F.sum("seen").alias("seen"), F.sum("weight").alias("weight"), F.max("n").alias("n"))
     tables = _byte_tables(spelling["after"].to_numpy(), spelling["n"].to_numpy())
