@@ -30,6 +30,8 @@ CHARACTER_CLASSES = [r"[A-Z]+", r"[0-9]+", r"[.,;:'\"!?()-]+", r"[#*$%&|<>]+",
 
 #: Words that a repeat must span to count.
 REPEAT_WINDOW = 8
+#: Parts into which the rows of one language are dealt for a join.
+SHARES = 256
 
 
 def _held(df: DataFrame, **columns: Column) -> DataFrame:
@@ -118,9 +120,16 @@ def _references(measured: DataFrame) -> DataFrame:
         total("chars", len(CHARACTER_CLASSES) + 2), total("terms", len(COMMON_WORDS) + 1))
 
 
+def _join_language(measured: DataFrame, per_language: DataFrame, lang_col: str) -> DataFrame:
+    """Join one row per language; the rows of a language are dealt over ``SHARES`` tasks."""
+    share = F.pmod(F.xxhash64("doc_id", "n_words", "word_chars"), F.lit(SHARES)).cast("int")
+    copies = per_language.withColumn("of_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return measured.withColumn("share", share).join(
+        copies, (F.col("share") == F.col("of_share")) & F.col("lang").eqNullSafe(F.col(lang_col)))
+
+
 def _with_distances(measured: DataFrame, references: DataFrame) -> DataFrame:
-    # One row per language: Spark broadcasts it when its measured size allows.
-    joined = measured.join(references, F.col("lang").eqNullSafe(F.col("ref_lang")), "left")
+    joined = _join_language(measured, references, "ref_lang")
     return joined.select(
         *measured.columns, jensen_shannon(F.col("chars"), F.col("all_chars")).alias("char_distance"),
         jensen_shannon(F.col("terms"), F.col("all_terms")).alias("term_distance"))
@@ -131,7 +140,7 @@ def _central_references(measured: DataFrame) -> DataFrame:
     placed = _with_distances(measured, _references(measured))
     middle = placed.groupBy(F.col("lang").alias("middle_lang")).agg(
         F.percentile_approx("char_distance", 0.5).alias("middle"))
-    near = placed.join(middle, F.col("lang").eqNullSafe(F.col("middle_lang")))
+    near = _join_language(placed, middle, "middle_lang")
     return _references(near.where(F.col("char_distance") <= F.col("middle")))
 
 
