@@ -17,7 +17,6 @@ lost, and few pairs of a large group need their whole sets.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import reduce
 from operator import add
@@ -43,8 +42,6 @@ ROUNDS = 4
 #: 64-bit words of parity marks per set.
 MARK_WORDS = 16
 
-_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -53,20 +50,52 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+#: Bytes of a word up to which it is hashed together with all others of its text.
+SHORT_WORD = 256
+_IN_WORD = ~np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_BYTE = np.random.default_rng(8).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BYTE[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
+#: Odd factors that tell the places of a shingle's words apart.
+_PLACE = _mixed(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
+_POWER = np.multiply.accumulate(np.full(SHORT_WORD, 0xD1342543DE82EF95, np.uint64))
+
+
+def _word_hashes(text: bytes) -> np.ndarray:
+    """One polynomial hash per word, ASCII letters in lower case."""
+    data = np.frombuffer(text, np.uint8)
+    inside = np.zeros(len(data) + 2, np.int8)
+    inside[1:-1] = _IN_WORD.take(data)
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    start, end = edges[::2], edges[1::2]
+    if not len(start):
+        return np.empty(0, np.uint64)
+    size = end - start
+    first = np.cumsum(size) - size
+    place = np.minimum(np.arange(first[-1] + size[-1]) - np.repeat(first, size), SHORT_WORD - 1)
+    letters = data[inside[1:-1].view(bool)]
+    hashes = np.add.reduceat(_BYTE.take(letters) * _POWER.take(place), first)
+    for i in np.flatnonzero(size > SHORT_WORD):
+        hashes[i] = xxhash.xxh3_64_intdigest(text[start[i]:end[i]].lower())
+    return hashes
+
+
 def shingles(text: str | None) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the 5-word shingles, ASCII letters in lower case.
 
     A text of fewer words is one shingle, a text without words has none.
     """
-    words = _WORD.findall((text or "").encode().lower())
-    if not words:
-        return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    width = min(SHINGLE_WORDS, len(words))
-    rolled = np.full(len(words) - width + 1, width, np.uint64)
+    hashes = _word_hashes((text or "").encode())
+    if not len(hashes):
+        return hashes
+    hashes = _mixed(hashes)
+    width = min(SHINGLE_WORDS, len(hashes))
+    n = len(hashes) - width + 1
+    rolled = np.full(n, width, np.uint64)
     for i in range(width):
-        rolled = _mixed(rolled * _MIX + hashes[i:i + len(rolled)])
-    return np.unique(rolled)
+        rolled += hashes[i:i + n] * _PLACE[i]
+    rolled = _mixed(rolled)
+    rolled.sort()
+    return rolled[np.append(True, rolled[1:] != rolled[:-1])]
 
 
 def prefix_length(n: int) -> int:
@@ -140,17 +169,22 @@ def _lists(parts: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.uint64), *parts]).view(np.int64))
 
 
-def _marks(tokens: np.ndarray) -> np.ndarray:
+def _marks(tokens: np.ndarray, words: int = MARK_WORDS) -> np.ndarray:
     """One bit per bin of tokens: whether the set has an odd number of them.
 
     Bits in which two sets differ are bins with a token that only one has.
     """
-    bins = np.bincount((tokens % np.uint64(64 * MARK_WORDS)).view(np.int64), minlength=64 * MARK_WORDS)
+    bins = np.bincount((tokens % np.uint64(64 * words)).view(np.int64), minlength=64 * words)
     return np.packbits((bins & 1).astype(bool)).view(np.uint64)
 
 
+def _fine_marks(tokens: np.ndarray) -> np.ndarray:
+    """Marks that grow with the set, by powers of two, to two bins a token or more."""
+    return _marks(tokens, max(MARK_WORDS, 1 << (len(tokens) // 32).bit_length()))
+
+
 def _sketches(docs: DataFrame, common: Broadcast) -> DataFrame:
-    """``(node, second, marks)``: prefixes under the second order, parities of the whole sets."""
+    """``(node, second, marks, fine)``: prefixes under the second order, parities of the whole sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, counts = common.value
         for whole in batches:
@@ -158,10 +192,11 @@ def _sketches(docs: DataFrame, common: Broadcast) -> DataFrame:
                 sets = [shingles(text.as_py()) for text in whole.slice(start, 1000).column(0)]
                 second = [_prefix(s, tokens, counts, 1) for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [_nodes(sets), _lists(second), _lists(list(map(_marks, sets)))],
-                    names=["node", "second", "marks"])
+                    [_nodes(sets), *map(_lists, (second, list(map(_marks, sets)), list(map(_fine_marks, sets))))],
+                    names=["node", "second", "marks", "fine"])
 
-    return docs.select("text").mapInArrow(run, "node long, second array<long>, marks array<long>")
+    return docs.select("text").mapInArrow(
+        run, "node long, second array<long>, marks array<long>, fine array<long>")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -195,6 +230,24 @@ def _apart(a: Column, b: Column) -> Column:
                         for i in range(MARK_WORDS)))
 
 
+def _finely_apart(pairs: DataFrame, marks: DataFrame) -> DataFrame:
+    """Add ``apart`` to ``pairs(a, b, ...)``: the same by fine marks, which long sets don't fill up.
+
+    Sets that can link differ in size by less than half, so at most one of
+    two marks is longer, and twice as long: its halves are folded together.
+    """
+    left, right = (marks.select(F.col("node").alias(x), F.col("fine").alias(f"{x}_fine")) for x in "ab")
+    size = F.least(F.size("a_fine"), F.size("b_fine"))
+
+    def folded(fine: str) -> Column:
+        halves = F.zip_with(F.slice(fine, 1, size), F.slice(fine, size + 1, size), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(fine) > size, halves).otherwise(F.col(fine))
+
+    differing = F.zip_with(folded("a_fine"), folded("b_fine"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(differing, F.lit(0), lambda total, n: total + n)
+    return pairs.join(left, "a").join(right, "b").select(*pairs.columns, apart.alias("apart"))
+
+
 def _near_marks(n_a: Column, n_b: Column, apart: Column) -> Column:
     """Whether sets of these sizes can link when so many tokens are in only one."""
     return (100 + PERCENT) * apart <= (100 - PERCENT) * (n_a + n_b)
@@ -260,7 +313,7 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     spokes = saved(groups.join(centers, "token").select(
         F.col("c.node").alias("center"), F.col("c.n").alias("center_n"), F.col("c.open").alias("center_open"),
         "node", "n", "open").distinct())
-    marks = sketches.join(size.select("node", "doc_id"), "node").select("node", "doc_id", "marks")
+    marks = sketches.join(size.select("node", "doc_id"), "node").select("node", "doc_id", "marks", "fine")
     return _classes(docs, rows, spokes, saved(marks)).withColumnRenamed("doc_id", id_col)
 
 
@@ -276,9 +329,7 @@ def _classes(docs: DataFrame, rows: DataFrame, spokes: DataFrame, marks: DataFra
     room = F.least(F.greatest("center_open", "open"), "center_n", "n")
     pairs = spokes.where((F.col("node") != F.col("center")) & _bound(F.col("center_n"), F.col("n"), room)).select(
         F.col("center").alias("a"), F.col("node").alias("b"), F.col("center_n").alias("a_n"), F.col("n").alias("b_n"))
-    left, right = (marks.select(F.col("node").alias(x), F.col("marks").alias(f"{x}_marks")) for x in "ab")
-    pairs = saved(pairs.join(left, "a").join(right, "b").select(
-        "a", "b", "a_n", "b_n", _apart(F.col("a_marks"), F.col("b_marks")).alias("apart")))
+    pairs = saved(_finely_apart(pairs, marks))
     near = _near_marks(F.col("a_n"), F.col("b_n"), F.col("apart"))
     close = pairs.where(near).select("a", "b")
     compared = _compared(close, _whole_sets(docs, marks, close))
@@ -305,7 +356,10 @@ def _classes(docs: DataFrame, rows: DataFrame, spokes: DataFrame, marks: DataFra
                     & (F.col("a.least") - F.col("b.most") <= reach) & (F.col("b.least") - F.col("a.most") <= reach)
                     & _bound(F.col("a.n"), F.col("b.n"), F.least(F.greatest("a.open", "b.open"), "a.n", "b.n"))
                     & _near_marks(F.col("a.n"), F.col("b.n"), _apart(F.col("a.marks"), F.col("b.marks"))))
-    across = saved(across.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
+    across = across.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"),
+                           F.col("a.n").alias("a_n"), F.col("b.n").alias("b_n")).distinct()
+    across = saved(_finely_apart(across, marks).where(
+        _near_marks(F.col("a_n"), F.col("b_n"), F.col("apart"))).select("a", "b"))
     more = _compared(across, _whole_sets(docs, marks, across)).where("linked").select("a", "b")
     if not more.isEmpty():
         classes = connected_components(links.union(more))
