@@ -61,6 +61,19 @@ def test_longer_version_of_a_popular_text(spark):
     assert sorted(map(tuple, link_near_copies(docs).collect())) == plain_classes(rows)
 
 
+def test_long_texts_of_sizes_with_different_marks(spark):
+    """Links at the limit and just beyond it, between sets whose parity marks differ in length."""
+    rows = []
+    for size in (480, 500, 1000, 2040):
+        base = [f"b{size}_{i}" for i in range(size)]
+        most = (size - 4) * 100 // 75 - (size - 4)  # words that can be added before the link is lost
+        for added in (0, most, most + 1):
+            rows.append((len(rows), " ".join(base + [f"n{size}_{added}_{i}" for i in range(added)])))
+    rows += [(100, "X" * 400 + " a b c d e"), (101, "x" * 400 + " A b c d e"), (102, "x" * 401 + " a b c d e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, link_near_copies(docs).collect())) == plain_classes(rows)
+
+
 def test_documents(spark, sf0001):
     rows = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect()
     assert sorted(map(tuple, run_near_copies(spark, sf0001).collect())) == plain_classes(rows)
