@@ -167,11 +167,15 @@ def _listed(spans: Column) -> Column:
         ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _count_of(kind: int) -> Column:
+    # One parameter only: a second one would be the span's place in the array.
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
 def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per pattern, a digest of the pattern matches and all spans of every document."""
     scanned = scan_secrets(read_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long")
-              .alias(f"n_{rule[0]}") for kind, rule in enumerate(BASE_RULES)]
+    counts = [_count_of(kind).alias(f"n_{rule[0]}") for kind, rule in enumerate(BASE_RULES)]
     base = F.filter("spans", lambda s: s["kind"] < len(BASE_RULES))
     return scanned.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"),
                           _listed(F.col("spans")).alias("spans"))

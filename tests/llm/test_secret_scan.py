@@ -44,6 +44,15 @@ def test_base_spans_equal_a_plain_search(spark, sf0001, tmp_path):
             assert row.base_sha256 == expected(docs[row.doc_id]), docs[row.doc_id]
 
 
+def test_spans_are_counted_by_kind(spark, tmp_path):
+    """The credentials are made up."""
+    digest, access = "deadbeef" * 3, "AKIA" + "A1B2C3D4E5F6G7H8"
+    texts = [f"{digest} then {digest}", f'token = "{digest}"', f"{access} {access} {digest}", "token=abcdef", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = run_secret_scan(spark, str(tmp_path)).orderBy("doc_id").select("n_assign", "n_access", "n_hex").collect()
+    assert [tuple(row) for row in rows] == [(0, 0, 2), (1, 0, 1), (0, 2, 1), (1, 0, 0), (0, 0, 0)]
+
+
 def test_random_strings_are_told_from_identifiers(spark):
     pick = random.Random(4)
     chars = string.ascii_letters + string.digits
