@@ -6,11 +6,11 @@ ranks or joins counts only, never tokens.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.decoding import decode_utf8
-from lakeloom.functions.tokenizers import tokenize_ascii, tokenize_unicode
+from lakeloom.functions.tokenizers import UNICODE_TOKEN, tokenize_ascii, tokenize_unicode
 from lakeloom.operators.relational import top_k_per_group
 from lakeloom.plans.files import file_word_counts
 from lakeloom.sources.tables import read_table
@@ -23,11 +23,12 @@ def keywords_per_file(lines: DataFrame, k: int = 10) -> DataFrame:
     over those that have the word, to six decimals. Words are in lower case; ties
     go to the smaller word, and a line delivered again changes nothing.
     """
-    counts = file_word_counts(lines).groupBy("file_path", F.lower("word").alias("word")).agg(
-        F.sum("count").alias("count"))
-    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
-    total = counts.select(F.count_distinct("file_path").alias("all_files"))
-    scored = counts.join(files, "word").crossJoin(total).withColumn(
+    # A window counts the files of a word where its counts already are. A join would
+    # count all words once more. A word has at most one row a file there.
+    counts = file_word_counts(lines, lower=True).withColumn(
+        "files", F.count(F.lit(1)).over(Window.partitionBy("word")))
+    total = lines.where(F.col("body").rlike(UNICODE_TOKEN)).select(F.count_distinct("file_path").alias("all_files"))
+    scored = counts.crossJoin(total).withColumn(
         "score", F.round(F.col("count") * F.log(F.col("all_files") / F.col("files")), 6))
     ranked = top_k_per_group(scored, "file_path", "score", "word", k)
     return ranked.select("file_path", "rank", "word", "count", "files", "score")

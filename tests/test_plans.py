@@ -4,6 +4,7 @@ count, pushdown, pre-shuffle group limits and broadcasts where intended."""
 from lakeloom.plans import files as fl
 from lakeloom.plans import messages as ms
 from lakeloom.plans import users as us
+from lakeloom.plans import word_statistics as ws
 from lakeloom.plans import wordcount as wc
 
 
@@ -33,6 +34,12 @@ def test_per_file_top_k_limits_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_keywords_cut_the_text_into_words_once(spark, sf001):
+    plan = plan_of(ws.run_keywords_per_file(spark, sf001))
+    assert plan.count("Generate explode") == 1
+    assert plan.count("Exchange hashpartitioning(word") == 1
+
+
 def test_top_word_per_window_combines_partially(spark, sf001):
     plan = plan_of(ms.run_top_word_per_window(spark, sf001))
     assert "partial_min" in plan and "Window [" not in plan
