@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from lakeloom.plans.files import (decode_file_events, file_word_counts)
 from lakeloom.plans.users import USER_FIELDS, classify_user_lines, with_export_day
-from lakeloom.session import fresh_dir
+from lakeloom.session import fresh_dir, small_shuffle_parts
 from lakeloom.sources.files import lines_with_offsets
 from lakeloom.sources.tables import read_table
 from lakeloom.streaming.messages import run_to_completion, start_sink, table_stream
@@ -132,9 +132,11 @@ def event_triggered_counts_batch(read_lines: Callable[[], DataFrame], output: st
         (decoded.where(~F.col("ok")).select("event_id", "publish_ts", "data")
          .write.mode("overwrite").parquet(f"{rejected}/batch_id={batch_id}"))
         named = decoded.where("ok").select(F.col("uri").alias("file_path")).distinct()
-        chosen = read_lines().join(named, "file_path", "left_semi")
+        lines = read_lines()
+        chosen = lines.join(named, "file_path", "left_semi")
         counts = file_word_counts(chosen).withColumnRenamed("file_path", "uri")
-        counts.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        with small_shuffle_parts(lines.sparkSession, lines.count()):
+            counts.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
     return step
 
 

@@ -2,6 +2,7 @@ import pytest
 
 from lakeloom.plans import files as batch_files
 from lakeloom.plans import users as us
+from lakeloom.session import ROWS_PER_PART, small_shuffle_parts
 from lakeloom.streaming import files as sf
 from lakeloom.streaming import messages as sm
 from tests.oracle import assert_same_rows, duck_rows
@@ -127,3 +128,14 @@ def test_message_stream_maps_source_columns(spark, tmp_path):
     run_to_completion(start_sink(stream, str(tmp_path / "ck"), path=out, available_now=True))
     rows = spark.read.parquet(out).collect()
     assert [(r.message_id, bytes(r.data)) for r in rows] == [("1", b"hello")]
+
+
+def test_shuffle_parts_grow_in_number_with_the_rows(spark):
+    """A part never gets more rows, and the session's own settings come back."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = int(spark.conf.get(setting))
+    with small_shuffle_parts(spark, 5 * usual * ROWS_PER_PART):
+        assert int(spark.conf.get(setting)) == 5 * usual
+    with small_shuffle_parts(spark, 1):
+        assert int(spark.conf.get(setting)) == usual
+    assert int(spark.conf.get(setting)) == usual
