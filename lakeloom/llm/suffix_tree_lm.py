@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.llm.tables import read_table
-from lakeloom.session import saved
+from lakeloom.session import passing_steps, saved
 
 #: Most words in a context.
 DEPTH = 2
@@ -174,7 +174,8 @@ def _count(texts: DataFrame, lengths: tuple[int, ...], shorter: DataFrame | None
     return counted.groupBy("before", "after").agg(F.sum("n").alias("n"))
 
 
-def _grow(counts: DataFrame, shorter: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+def _grow(counts: DataFrame, shorter: DataFrame, length: int,
+          keep: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """One more level of the tree from ``counts(before, after, n)`` of runs seen twice or more.
 
     ``shorter(key, n, p)`` holds the runs one word shorter and the probability of
@@ -182,7 +183,7 @@ def _grow(counts: DataFrame, shorter: DataFrame, length: int) -> tuple[DataFrame
     ``weight`` (null after a context not retained), and ``(key, n, weight)`` of the
     retained contexts.
     """
-    runs = saved(counts.join(shorter.select(F.col("key").alias("after"), F.col("p").alias("q")), "after"))
+    runs = keep(counts.join(shorter.select(F.col("key").alias("after"), F.col("p").alias("q")), "after"))
     contexts = runs.groupBy("before").agg(
         F.sum("n").alias("again"), F.sum("q").alias("q"), F.sum(F.expr("n * ln(n / q)")).alias("gain"))
     contexts = contexts.join(shorter.select(F.col("key").alias("before"), F.col("n").alias("total")), "before")
@@ -190,7 +191,7 @@ def _grow(counts: DataFrame, shorter: DataFrame, length: int) -> tuple[DataFrame
     once = F.col("total") - F.col("again")
     others = F.when(once > 0, once * F.log(once / (F.col("total") * F.greatest(1 - F.col("q"), F.lit(1e-9)))))
     gain = F.col("gain") - F.col("again") * F.log("total") + F.coalesce(others, F.lit(0.0))
-    retained = saved(contexts.where(gain > KEEP).select(
+    retained = keep(contexts.where(gain > KEEP).select(
         "before", "total", ((once + PULL) / (F.col("total") + PULL)).alias("left")))
     placed = runs.join(retained, "before", "left").select(
         _run_key(length).alias("key"), "n", "q", "left",
@@ -202,9 +203,16 @@ def _grow(counts: DataFrame, shorter: DataFrame, length: int) -> tuple[DataFrame
 def _learn(texts: DataFrame) -> tuple[DataFrame, list[tuple[np.ndarray, ...]], int, int]:
     """``(key, seen, weight, n)`` of the tree, byte tables, the tokens of ``texts`` and the distinct ones.
 
-    ``seen`` is the count of a single word and 0 for longer runs.
+    ``seen`` is the count of a single word and 0 for longer runs. Once the tree is
+    saved, the steps that led to it are removed.
     """
-    counts = saved(_count(texts, (1, 2)).where(F.col("before").isin(_SINGLE, _BYTES) | (F.col("n") > 1)))
+    with passing_steps(texts.sparkSession) as keep:
+        return _build(texts, keep)
+
+
+def _build(texts: DataFrame, keep: Callable[[DataFrame], DataFrame]
+           ) -> tuple[DataFrame, list[tuple[np.ndarray, ...]], int, int]:
+    counts = keep(_count(texts, (1, 2)).where(F.col("before").isin(_SINGLE, _BYTES) | (F.col("n") > 1)))
     words = counts.where(F.col("before") == _SINGLE).select(F.col("after").alias("key"), "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     known = words.withColumn("p", (F.col("n") + 1) / F.lit(float(total + distinct + 1)))
@@ -214,9 +222,9 @@ def _learn(texts: DataFrame) -> tuple[DataFrame, list[tuple[np.ndarray, ...]], i
     for length in range(2, DEPTH + 2):
         if length > 2:
             longer = _count(texts, (length,), known.select("key")).where("n > 1")
-        known, contexts = _grow(longer, known, length)
+        known, contexts = _grow(longer, known, length, keep)
         if length <= DEPTH:  # the next level reads it several times
-            known = saved(known)
+            known = keep(known)
         parts += [part.selectExpr("key", "0L AS seen", "weight", "n")
                   for part in (known.where("weight IS NOT NULL"), contexts)]
     model = reduce(DataFrame.unionByName, parts).groupBy("key").agg(

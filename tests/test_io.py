@@ -1,6 +1,7 @@
 """Sources and sinks: round trips, write-twice behaviour and reruns."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import types as T
 from lakeloom.plans import messages as ms
 from lakeloom.plans import users as us
 from lakeloom.plans import wordcount as wc
+from lakeloom.session import passing_steps, shared_dir
 from lakeloom.sinks.files import (read_count_lines, read_csv, write_count_lines,
                                   write_csv_single, write_run_stamped)
 from lakeloom.sinks.tables import (write_fanout, write_table_append,
@@ -221,3 +223,15 @@ def test_truncate_catalog_table_keeps_its_schema(spark):
     table = spark.table("users_city_loaded")
     assert table.schema["id"].dataType == T.IntegerType()
     assert [tuple(r) for r in table.collect()] == [(2, "C", "D", "f", "g", "q", "X")]
+
+
+def test_passing_steps_are_removed_with_nothing_else(spark):
+    def listed():
+        return set(os.listdir(shared_dir(spark).removeprefix("file:")))
+
+    before = listed()
+    with passing_steps(spark) as keep:
+        kept = keep(spark.range(5).where("id > 2"))
+        assert sorted(row.id for row in kept.collect()) == [3, 4]
+        assert len(listed() - before) == 1
+    assert listed() == before
