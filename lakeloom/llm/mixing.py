@@ -19,7 +19,7 @@ from lakeloom.session import saved
 
 
 #: Rounds of fitting between two looks at how far the targets are.
-ROUNDS_PER_JOB = 5
+ROUNDS_PER_LOOK = 5
 
 
 def coarse_topic(text: Column) -> Column:
@@ -55,14 +55,16 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], budget: float, rounds:
     raked = raked.fillna(0.0, [f"_{column}" for column in targets])
     sums = {column: F.sum("weight").over(Window.partitionBy(column)) for column in targets}
     gap = F.greatest(F.lit(0.0), *(F.abs(sums[column] - F.col(f"_{column}")) for column in targets))
-    for done in range(0, rounds, ROUNDS_PER_JOB):
-        for _ in range(min(ROUNDS_PER_JOB, rounds - done)):
-            for column in targets:
-                factor = F.col(f"_{column}") / F.nullif(sums[column], F.lit(0.0))
-                raked = raked.withColumn("weight", F.least(
-                    "tokens", F.coalesce(F.col("weight") * factor, F.lit(0.0))))
+    # A job per round: all have the same small plan, however many rounds it takes.
+    raked = saved(raked)
+    for done in range(1, rounds + 1):
+        for column in targets:
+            factor = F.col(f"_{column}") / F.nullif(sums[column], F.lit(0.0))
+            raked = raked.withColumn("weight", F.least(
+                "tokens", F.coalesce(F.col("weight") * factor, F.lit(0.0))))
         raked = saved(raked)
-        if (raked.select(gap.alias("gap")).agg(F.max("gap")).first()[0] or 0.0) <= tolerance * wanted:
+        if done % ROUNDS_PER_LOOK == 0 and (
+                raked.select(gap.alias("gap")).agg(F.max("gap")).first()[0] or 0.0) <= tolerance * wanted:
             break
     return raked.drop(*(f"_{column}" for column in targets))
 

@@ -2,15 +2,21 @@
 
 from pyspark.sql import functions as F
 
+from lakeloom.llm import mixing
 from lakeloom.llm.mixing import document_columns, mix_documents, rake, run_mixing
 
 
-def test_weights_meet_every_target(spark):
+def cells_and_targets(spark):
     cells = spark.createDataFrame(
         [("a", "x", 900.0), ("a", "y", 300.0), ("b", "x", 300.0), ("b", "y", 500.0), (None, "x", 50.0)],
         "source string, lang string, tokens double")
     targets = {"source": spark.createDataFrame([("a", 0.5), ("b", 0.45), (None, 0.05)], "source string, share double"),
                "lang": spark.createDataFrame([("x", 0.4), ("y", 0.6)], "lang string, share double")}
+    return cells, targets
+
+
+def test_weights_meet_every_target(spark):
+    cells, targets = cells_and_targets(spark)
     raked = rake(cells, targets, budget=0.4, rounds=30, tolerance=1e-4)
     for column, shares in targets.items():
         sums = dict(raked.groupBy(column).agg(F.sum("weight")).collect())
@@ -18,6 +24,15 @@ def test_weights_meet_every_target(spark):
             assert abs(sums[value] - share * 0.4 * 2050) < 0.5
 
 
+def test_no_plan_holds_more_than_one_round(spark, monkeypatch):
+    plans, save = [], mixing.saved
+    monkeypatch.setattr(mixing, "saved", lambda df: plans.append(
+        df._jdf.queryExecution().optimizedPlan().toString()) or save(df))
+    cells, targets = cells_and_targets(spark)
+    rake(cells, targets, budget=0.4, rounds=7, tolerance=0.0)
+    assert max(plan.count("Window [") for plan in plans) == len(targets)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(
         [(1, None, None, None, 0.5), (None, "a b", "s", "en", 0.5), (2, "a b c", "s", "en", 0.5),
