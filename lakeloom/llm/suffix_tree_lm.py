@@ -16,14 +16,11 @@ every worker; all others meet the documents in a join.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,23 +40,56 @@ SENT = 2_000_000
 #: Bits of the map that tells which runs can't be in a table; a full map only costs time.
 MAP_BITS = 1 << 27
 
-_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-_END = b" "  # no word holds a space
 _TEXTS = 1000  # texts that a worker looks at together
 _SINGLE, _BYTES = 0, 1  # stand in for the run before: a word alone, bytes of a word
-
-
-def _symbols(texts: pa.Array) -> tuple[Counter, np.ndarray, np.ndarray]:
-    """Counts of the words and ends of some texts, their hashes in order, and how many each text has."""
-    found, sizes = [], []
-    for text in texts:
-        words = _WORD.findall(text.as_py().encode().lower())
-        found.extend(words)
-        found.append(_END)
-        sizes.append(len(words) + 1)
-    counts = Counter(found)
-    hashes = {word: xxhash.xxh3_64_intdigest(word) for word in counts}
-    return counts, np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found)), np.array(sizes, np.int64)
+_END = np.uint64(0xD1B54A32D192ED03)  # the key of a text's end
+
+_IN_WORD = np.ones(256, bool)
+_IN_WORD[[9, 10, 11, 12, 13, 32]] = False
+_BYTE_KEYS = np.random.default_rng(6).integers(1, 1 << 63, 256, np.uint64)
+_BASE = 0x9E3779B97F4A7C15
+
+
+@lru_cache(maxsize=2)
+def _powers(base: int, size: int) -> np.ndarray:
+    powers = np.full(size, base, np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
+
+
+def _word_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every word: a polynomial of its bytes, then mixed."""
+    size = 1 << len(data).bit_length()  # few sizes, so that powers are there already
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_KEYS[data] * _powers(_BASE, size)[:len(data)], out=sums[1:])
+    keys = (sums[ends] - sums[starts]) * _powers(pow(_BASE, -1, 1 << 64), size)[starts]
+    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+        keys = (keys ^ (keys >> np.uint64(33))) * np.uint64(factor)
+    return keys ^ (keys >> np.uint64(33))
+
+
+def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Callable[[np.ndarray], list[bytes]]]:
+    """Keys of the words and ends of some texts in order, how many each text has, and what spells them."""
+    texts = [text.encode() for text in texts.to_pylist()]
+    joined = b" ".join([*texts, b""]).lower()
+    data = np.frombuffer(joined, np.uint8)
+    edges = np.flatnonzero(np.diff(_IN_WORD[data], prepend=False))
+    starts, ends = edges[::2], edges[1::2]
+    stops = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+    words = np.searchsorted(starts, stops)  # up to the end of each text
+    sizes = np.diff(words, prepend=0) + 1
+    last = np.cumsum(sizes) - 1
+    keys = np.full(len(starts) + len(texts), _END)
+    is_word = np.ones(len(keys), bool)
+    is_word[last] = False
+    keys[is_word] = _word_keys(data, starts, ends)
+    place = np.cumsum(is_word) - 1
+
+    def spell(at: np.ndarray) -> list[bytes]:
+        at, word = place[at], is_word[at]
+        return [joined[starts[i]:ends[i]] if w else b" " for i, w in zip(at.tolist(), word.tolist(), strict=True)]
+
+    return keys, sizes, spell
 
 
 def _byte_runs(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -143,13 +173,14 @@ def _count(texts: DataFrame, lengths: tuple[int, ...], shorter: DataFrame | None
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, _TEXTS):
-                words, keys, sizes = _symbols(whole.slice(start, _TEXTS).column(0))
+                keys, sizes, spell = _symbols(whole.slice(start, _TEXTS).column(0))
                 if 1 in lengths:
-                    runs, length = _byte_runs(list(words))
-                    runs, at = np.unique(runs, return_inverse=True)
-                    n = np.bincount(at, np.repeat(np.fromiter(words.values(), float), length)).astype(np.int64)
+                    _, first, n = np.unique(keys, return_index=True, return_counts=True)
+                    runs, length = _byte_runs(spell(first))
+                    runs = pa.table({"after": runs, "n": np.repeat(n, length)}).group_by(
+                        "after", use_threads=False).aggregate([("n", "sum")]).combine_chunks().to_batches()[0]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(runs), _BYTES)), pa.array(runs), pa.array(n)],
+                        [pa.array(np.full(len(runs), _BYTES)), runs["after"], runs["n_sum"]],
                         names=["before", "after", "n"])
                 room = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(keys))
                 before = np.full_like(keys, _SINGLE)
@@ -200,17 +231,18 @@ def _grow(counts: DataFrame, shorter: DataFrame, length: int,
             retained.selectExpr("before AS key", "total AS n", "log10(left) AS weight"))
 
 
-def _learn(texts: DataFrame) -> tuple[DataFrame, list[tuple[np.ndarray, ...]], int, int]:
+def _learn(texts: DataFrame, keep_tree: Callable[[DataFrame], DataFrame]
+           ) -> tuple[DataFrame, list[tuple[np.ndarray, ...]], int, int]:
     """``(key, seen, weight, n)`` of the tree, byte tables, the tokens of ``texts`` and the distinct ones.
 
     ``seen`` is the count of a single word and 0 for longer runs. Once the tree is
     saved, the steps that led to it are removed.
     """
     with passing_steps(texts.sparkSession) as keep:
-        return _build(texts, keep)
+        return _build(texts, keep, keep_tree)
 
 
-def _build(texts: DataFrame, keep: Callable[[DataFrame], DataFrame]
+def _build(texts: DataFrame, keep: Callable[[DataFrame], DataFrame], keep_tree: Callable[[DataFrame], DataFrame]
            ) -> tuple[DataFrame, list[tuple[np.ndarray, ...]], int, int]:
     counts = keep(_count(texts, (1, 2)).where(F.col("before").isin(_SINGLE, _BYTES) | (F.col("n") > 1)))
     words = counts.where(F.col("before") == _SINGLE).select(F.col("after").alias("key"), "n")
@@ -230,18 +262,20 @@ def _build(texts: DataFrame, keep: Callable[[DataFrame], DataFrame]
     model = reduce(DataFrame.unionByName, parts).groupBy("key").agg(
         F.sum("seen").alias("seen"), F.sum("weight").alias("weight"), F.max("n").alias("n"))
     tables = _byte_tables(spelling["after"].to_numpy(), spelling["n"].to_numpy())
-    return saved(model), tables, total, distinct
+    return keep_tree(model), tables, total, distinct
 
 
-def _most_frequent(model: DataFrame) -> tuple[np.ndarray, ...]:
-    """Keys, in order, counts and weights of at most ``SENT`` runs."""
+def _most_frequent(model: DataFrame) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, in order, counts and weights of at most ``SENT`` runs, after how often each occurs at least."""
     sizes = model.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().orderBy(F.desc("n")).toArrow()
     fits = np.cumsum(sizes["count"].to_numpy()) <= SENT
     least = int(sizes["n"].to_numpy()[fits].min()) if fits.any() else 1 << 62
     rows = model.where(F.col("n") >= least).select("key", "seen", "weight").toArrow()
     keys = rows["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], rows["seen"].to_numpy()[order], rows["weight"].to_numpy()[order]
+    seen = rows["seen"].to_numpy()[order]
+    seen = seen.astype(np.min_scalar_type(seen.max(initial=0)))  # every worker's host stores them
+    return least, keys[order], seen, rows["weight"].to_numpy()[order]
 
 
 def score_likelihood(docs: DataFrame, training: DataFrame, id_col: str = "doc_id",
@@ -252,25 +286,30 @@ def score_likelihood(docs: DataFrame, training: DataFrame, id_col: str = "doc_id
     Tokens are words and one end per text, ASCII letters in lower case. A word
     that training lacks counts as the one unknown word in the base, and is
     spelled in the tree. A null text counts as empty: one token, the end.
-    Repeated rows score alike. Without training texts nothing is known.
+    Repeated rows score alike. Without training texts nothing is known. Once the
+    scores are saved, the tree is removed.
     """
-    model, tables, total, distinct = _learn(training.select(F.coalesce(text_col, F.lit("")).alias("text")))
-    sent = docs.sparkSession.sparkContext.broadcast((tables, _key_map(model), *_most_frequent(model)))
+    with passing_steps(docs.sparkSession) as keep:
+        return saved(_score(docs, training, id_col, text_col, keep))
+
+
+def _score(docs: DataFrame, training: DataFrame, id_col: str, text_col: str,
+           keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    model, tables, total, distinct = _learn(training.select(F.coalesce(text_col, F.lit("")).alias("text")), keep)
+    least, *frequent = _most_frequent(model)
+    sent = docs.sparkSession.sparkContext.broadcast((tables, _key_map(model), *frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables, key_map, known, seen, weight = sent.value
         for whole in batches:
             for start in range(0, whole.num_rows, _TEXTS):
                 batch = whole.slice(start, _TEXTS)
-                words, keys, sizes = _symbols(batch.column(1))
+                keys, sizes, spell = _symbols(batch.column(1))
                 text = np.repeat(np.arange(len(sizes)), sizes)
                 room = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(keys))
-                hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-                new = np.flatnonzero(_found(known, seen, hashes) == 0)
-                listed = list(words)
-                spelled = _spelled([listed[i] for i in new], tables)
-                by = np.argsort(hashes[new])
-                spelling = hashes[new][by], spelled[by]
+                words, first = np.unique(keys, return_index=True)
+                new = _found(known, seen, words) == 0
+                spelling = words[new], _spelled(spell(first[new]), tables)
                 sums = np.zeros((3, len(sizes)))  # known words, their log10 counts, weights
                 rest = []
                 for length in range(1, DEPTH + 2):
@@ -302,8 +341,9 @@ def score_likelihood(docs: DataFrame, training: DataFrame, id_col: str = "doc_id
     id_type = rows.schema["id"].dataType.simpleString()
     scored = rows.mapInArrow(run, f"id {id_type}, n_tokens long, known double, logs double, "
                                   "weight double, rest array<struct<key:long,spelled:float>>")
-    scored = saved(scored.withColumn("row", F.monotonically_increasing_id()))
-    looked_up = (scored.select("row", F.inline("rest")).join(model.drop("n"), "key", "left")
+    scored = keep(scored.withColumn("row", F.monotonically_increasing_id()))
+    not_sent = model.where(F.col("n") < least).drop("n")
+    looked_up = (scored.select("row", F.inline("rest")).join(not_sent, "key", "left")
                  .groupBy("row").agg(F.count_if(F.col("seen") > 0).alias("more_known"),
                                      F.sum(F.log10(F.col("seen") + 1)).alias("more_logs"),
                                      F.sum(F.coalesce("weight", "spelled")).alias("more_weight")))

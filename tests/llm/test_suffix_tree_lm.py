@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 from functools import lru_cache
 
+from lakeloom import session
 from lakeloom.llm import suffix_tree_lm
 from lakeloom.llm.suffix_tree_lm import DEPTH, KEEP, PULL, SPELLED, run_likelihood, score_likelihood
 
@@ -109,6 +110,16 @@ def test_rare_runs_are_looked_up(spark, sf0001, monkeypatch):
     assert all(math.isclose(whole[doc], joined[doc], rel_tol=1e-9) for doc in whole)
 
 
+def test_nothing_but_the_scores_stays_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "shared_dir", lambda _: str(tmp_path))
+    kept = []
+    monkeypatch.setattr(suffix_tree_lm, "saved", lambda df: kept.append(df.columns) or session.saved(df))
+    docs = spark.createDataFrame([(1, "a b a b a b"), (2, "a b c")], "doc_id long, text string")
+    assert score_likelihood(docs, docs).count() == 2
+    assert kept == [["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]]
+    assert not list(tmp_path.rglob("*.parquet"))
+
+
 def test_documents(spark, sf0001):
     rows = check(spark, sf0001)
     # The base does not spell unknown words, so only texts without them compare.
