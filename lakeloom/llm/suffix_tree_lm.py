@@ -37,6 +37,10 @@ PULL = 1.0
 SPELLED = 3
 #: Most runs of words whose weights are sent to every worker.
 SENT = 2_000_000
+#: Parts of the runs to count, for each part that the texts come in.
+COUNT_PARTS = 8
+#: Parts in which the runs of the texts are looked up, to bound the disk that they take.
+LOOK_UPS = 2
 #: Bits of the map that tells which runs can't be in a table; a full map only costs time.
 MAP_BITS = 1 << 27
 
@@ -161,14 +165,47 @@ def _may_hold(key_map: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (key_map[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
 
 
+def _mixed(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run, good in its high bits for small numbers too."""
+    return (before * np.uint64(0xFF51AFD7ED558CCD) + after) * np.uint64(0xC4CEB9FE1A85EC53)
+
+
+def _packed(before: np.ndarray, after: np.ndarray, n: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Counted runs as one row for each part, their numbers as bytes."""
+    part = ((_mixed(before, after) >> np.uint64(32)) % np.uint64(parts)).astype(np.uint16)
+    order = np.argsort(part, kind="stable")
+    ends = np.append(0, np.cumsum(np.bincount(part, minlength=parts)))
+    columns = [pa.Array.from_buffers(pa.binary(), parts, [
+        None, pa.py_buffer((ends * values.itemsize).astype(np.int32)), pa.py_buffer(values[order])])
+        for values in (before, after, n.astype(np.int32))]
+    packed = pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), *columns],
+                                        names=["part", "before", "after", "n"])
+    return packed.filter(pa.array(np.diff(ends) > 0))
+
+
+def _repeated(packed: pa.Table) -> pa.Table:
+    """``(before, after, n)`` of one part in all; runs of words that occur once are left out."""
+    before, after, n = (np.frombuffer(b"".join(packed[name].to_pylist()), kind)
+                        for name, kind in (("before", np.uint64), ("after", np.uint64), ("n", np.int32)))
+    keys = _mixed(before, after)
+    order = np.argsort(keys)
+    first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    n = np.add.reduceat(n[order], first, dtype=np.int64)
+    before, after = before[order[first]], after[order[first]]
+    kept = (n > 1) | (before == _SINGLE) | (before == _BYTES)
+    return pa.table({"before": before[kept].view(np.int64), "after": after[kept].view(np.int64), "n": n[kept]})
+
+
 def _count(texts: DataFrame, lengths: tuple[int, ...], shorter: DataFrame | None = None) -> DataFrame:
-    """``(before, after, n)``: how often runs of some lengths occur.
+    """``(before, after, n)``: how often runs of some lengths occur; of several words, those seen twice or more.
 
     ``before`` is ``_SINGLE`` for single words, and ``_BYTES`` where ``after`` is a run of bytes.
+    Most runs occur once, so they are dealt out and counted many to a row.
 
     With ``shorter``, the keys of runs one word shorter, only runs made of two of those are sure to count.
     """
     likely = None if shorter is None else texts.sparkSession.sparkContext.broadcast(_key_map(shorter))
+    parts = min(COUNT_PARTS * max(1, texts.rdd.getNumPartitions()), 1 << 16)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -178,10 +215,9 @@ def _count(texts: DataFrame, lengths: tuple[int, ...], shorter: DataFrame | None
                     _, first, n = np.unique(keys, return_index=True, return_counts=True)
                     runs, length = _byte_runs(spell(first))
                     runs = pa.table({"after": runs, "n": np.repeat(n, length)}).group_by(
-                        "after", use_threads=False).aggregate([("n", "sum")]).combine_chunks().to_batches()[0]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(runs), _BYTES)), runs["after"], runs["n_sum"]],
-                        names=["before", "after", "n"])
+                        "after", use_threads=False).aggregate([("n", "sum")])
+                    after = runs["after"].to_numpy().view(np.uint64)
+                    yield _packed(np.full_like(after, _BYTES), after, runs["n_sum"].to_numpy(), parts)
                 room = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(keys))
                 before = np.full_like(keys, _SINGLE)
                 for length in range(1, max(lengths) + 1):
@@ -197,16 +233,15 @@ def _count(texts: DataFrame, lengths: tuple[int, ...], shorter: DataFrame | None
                     at = np.flatnonzero(wanted)
                     _, first, n = np.unique(keys[at], return_index=True, return_counts=True)
                     at = at[first]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(before[at].view(np.int64)), pa.array(after[at].view(np.int64)), pa.array(n)],
-                        names=["before", "after", "n"])
+                    yield _packed(before[at], after[at], n, parts)
 
-    counted = texts.mapInArrow(run, "before long, after long, n long")
-    return counted.groupBy("before", "after").agg(F.sum("n").alias("n"))
+    packed = texts.mapInArrow(run, "part int, before binary, after binary, n binary")
+    return packed.groupBy("part").applyInArrow(_repeated, "before long, after long, n long")
 
 
 def _grow(counts: DataFrame, shorter: DataFrame, length: int,
-          keep: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+          keep: Callable[[DataFrame], DataFrame], keep_tree: Callable[[DataFrame], DataFrame]
+          ) -> tuple[DataFrame, DataFrame]:
     """One more level of the tree from ``counts(before, after, n)`` of runs seen twice or more.
 
     ``shorter(key, n, p)`` holds the runs one word shorter and the probability of
@@ -222,7 +257,7 @@ def _grow(counts: DataFrame, shorter: DataFrame, length: int,
     once = F.col("total") - F.col("again")
     others = F.when(once > 0, once * F.log(once / (F.col("total") * F.greatest(1 - F.col("q"), F.lit(1e-9)))))
     gain = F.col("gain") - F.col("again") * F.log("total") + F.coalesce(others, F.lit(0.0))
-    retained = keep(contexts.where(gain > KEEP).select(
+    retained = keep_tree(contexts.where(gain > KEEP).select(
         "before", "total", ((once + PULL) / (F.col("total") + PULL)).alias("left")))
     placed = runs.join(retained, "before", "left").select(
         _run_key(length).alias("key"), "n", "q", "left",
@@ -235,34 +270,29 @@ def _learn(texts: DataFrame, keep_tree: Callable[[DataFrame], DataFrame]
            ) -> tuple[DataFrame, list[tuple[np.ndarray, ...]], int, int]:
     """``(key, seen, weight, n)`` of the tree, byte tables, the tokens of ``texts`` and the distinct ones.
 
-    ``seen`` is the count of a single word and 0 for longer runs. Once the tree is
-    saved, the steps that led to it are removed.
+    ``seen`` is the count of a single word and 0 for longer runs. A run that is
+    also a context has a row as each; its weights add up. The steps that lead to
+    a level of the tree are removed once that level is saved.
     """
-    with passing_steps(texts.sparkSession) as keep:
-        return _build(texts, keep, keep_tree)
-
-
-def _build(texts: DataFrame, keep: Callable[[DataFrame], DataFrame], keep_tree: Callable[[DataFrame], DataFrame]
-           ) -> tuple[DataFrame, list[tuple[np.ndarray, ...]], int, int]:
-    counts = keep(_count(texts, (1, 2)).where(F.col("before").isin(_SINGLE, _BYTES) | (F.col("n") > 1)))
-    words = counts.where(F.col("before") == _SINGLE).select(F.col("after").alias("key"), "n")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    known = words.withColumn("p", (F.col("n") + 1) / F.lit(float(total + distinct + 1)))
-    parts = [words.selectExpr("key", "n AS seen", "0D AS weight", "n")]
-    spelling = counts.where(F.col("before") == _BYTES).select("after", "n").toArrow()
-    longer = counts.where(~F.col("before").isin(_SINGLE, _BYTES))
     for length in range(2, DEPTH + 2):
-        if length > 2:
-            longer = _count(texts, (length,), known.select("key")).where("n > 1")
-        known, contexts = _grow(longer, known, length, keep)
-        if length <= DEPTH:  # the next level reads it several times
-            known = keep(known)
+        with passing_steps(texts.sparkSession) as keep:
+            if length == 2:
+                counts = keep(_count(texts, (1, 2)))
+                words = keep_tree(counts.where(F.col("before") == _SINGLE).select(F.col("after").alias("key"), "n"))
+                total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+                known = words.withColumn("p", (F.col("n") + 1) / F.lit(float(total + distinct + 1)))
+                parts = [words.selectExpr("key", "n AS seen", "0D AS weight", "n")]
+                spelling = counts.where(F.col("before") == _BYTES).select("after", "n").toArrow()
+                counts = counts.where(~F.col("before").isin(_SINGLE, _BYTES))
+            else:
+                counts = keep(_count(texts, (length,), known.select("key")))
+            known, contexts = _grow(counts, known, length, keep, keep_tree)
+            # The next level reads all runs, the tree those with a weight.
+            known = keep_tree(known if length <= DEPTH else known.where("weight IS NOT NULL"))
         parts += [part.selectExpr("key", "0L AS seen", "weight", "n")
                   for part in (known.where("weight IS NOT NULL"), contexts)]
-    model = reduce(DataFrame.unionByName, parts).groupBy("key").agg(
-        F.sum("seen").alias("seen"), F.sum("weight").alias("weight"), F.max("n").alias("n"))
     tables = _byte_tables(spelling["after"].to_numpy(), spelling["n"].to_numpy())
-    return keep_tree(model), tables, total, distinct
+    return reduce(DataFrame.unionByName, parts), tables, total, distinct
 
 
 def _most_frequent(model: DataFrame) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
@@ -270,7 +300,8 @@ def _most_frequent(model: DataFrame) -> tuple[int, np.ndarray, np.ndarray, np.nd
     sizes = model.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().orderBy(F.desc("n")).toArrow()
     fits = np.cumsum(sizes["count"].to_numpy()) <= SENT
     least = int(sizes["n"].to_numpy()[fits].min()) if fits.any() else 1 << 62
-    rows = model.where(F.col("n") >= least).select("key", "seen", "weight").toArrow()
+    rows = model.where(F.col("n") >= least).groupBy("key").agg(
+        F.sum("seen").alias("seen"), F.sum("weight").alias("weight")).toArrow()
     keys = rows["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     seen = rows["seen"].to_numpy()[order]
@@ -343,10 +374,16 @@ def _score(docs: DataFrame, training: DataFrame, id_col: str, text_col: str,
                                   "weight double, rest array<struct<key:long,spelled:float>>")
     scored = keep(scored.withColumn("row", F.monotonically_increasing_id()))
     not_sent = model.where(F.col("n") < least).drop("n")
-    looked_up = (scored.select("row", F.inline("rest")).join(not_sent, "key", "left")
-                 .groupBy("row").agg(F.count_if(F.col("seen") > 0).alias("more_known"),
-                                     F.sum(F.log10(F.col("seen") + 1)).alias("more_logs"),
-                                     F.sum(F.coalesce("weight", "spelled")).alias("more_weight")))
+    looked_up = []
+    for part in range(LOOK_UPS):
+        wanted, held = (rows.where(F.pmod("key", F.lit(LOOK_UPS)) == part)
+                        for rows in (scored.select("row", F.inline("rest")), not_sent))
+        looked_up.append(keep(wanted.join(held, "key", "left").groupBy("row").agg(
+            F.count_if(F.col("seen") > 0).alias("more_known"),
+            F.sum(F.log10(F.col("seen") + 1)).alias("more_logs"),
+            F.sum(F.coalesce("weight", "spelled")).alias("more_weight"))))
+    looked_up = reduce(DataFrame.union, looked_up).groupBy("row").agg(
+        *(F.sum(name).alias(name) for name in ("more_known", "more_logs", "more_weight")))
     rows = scored.drop("rest").join(looked_up, "row", "left").na.fill(0, ["more_known", "more_logs", "more_weight"])
     base = (F.col("logs") + F.col("more_logs")
             - F.col("n_tokens") * float(np.log10(total + distinct + 1)))

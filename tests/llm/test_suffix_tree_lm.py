@@ -120,6 +120,19 @@ def test_nothing_but_the_scores_stays_on_disk(spark, tmp_path, monkeypatch):
     assert not list(tmp_path.rglob("*.parquet"))
 
 
+def test_a_level_leaves_only_the_tree_on_disk(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "shared_dir", lambda _: str(tmp_path))
+    columns, count = [], suffix_tree_lm._count
+
+    def counted(texts, lengths, *shorter):
+        columns.append(sorted(spark.read.parquet(str(step)).columns for step in tmp_path.glob("steps-*/*")))
+        return count(texts, lengths, *shorter)
+
+    monkeypatch.setattr(suffix_tree_lm, "_count", counted)
+    run_likelihood(spark, sf0001)
+    assert columns == [[], [["before", "total", "left"], ["key", "n"], ["key", "n", "p", "weight"]]]
+
+
 def test_documents(spark, sf0001):
     rows = check(spark, sf0001)
     # The base does not spell unknown words, so only texts without them compare.
