@@ -37,8 +37,10 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: A token is common when this share of documents or more has it.
 COMMON_SHARE = 2e-4
-#: Parts in which pairs are compared, to bound the disk that their sets take.
+#: Most parts in which pairs are compared, to bound the disk that their sets take.
 ROUNDS = 4
+#: Pairs for which another part is worth its jobs.
+ROUND_PAIRS = 20_000
 #: 64-bit words of parity marks per set.
 MARK_WORDS = 16
 
@@ -256,11 +258,13 @@ def _near_marks(n_a: Column, n_b: Column, apart: Column) -> Column:
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add ``similarity`` to ``pairs(a, b, ...)``, and ``linked``.
 
-    Every pair carries a whole set through a shuffle. The pairs are compared in
+    Every pair carries a whole set through a shuffle. Many pairs are compared in up to
     ``ROUNDS`` parts, each with its own shuffle files, which are gone when the next begins.
+    Few are compared at once, as every job takes memory of Spark's driver.
     """
-    parts = [_compared_part(pairs.where(F.pmod(F.xxhash64("a", "b"), F.lit(ROUNDS)) == part), sets)
-             for part in range(ROUNDS)]
+    rounds = min(ROUNDS, 1 + pairs.count() // ROUND_PAIRS)
+    parts = [_compared_part(pairs.where(F.pmod(F.xxhash64("a", "b"), F.lit(rounds)) == part), sets)
+             for part in range(rounds)]
     return reduce(DataFrame.union, map(saved, parts))
 
 

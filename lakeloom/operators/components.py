@@ -14,6 +14,13 @@ def _with_least(links: DataFrame) -> DataFrame:
     return links.join(least, "a")
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node of distinct ``links(a, b)`` has one ``b``, or is one itself, but not both."""
+    ends = links.selectExpr("a AS node", "1 AS up", "0 AS down").union(links.selectExpr("b", "0", "1"))
+    ends = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return ends.where("up + down > 1").count() == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for the nodes of ``links(a, b)``; the smallest node names it.
 
@@ -24,12 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     gathers a node's partners, so a node with very many links stays cheap.
     """
     ends = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    stars, before = saved(ends.distinct()), None
-    while True:
-        now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
+    stars = saved(ends.distinct())
+    while not _are_stars(stars):
         both = stars.union(stars.select("b", "a"))
         larger = _with_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         smaller = _with_least(larger)

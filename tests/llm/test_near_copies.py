@@ -4,8 +4,10 @@ import random
 import re
 from itertools import combinations
 
-from lakeloom.operators.components import connected_components
+from lakeloom.llm import near_copies
 from lakeloom.llm.near_copies import link_near_copies, run_near_copies
+from lakeloom.operators import components
+from lakeloom.operators.components import connected_components
 
 
 def plain_classes(rows):
@@ -83,3 +85,16 @@ def test_components_of_a_chain(spark):
     chain = spark.range(60).selectExpr("id AS a", "id + 1 AS b").union(spark.createDataFrame([(99, 98)], "a long, b long"))
     found = dict(connected_components(chain).collect())
     assert found == {**dict.fromkeys(range(61), 0), 98: 98, 99: 98}
+
+
+def test_small_tables_take_few_steps(spark, monkeypatch):
+    steps = []
+    for module in (components, near_copies):
+        monkeypatch.setattr(module, "saved", lambda df, save=module.saved: steps.append(df) or save(df))
+    stars = spark.createDataFrame([(1, 5), (6, 1), (2, 3), (4, 4)], "a long, b long")
+    assert dict(connected_components(stars).collect()) == {1: 1, 5: 1, 6: 1, 2: 2, 3: 2}
+    assert len(steps) == 1
+    sets = spark.createDataFrame([(1, [1, 2, 3, 4]), (2, [1, 2, 3]), (3, [1, 9])], "node long, tokens array<long>")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a long, b long")
+    assert sorted(near_copies._compared(pairs, sets).collect()) == [(1, 2, 0.75, True), (1, 3, 0.2, False), (2, 3, 0.25, False)]
+    assert len(steps) == 2
