@@ -11,13 +11,15 @@ of its bytes, each after the ``SPELLED`` before it.
 The tree is a table that grows with the corpus. Every run of words has one
 weight: what it changes, in log10, against the shorter context. A text's score is
 the sum of the weights of all its runs. The most frequent ones (``SENT``) go to
-every worker; all others meet the documents in a join.
+every worker. For all others the documents' runs are dealt out, many to a row, to
+where the tree has their weights, and only sums come back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,12 +41,16 @@ SPELLED = 3
 SENT = 2_000_000
 #: Parts of the runs to count, for each part that the texts come in.
 COUNT_PARTS = 8
-#: Parts in which the runs of the texts are looked up, to bound the disk that they take.
-LOOK_UPS = 2
+#: Parts of the tree to look runs up in, for each part that the texts come in.
+TREE_PARTS = 4
+#: Shares of the texts that are scored one after the other, to bound the disk that their runs take.
+SHARES = 3
 #: Bits of the map that tells which runs can't be in a table; a full map only costs time.
 MAP_BITS = 1 << 27
 
-_TEXTS = 1000  # texts that a worker looks at together
+_TEXTS = 1000  # texts that a worker looks at together, a block
+_RUNS = 1_000_000  # runs of the tree that a worker deals out together
+_SLOTS = 21  # bits of a key that lead to its place among the most frequent
 _SINGLE, _BYTES = 0, 1  # stand in for the run before: a word alone, bytes of a word
 _END = np.uint64(0xD1B54A32D192ED03)  # the key of a text's end
 
@@ -170,22 +176,36 @@ def _mixed(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     return (before * np.uint64(0xFF51AFD7ED558CCD) + after) * np.uint64(0xC4CEB9FE1A85EC53)
 
 
-def _packed(before: np.ndarray, after: np.ndarray, n: np.ndarray, parts: int) -> pa.RecordBatch:
-    """Counted runs as one row for each part, their numbers as bytes."""
-    part = ((_mixed(before, after) >> np.uint64(32)) % np.uint64(parts)).astype(np.uint16)
+def _binary(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Numbers as bytes, one row up to each end."""
+    return pa.Array.from_buffers(pa.binary(), len(ends), [
+        None, pa.py_buffer((np.append(0, ends) * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+
+
+def _numbers(rows: pa.Table, name: str, kind: type) -> np.ndarray:
+    """The numbers of all rows that ``_binary`` made; null rows have none."""
+    return np.frombuffer(b"".join(rows[name].drop_null().to_pylist()), kind)
+
+
+def _dealt(hashes: np.ndarray, parts: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """Numbers as one row for each part that their hashes lead to, as bytes."""
+    part = ((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.uint16)
     order = np.argsort(part, kind="stable")
-    ends = np.append(0, np.cumsum(np.bincount(part, minlength=parts)))
-    columns = [pa.Array.from_buffers(pa.binary(), parts, [
-        None, pa.py_buffer((ends * values.itemsize).astype(np.int32)), pa.py_buffer(values[order])])
-        for values in (before, after, n.astype(np.int32))]
-    packed = pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), *columns],
-                                        names=["part", "before", "after", "n"])
-    return packed.filter(pa.array(np.diff(ends) > 0))
+    sizes = np.bincount(part, minlength=parts)
+    dealt = pa.RecordBatch.from_arrays(
+        [pa.array(range(parts), pa.int32()), *(_binary(values[order], np.cumsum(sizes)) for values in columns.values())],
+        names=["part", *columns])
+    return dealt.filter(pa.array(sizes > 0))
+
+
+def _packed(before: np.ndarray, after: np.ndarray, n: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Counted runs as one row for each part."""
+    return _dealt(_mixed(before, after), parts, before=before, after=after, n=n.astype(np.int32))
 
 
 def _repeated(packed: pa.Table) -> pa.Table:
     """``(before, after, n)`` of one part in all; runs of words that occur once are left out."""
-    before, after, n = (np.frombuffer(b"".join(packed[name].to_pylist()), kind)
+    before, after, n = (_numbers(packed, name, kind)
                         for name, kind in (("before", np.uint64), ("after", np.uint64), ("n", np.int32)))
     keys = _mixed(before, after)
     order = np.argsort(keys)
@@ -288,7 +308,7 @@ def _learn(texts: DataFrame, keep_tree: Callable[[DataFrame], DataFrame]
                 counts = keep(_count(texts, (length,), known.select("key")))
             known, contexts = _grow(counts, known, length, keep, keep_tree)
             # The next level reads all runs, the tree those with a weight.
-            known = keep_tree(known if length <= DEPTH else known.where("weight IS NOT NULL"))
+            known = keep_tree(known if length <= DEPTH else known.where("weight IS NOT NULL").drop("p"))
         parts += [part.selectExpr("key", "0L AS seen", "weight", "n")
                   for part in (known.where("weight IS NOT NULL"), contexts)]
     tables = _byte_tables(spelling["after"].to_numpy(), spelling["n"].to_numpy())
@@ -309,6 +329,86 @@ def _most_frequent(model: DataFrame) -> tuple[int, np.ndarray, np.ndarray, np.nd
     return least, keys[order], seen, rows["weight"].to_numpy()[order]
 
 
+def _finder(keys: np.ndarray) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """What finds the places of wanted keys in sorted ones, and tells which are there.
+
+    Keys are spread evenly, so their first bits lead close to their place.
+    """
+    shift = np.uint64(64 - _SLOTS)
+    slots = np.searchsorted(keys, np.arange(1 << _SLOTS, dtype=np.uint64) << shift).astype(np.int32)
+    size, keys = len(keys), np.append(keys, ~np.uint64(0))
+
+    def find(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = slots[wanted >> shift]
+        behind = np.flatnonzero(keys[at] < wanted)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[keys[at[behind]] < wanted[behind]]
+        return at, (keys[at] == wanted) & (at < size)
+
+    return find
+
+
+def _dealt_tree(model: DataFrame, parts: int) -> DataFrame:
+    """``(part, key, seen, weight)``: the runs of each part of the tree, many to a row."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in chain(batches, [None]):
+            held += [batch] if batch else []
+            if held and (batch is None or sum(map(len, held)) >= _RUNS):
+                rows, held = pa.Table.from_batches(held), []
+                key = rows["key"].to_numpy().view(np.uint64)
+                yield _dealt(key, parts, key=key, seen=rows["seen"].to_numpy(), weight=rows["weight"].to_numpy())
+
+    return model.select("key", "seen", "weight").mapInArrow(run, "part int, key binary, seen binary, weight binary")
+
+
+def _look_up(wanted: pa.Table, tree: pa.Table, tables: list[tuple[np.ndarray, ...]]) -> pa.Table:
+    """Sums over the runs of each text that belong to one part of the tree; rows of ``texts`` pass."""
+    keys, seen, weight = (_numbers(tree, name, kind)
+                          for name, kind in (("key", np.uint64), ("seen", np.int64), ("weight", np.float64)))
+    order = np.argsort(keys)
+    first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    keys, seen, weight = keys[order[first]], *(np.add.reduceat(x[order], first) for x in (seen, weight))
+
+    texts = wanted.filter(wanted["texts"].is_valid()).select(["block", "texts"])
+    wanted = wanted.filter(wanted["texts"].is_null())
+    run, text = _numbers(wanted, "key", np.uint64), _numbers(wanted, "text", np.uint16)
+    sizes = np.fromiter(map(len, wanted["key"].to_pylist()), np.int64, wanted.num_rows) // run.itemsize
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    if len(keys):
+        place = np.minimum(np.searchsorted(keys, run), len(keys) - 1)
+        here = keys[place] == run
+        seen, weight = np.where(here, seen[place], 0), np.where(here, weight[place], 0.0)
+    else:
+        here, seen, weight = np.zeros(len(run), bool), np.zeros(len(run), np.int64), np.zeros(len(run))
+    # The words of a row come first; those that the tree lacks after all are spelled.
+    words = [words.split(b"\n") if words else [] for words in wanted["words"].to_pylist()]
+    n_words = np.fromiter(map(len, words), np.int64, len(words))
+    at = np.repeat(np.cumsum(sizes) - sizes - np.cumsum(n_words) + n_words, n_words) + np.arange(n_words.sum())
+    new = np.flatnonzero(~here[at])
+    words = list(chain.from_iterable(words))
+    weight[at[new]] = _spelled([words[i] for i in new.tolist()], tables)
+
+    first = np.flatnonzero(np.diff(row * _TEXTS + text, prepend=-1))
+    ends = np.cumsum(np.bincount(row[first], minlength=len(sizes)))
+    sums = (np.add.reduceat(x, first) for x in ((seen > 0).astype(np.float64), np.log10(seen + 1.0), weight))
+    found = pa.table([wanted["block"], *(_binary(x, ends) for x in (text[first], *sums))],
+                     names=["block", "text", "known", "logs", "weight"])
+    return pa.concat_tables([texts, found], promote_options="default").select(
+        ["block", "texts", "text", "known", "logs", "weight"])
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """The texts of a block with what was found of them in all parts of the tree."""
+    texts = pa.ipc.open_stream(rows["texts"].drop_null()[0].as_buffer()).read_all()
+    text = _numbers(rows, "text", np.uint16)
+    for name in ("known", "logs", "weight"):
+        more = np.bincount(text, _numbers(rows, name, np.float64), len(texts))
+        texts = texts.set_column(texts.column_names.index(name), name, pa.array(texts[name].to_numpy() + more))
+    return texts
+
+
 def score_likelihood(docs: DataFrame, training: DataFrame, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """Score every row of ``docs`` with models of the texts of ``training``.
@@ -326,71 +426,80 @@ def score_likelihood(docs: DataFrame, training: DataFrame, id_col: str = "doc_id
 
 def _score(docs: DataFrame, training: DataFrame, id_col: str, text_col: str,
            keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    model, tables, total, distinct = _learn(training.select(F.coalesce(text_col, F.lit("")).alias("text")), keep)
-    least, *frequent = _most_frequent(model)
-    sent = docs.sparkSession.sparkContext.broadcast((tables, _key_map(model), *frequent))
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    parts = min(TREE_PARTS * max(1, rows.rdd.getNumPartitions()), 1 << 16)
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    with passing_steps(docs.sparkSession) as keep_tree:
+        model, tables, total, distinct = _learn(
+            training.select(F.coalesce(text_col, F.lit("")).alias("text")), keep_tree)
+        least, *frequent = _most_frequent(model)
+        sent, spelling = broadcast((_key_map(model), *frequent)), broadcast(tables)
+        tree = keep(_dealt_tree(model.where(F.col("n") < least), parts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, key_map, known, seen, weight = sent.value
+        key_map, known, seen, weight = sent.value
+        find = _finder(known)
         for whole in batches:
             for start in range(0, whole.num_rows, _TEXTS):
                 batch = whole.slice(start, _TEXTS)
                 keys, sizes, spell = _symbols(batch.column(1))
-                text = np.repeat(np.arange(len(sizes)), sizes)
+                text = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)
                 room = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(keys))
-                words, first = np.unique(keys, return_index=True)
-                new = _found(known, seen, words) == 0
-                spelling = words[new], _spelled(spell(first[new]), tables)
                 sums = np.zeros((3, len(sizes)))  # known words, their log10 counts, weights
                 rest = []
                 for length in range(1, DEPTH + 2):
                     if length > 1:
                         keys = _run_keys(keys[:-1], keys[1:], length)
-                    held = _may_hold(key_map, keys)
+                    place, here = find(keys)
+                    inside = room[:len(keys)] >= length
+                    at, others = np.flatnonzero(inside & here), np.flatnonzero(inside & ~here)
+                    place = place[at]
+                    sums[2] += np.bincount(text[at], weight[place], len(sizes))
+                    held = _may_hold(key_map, keys[others])
                     if length == 1:
-                        sums[2] += np.bincount(text[~held], _found(*spelling, keys[~held]), len(sizes))
-                    at = np.flatnonzero((room[:len(keys)] >= length) & held)
-                    row, run = text[at], keys[at]
-                    place = np.minimum(np.searchsorted(known, run), max(0, len(known) - 1))
-                    here = known[place] == run if len(known) else np.zeros(len(run), bool)
-                    left = run[~here]
-                    rest.append((row[~here], left, _found(*spelling, left) if length == 1 else np.zeros(len(left))))
-                    place, row = place[here], row[here]
-                    for i, values in enumerate((seen[place] > 0, np.log10(seen[place] + 1.0), weight[place])):
-                        sums[i] += np.bincount(row, values, len(sizes))
-                row, left, cost = map(np.concatenate, zip(*rest, strict=True))
-                ends = np.append(0, np.cumsum(np.bincount(row, minlength=len(sizes)))).astype(np.int32)
-                by = np.argsort(row, kind="stable")
-                runs = pa.StructArray.from_arrays(
-                    [pa.array(left[by].view(np.int64)), pa.array(cost[by].astype(np.float32))], ["key", "spelled"])
+                        for i, values in enumerate((seen[place] > 0, np.log10(seen[place] + 1.0))):
+                            sums[i] += np.bincount(text[at], values, len(sizes))
+                        new = others[~held]
+                        _, first, back = np.unique(keys[new], return_index=True, return_inverse=True)
+                        sums[2] += np.bincount(text[new], _spelled(spell(new[first]), spelling.value)[back], len(sizes))
+                        words = np.array(spell(others[held]), object)
+                    others = others[held]
+                    rest.append((text[others], keys[others]))
+                block = batch.column(2)[0].as_py()
+                texts = pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), *map(pa.array, sums)],
+                                                   names=["id", "n_tokens", "known", "logs", "weight"])
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, texts.schema) as stream:
+                    stream.write_batch(texts)
+                yield pa.RecordBatch.from_pylist(
+                    [{"part": block // _TEXTS % parts, "block": block, "texts": sink.getvalue().to_pybytes()}], asked)
+                row, left = map(np.concatenate, zip(*rest, strict=True))
+                order = np.arange(len(left), dtype=np.int32)
+                dealt = _dealt(left, parts, text=row, key=left, order=order)
+                spelled = [b"\n".join(words[at[at < len(words)]]) for at in (
+                    np.frombuffer(x, np.int32) for x in dealt["order"].to_pylist())]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(sizes), *map(pa.array, sums),
-                     pa.ListArray.from_arrays(pa.array(ends), runs)],
-                    names=["id", "n_tokens", "known", "logs", "weight", "rest"])
+                    [dealt["part"], pa.array([block] * len(dealt), pa.int64()), pa.nulls(len(dealt), pa.binary()),
+                     dealt["text"], dealt["key"], pa.array(spelled, pa.binary())], schema=asked)
 
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    asked = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("texts", pa.binary()),
+                       ("text", pa.binary()), ("key", pa.binary()), ("words", pa.binary())])
     id_type = rows.schema["id"].dataType.simpleString()
-    scored = rows.mapInArrow(run, f"id {id_type}, n_tokens long, known double, logs double, "
-                                  "weight double, rest array<struct<key:long,spelled:float>>")
-    scored = keep(scored.withColumn("row", F.monotonically_increasing_id()))
-    not_sent = model.where(F.col("n") < least).drop("n")
-    looked_up = []
-    for part in range(LOOK_UPS):
-        wanted, held = (rows.where(F.pmod("key", F.lit(LOOK_UPS)) == part)
-                        for rows in (scored.select("row", F.inline("rest")), not_sent))
-        looked_up.append(keep(wanted.join(held, "key", "left").groupBy("row").agg(
-            F.count_if(F.col("seen") > 0).alias("more_known"),
-            F.sum(F.log10(F.col("seen") + 1)).alias("more_logs"),
-            F.sum(F.coalesce("weight", "spelled")).alias("more_weight"))))
-    looked_up = reduce(DataFrame.union, looked_up).groupBy("row").agg(
-        *(F.sum(name).alias(name) for name in ("more_known", "more_logs", "more_weight")))
-    rows = scored.drop("rest").join(looked_up, "row", "left").na.fill(0, ["more_known", "more_logs", "more_weight"])
-    base = (F.col("logs") + F.col("more_logs")
-            - F.col("n_tokens") * float(np.log10(total + distinct + 1)))
-    return rows.select(
-        F.col("id").alias(id_col), "n_tokens", (F.col("known") + F.col("more_known")).cast("long").alias("n_known"),
+    scored = []
+    for share in range(SHARES):
+        wanted = rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(SHARES)) == share).withColumn(
+            "row", F.monotonically_increasing_id()).mapInArrow(
+            run, "part int, block long, texts binary, text binary, key binary, words binary")
+        found = wanted.groupBy("part").cogroup(tree.groupBy("part")).applyInArrow(
+            lambda wanted, tree: _look_up(wanted, tree, spelling.value),
+            "block long, texts binary, text binary, known binary, logs binary, weight binary")
+        scored.append(keep(found.groupBy("block").applyInArrow(
+            _add_up, f"id {id_type}, n_tokens long, known double, logs double, weight double")))
+    base = F.col("logs") - F.col("n_tokens") * float(np.log10(total + distinct + 1))
+    return reduce(DataFrame.union, scored).select(
+        F.col("id").alias(id_col), "n_tokens", F.col("known").cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
-        (base + F.col("weight") + F.col("more_weight")).alias("score"))
+        (base + F.col("weight")).alias("score"))
 
 
 def run_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,11 @@ import random
 import re
 import zlib
 from collections import Counter
+from contextlib import contextmanager
 from functools import lru_cache
 
+import numpy as np
+
 from lakeloom import session
 from lakeloom.llm import suffix_tree_lm
 from lakeloom.llm.suffix_tree_lm import DEPTH, KEEP, PULL, SPELLED, run_likelihood, score_likelihood
@@ -110,6 +113,24 @@ def test_rare_runs_are_looked_up(spark, sf0001, monkeypatch):
     assert all(math.isclose(whole[doc], joined[doc], rel_tol=1e-9) for doc in whole)
 
 
+def test_a_full_map_changes_no_score(spark, sf0001, monkeypatch):
+    whole = {r.doc_id: r.score for r in run_likelihood(spark, sf0001).collect()}
+    monkeypatch.setattr(suffix_tree_lm, "_key_map", lambda _: np.full(suffix_tree_lm.MAP_BITS // 64, ~np.uint64(0)))
+    monkeypatch.setattr(suffix_tree_lm, "SENT", 50)
+    steps, passing = set(), suffix_tree_lm.passing_steps
+
+    @contextmanager
+    def recorded(spark):
+        with passing(spark) as keep:
+            yield lambda df: steps.add(tuple(df.columns)) or keep(df)
+
+    monkeypatch.setattr(suffix_tree_lm, "passing_steps", recorded)
+    full = {r.doc_id: r.score for r in run_likelihood(spark, sf0001).collect()}
+    assert all(math.isclose(whole[doc], full[doc], rel_tol=1e-9) for doc in whole)
+    # Texts are saved with their sums, never with the runs to look up.
+    assert [step for step in steps if "id" in step] == [("id", "n_tokens", "known", "logs", "weight")]
+
+
 def test_nothing_but_the_scores_stays_on_disk(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(session, "shared_dir", lambda _: str(tmp_path))
     kept = []
